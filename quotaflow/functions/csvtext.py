@@ -67,4 +67,4 @@ def parse_day_first_date(c: Column) -> Column:
         F.lpad(F.regexp_extract(s, pattern, 2), 2, "0"),
         F.lpad(F.regexp_extract(s, pattern, 1), 2, "0"),
     )
-    return F.when(s.rlike(pattern), F.try_to_date(iso, F.lit("yyyy-MM-dd")))
+    return F.when(s.rlike(pattern), F.try_to_date(iso, "yyyy-MM-dd"))

@@ -274,3 +274,37 @@ def usage_feed_file_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def usage_feed_resends(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.usage_feed_resends(read_feed(spark, folder, "usage_feed"))
+
+
+# Loads: each parses a feed from the folder and publishes into a new namespace
+def _load_namespace(spark: SparkSession) -> str:
+    from quotaflow.plans.catalog import new_namespace
+    return new_namespace(spark, "quotaflow_load")
+
+
+def load_plans(spark: SparkSession, folder: str) -> DataFrame:
+    from quotaflow.plans import loads
+    return loads.load_plans(spark, read_feed(spark, folder, "plan_feed"),
+                            _load_namespace(spark)).accepted
+
+
+def load_subscribers(spark: SparkSession, folder: str) -> DataFrame:
+    from quotaflow.plans import loads
+    return loads.load_subscribers(spark, read_feed(spark, folder, "customer_feed"),
+                                  read_table(spark, folder, "plans"),
+                                  _load_namespace(spark)).accepted
+
+
+def load_usage(spark: SparkSession, folder: str) -> DataFrame:
+    from quotaflow.plans import loads
+    return loads.load_usage(spark, read_feed(spark, folder, "usage_feed"),
+                            read_table(spark, folder, "subscribers"),
+                            _load_namespace(spark)).accepted
+
+
+def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    from quotaflow.plans import loads
+    return loads.full_refresh(spark, _load_namespace(spark),
+                              read_feed(spark, folder, "plan_feed"),
+                              read_feed(spark, folder, "customer_feed"),
+                              read_feed(spark, folder, "usage_feed"))

@@ -33,6 +33,7 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions or cores))
         .config("spark.driver.memory", "8g")
+        .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="quotaflow-ckpt-"))
     )
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
@@ -60,20 +61,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster this is ``spark.checkpoint.dir`` as configured for the session.  Only
     when it is unset (local runs and tests) a fresh folder under the system temporary
-    directory is created and registered.
+    directory is created and registered as the context's checkpoint folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="quotaflow-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    try:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(root)
-    except Exception:  # not available on Spark Connect
-        pass
-    return root
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="quotaflow-ckpt-"))
+        root = sc.getCheckpointDir()
+    return root.rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
