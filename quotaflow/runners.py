@@ -308,3 +308,9 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
                               read_feed(spark, folder, "plan_feed"),
                               read_feed(spark, folder, "customer_feed"),
                               read_feed(spark, folder, "usage_feed"))
+
+
+def payment_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
+    from quotaflow.operators import scoring
+    t = _tables(spark, folder)
+    return scoring.payment_risk_scores(t.usage, t.subscribers, t.plans)
