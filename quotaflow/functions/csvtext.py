@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 # One CSV field preceded by the start of the line or a comma: a quoted field (with
 # anything glued after its closing quote), an unterminated quoted field, or a bare one.
 _FIELD = r'(?:^|,)("(?:[^"]|"")*"[^,]*|"[^"]*$|[^,]*)'
-_QUOTED = r'^"((?:[^"]|"")*)"?(.*)$'
+# The opening quote, the quoted text and its closing quote (if any) of a field.
+_OPENING = r'^"((?:[^"]|"")*)"?'
 # Surrounding white space, Unicode aware (blanks, tabs, no-break spaces ...).
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
 
@@ -26,16 +27,26 @@ def strip_cr(line) -> Column:
     return F.regexp_replace(line, r"\r$", "")
 
 
-def csv_fields(line: Column) -> Column:
-    """array<string> of the line's CSV fields with quoting removed (empty line: [])."""
-    raw = F.regexp_extract_all(line, F.lit(_FIELD), 1)
+def csv_tokens(line: Column) -> Column:
+    """array<string> of the line's raw CSV fields, quotes still in place (empty line: []).
+
+    Lines without a quote character, nearly all of them, are cut with a plain split;
+    only lines holding a quote go through the field pattern.
+    """
+    return (F.when(line == "", F.array().cast("array<string>"))
+            .when(F.instr(line, '"') == 0, F.split(line, ",", -1))
+            .otherwise(F.regexp_extract_all(line, F.lit(_FIELD), 1)))
+
 
-    def unquote(token: Column) -> Column:
-        inner = F.replace(F.regexp_extract(token, _QUOTED, 1), F.lit('""'), F.lit('"'))
-        tail = F.regexp_extract(token, _QUOTED, 2)
-        return F.when(token.startswith('"'), F.concat(inner, tail)).otherwise(token)
+def unquote(token: Column) -> Column:
+    """A raw field without its enclosing quotes; a doubled quote inside becomes one."""
+    opened = F.regexp_replace(token, _OPENING, "$1")
+    return F.when(token.startswith('"'), F.replace(opened, F.lit('""'), F.lit('"'))).otherwise(token)
 
-    return F.when(line == "", F.array().cast("array<string>")).otherwise(F.transform(raw, unquote))
+
+def csv_fields(line: Column) -> Column:
+    """array<string> of the line's CSV fields with quoting removed (empty line: [])."""
+    return F.transform(csv_tokens(line), unquote)
 
 
 def trim_space(c: Column) -> Column:
@@ -44,17 +55,22 @@ def trim_space(c: Column) -> Column:
 
 
 def parse_integer(c: Column, type_name: str) -> Column:
-    """Optionally signed digits that fit ``type_name`` (int or bigint), else null."""
-    ok = c.rlike(r"^[+-]?[0-9]+$")
-    return F.when(ok, c.try_cast(type_name))
+    """Optionally signed digits that fit ``type_name`` (int or bigint), else null.
+
+    The text is referenced once (a non-matching value extracts to '' and fails the
+    cast), which keeps the expression small when the optimizer inlines it.
+    """
+    return F.regexp_extract(c, r"^([+-]?[0-9]+)$", 1).try_cast(type_name)
 
 
 def parse_decimal(c: Column, type_name: str, marks: str = ".") -> Column:
     """Optionally signed digits with at most two decimals after one of ``marks``."""
-    mark_class = "".join("\\" + m if m in ".," else m for m in marks)
-    ok = c.rlike(rf"^[+-]?[0-9]+([{mark_class}][0-9]{{1,2}})?$")
-    normal = F.translate(c, ",", ".") if "," in marks else c
-    return F.when(ok, normal.try_cast(type_name))
+    text = F.translate(c, ",", ".") if "," in marks else c
+    digits = F.regexp_extract(text, r"^([+-]?[0-9]+(\.[0-9]{1,2})?)$", 1)
+    if "," in marks:
+        # a value holding both marks, or two of them, must not pass after translation
+        digits = F.when(F.regexp_count(c, F.lit(r"[.,]")) <= 1, digits)
+    return digits.try_cast(type_name)
 
 
 def parse_day_first_date(c: Column) -> Column:

@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotaflow import schema as S
-from quotaflow.functions.csvtext import (csv_fields, parse_day_first_date, parse_decimal,
-                                         parse_integer, strip_cr, trim_space)
+from quotaflow.functions.csvtext import (csv_tokens, parse_day_first_date, parse_decimal,
+                                         parse_integer, strip_cr, trim_space, unquote)
 
 REJECT_COLUMNS = ["file_name", "line_no", "reason", "raw"]
 PLAN_COLUMNS = ["file_name", "line_no", "tariff_id", "name", "monthly_fee", "data_limit",
@@ -31,14 +31,31 @@ USAGE_COLUMNS = ["file_name", "line_no", "stat_id", "customer_id", "data_usage",
                  "sms_usage", "payment_status"]
 
 
-def _field(i: int) -> Column:
+def _token(i: int) -> Column:
     return F.try_element_at(F.col("_f"), F.lit(i + 1))
 
 
+def _fields(lines: DataFrame, texts: dict[str, Column]) -> DataFrame:
+    """Project the unquoted text of the fields a feed uses, once per line."""
+    return lines.select("file_name", "line_no", "received_at", "raw", "_n",
+                        *[unquote(c).alias(name) for name, c in texts.items()])
+
+
+def _field(name: str) -> Column:
+    return F.col(name)
+
+
 def _data_lines(feed: DataFrame) -> DataFrame:
+    """Data lines with their raw CSV tokens ``_f`` and field count ``_n``.
+
+    The tokens come out of a one-row generator, so the optimizer keeps them as one
+    computed column: filters on the parse result (accepted or rejected) stop here
+    instead of copying the tokenizer into every field expression.
+    """
+    tokens = F.struct(csv_tokens(strip_cr(F.col("line"))).alias("_f"))
     return (feed.where(F.col("line_no") > 1)
             .select("file_name", "line_no", "received_at", F.col("line").alias("raw"),
-                    csv_fields(strip_cr(F.col("line"))).alias("_f"))
+                    F.inline(F.array(tokens)))
             .withColumn("_n", F.size("_f")))
 
 
@@ -49,15 +66,15 @@ def _empty_to_null(c: Column) -> Column:
 
 def parse_plan_lines(feed: DataFrame) -> DataFrame:
     """Every data line of a plan feed with its typed fields and ``reason`` (null if accepted)."""
-    lines = _data_lines(feed)
+    lines = _fields(_data_lines(feed), {f"_t{i}": _token(i) for i in range(6)})
     typed = lines.select(
         "file_name", "line_no", "received_at", "raw", "_n",
-        parse_integer(_field(0), "int").alias("tariff_id"),
-        trim_space(_field(1)).alias("name"),
-        parse_decimal(_field(2), "decimal(8,2)", marks=".,").alias("monthly_fee"),
-        parse_integer(_field(3), "bigint").alias("data_limit"),
-        parse_integer(_field(4), "int").alias("minute_limit"),
-        parse_integer(_field(5), "int").alias("sms_limit"),
+        parse_integer(_field("_t0"), "int").alias("tariff_id"),
+        trim_space(_field("_t1")).alias("name"),
+        parse_decimal(_field("_t2"), "decimal(8,2)", marks=".,").alias("monthly_fee"),
+        parse_integer(_field("_t3"), "bigint").alias("data_limit"),
+        parse_integer(_field("_t4"), "int").alias("minute_limit"),
+        parse_integer(_field("_t5"), "int").alias("sms_limit"),
     )
     numbers = ["tariff_id", "monthly_fee", "data_limit", "minute_limit", "sms_limit"]
     reason = (F.when(F.col("_n") != 6, "field_count")
@@ -67,14 +84,14 @@ def parse_plan_lines(feed: DataFrame) -> DataFrame:
 
 def parse_customer_lines(feed: DataFrame) -> DataFrame:
     """Every data line of a customer feed with its typed fields and ``reason``."""
-    lines = _data_lines(feed)
+    lines = _fields(_data_lines(feed), {f"_t{i}": _token(i) for i in range(5)})
     typed = lines.select(
         "file_name", "line_no", "received_at", "raw", "_n",
-        parse_integer(_field(0), "bigint").alias("customer_id"),
-        _empty_to_null(_field(1)).alias("name"),
-        _empty_to_null(_field(2)).alias("city"),
-        parse_day_first_date(_field(3)).alias("signup_date"),
-        parse_integer(_field(4), "int").alias("tariff_id"),
+        parse_integer(_field("_t0"), "bigint").alias("customer_id"),
+        _empty_to_null(_field("_t1")).alias("name"),
+        _empty_to_null(_field("_t2")).alias("city"),
+        parse_day_first_date(_field("_t3")).alias("signup_date"),
+        parse_integer(_field("_t4"), "int").alias("tariff_id"),
     )
     reason = (F.when(F.col("_n") != 5, "field_count")
               .when(_any_null(["customer_id", "tariff_id"]), "bad_number")
@@ -84,22 +101,24 @@ def parse_customer_lines(feed: DataFrame) -> DataFrame:
 
 def parse_usage_lines(feed: DataFrame) -> DataFrame:
     """Every data line of a usage feed, repaired and typed, with ``reason``."""
-    lines = _data_lines(feed)
     seven = F.col("_n") == 7
-    usage_text = F.when(seven, F.concat(_field(2), F.lit("."), _field(3))).otherwise(
-        F.translate(_field(2), ",", "."))
 
     def shifted(i: int) -> Column:
-        return F.when(seven, _field(i + 1)).otherwise(_field(i))
+        return F.when(seven, _token(i + 1)).otherwise(_token(i))
 
+    lines = _fields(_data_lines(feed), {
+        "_t0": _token(0), "_t1": _token(1), "_t2": _token(2), "_t3": _token(3),
+        "_t4": shifted(3), "_t5": shifted(4), "_t6": shifted(5)})
+    usage_text = F.when(seven, F.concat(_field("_t2"), F.lit("."), _field("_t3"))).otherwise(
+        F.translate(_field("_t2"), ",", "."))
     typed = lines.select(
         "file_name", "line_no", "received_at", "raw", "_n",
-        parse_integer(_field(0), "bigint").alias("stat_id"),
-        parse_integer(_field(1), "bigint").alias("customer_id"),
+        parse_integer(_field("_t0"), "bigint").alias("stat_id"),
+        parse_integer(_field("_t1"), "bigint").alias("customer_id"),
         parse_decimal(usage_text, "decimal(10,2)").alias("data_usage"),
-        parse_integer(shifted(3), "int").alias("minute_usage"),
-        parse_integer(shifted(4), "int").alias("sms_usage"),
-        F.regexp_replace(shifted(5), r"^[ \t]+|[ \t]+$", "").alias("payment_status"),
+        parse_integer(_field("_t4"), "int").alias("minute_usage"),
+        parse_integer(_field("_t5"), "int").alias("sms_usage"),
+        F.regexp_replace(_field("_t6"), r"^[ \t]+|[ \t]+$", "").alias("payment_status"),
     )
     numbers = ["stat_id", "customer_id", "data_usage", "minute_usage", "sms_usage"]
     reason = (F.when(~F.col("_n").isin(6, 7), "field_count")
