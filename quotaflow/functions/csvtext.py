@@ -24,7 +24,7 @@ _EDGE_SPACE = r"(?U)^\s+|\s+$"
 def strip_cr(line) -> Column:
     """The line without one trailing carriage return."""
     line = F.col(line) if isinstance(line, str) else line
-    return F.regexp_replace(line, r"\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def csv_tokens(line: Column) -> Column:

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 def read_landed_files(spark: SparkSession, path: str, pattern: str = "*.csv") -> DataFrame:
     """Feed lines (file_name, line_no, line, received_at) of the CSV files under ``path``."""
     files = (
-        spark.read.option("wholetext", "true").option("pathGlobFilter", pattern)
-        .text(path)
+        spark.read.format("text").option("wholetext", "true")
+        .option("pathGlobFilter", pattern).load(path)
         .select(
             F.col("_metadata.file_name").alias("file_name"),
             F.col("_metadata.file_modification_time").alias("received_at"),
@@ -32,7 +32,7 @@ def lines_of_files(files: DataFrame) -> DataFrame:
 
     A final line break ends the last line rather than starting an empty one.
     """
-    body = F.regexp_replace(F.col("value"), r"\n$", "")
+    body = F.regexp_replace(F.col("value"), r"\n\z", "")
     return (
         files.select("file_name", "received_at",
                      F.posexplode(F.split(body, "\n")).alias("pos", "line"))
