@@ -133,16 +133,44 @@ def check_one_record_per_customer(usage: DataFrame) -> DataFrame:
             .where(F.col("record_count") >= 2))
 
 
+def _row_rule_counts(df: DataFrame, table: str) -> DataFrame:
+    """Failed cells per row rule of one table, all rules counted in a single pass."""
+    def failures(conds):
+        total = F.lit(0)
+        for cond in conds:
+            total = total + F.coalesce(cond, F.lit(False)).cast("int")
+        return F.sum(total)
+
+    fields = [f.name for f in S.SCHEMAS[table].fields]
+    rules = {"not_null": failures([F.col(c).isNull() for c in fields])}
+    if table in S.RANGE_RULES:
+        rules["range"] = failures([~_compare(c, op, b) for c, op, b in S.RANGE_RULES[table]])
+    if table == S.USAGE_STATS:
+        status = F.col("payment_status")
+        rules["allowed_values"] = F.count_if(status.isNotNull()
+                                             & ~status.isin(*S.PAYMENT_STATUSES))
+    widths = [F.char_length(F.col(c)) > w for c, w in S.TEXT_WIDTHS.get(table, {}).items()]
+    widths += [F.abs(F.col(c)) >= F.lit(b) for c, b in S.NUMBER_BOUNDS.get(table, {}).items()]
+    rules["width"] = failures(widths)
+    counts = df.agg(*[F.coalesce(expr, F.lit(0)).cast("bigint").alias(r)
+                      for r, expr in rules.items()])
+    pairs = ", ".join(f"'{r}', {r}" for r in rules)
+    return counts.selectExpr(f"'{table}' AS table_name",
+                             f"stack({len(rules)}, {pairs}) AS (rule, violations)")
+
+
 def validate_batch(plans: DataFrame, subscribers: DataFrame, usage: DataFrame) -> DataFrame:
-    """Violations per table and rule (all 14 pairs, zeros included) across every check."""
-    found = _union([
-        check_not_null(plans, subscribers, usage).select("table_name", "rule"),
+    """Violations per table and rule (all 14 pairs, zeros included) across every check.
+
+    Row rules (nulls, ranges, allowed values, widths) are counted in one aggregate pass
+    per table; key rules are grouped counts and anti joins.
+    """
+    tables = _tables(plans, subscribers, usage)
+    keyed = _union([
         check_primary_keys(plans, subscribers, usage).select("table_name", "rule"),
         check_foreign_keys(plans, subscribers, usage).select("table_name", "rule"),
-        check_ranges(plans, usage).select("table_name", "rule"),
-        check_payment_status_values(usage).select("table_name", "rule"),
-        check_widths(plans, subscribers, usage).select("table_name", "rule"),
     ]).groupBy("table_name", "rule").agg(F.count("*").alias("violations"))
+    found = _union([_row_rule_counts(df, t) for t, df in tables.items()] + [keyed])
     spark = plans.sparkSession
     rules = _rule_list(spark)
     return (rules.join(F.broadcast(found), ["table_name", "rule"], "left")
