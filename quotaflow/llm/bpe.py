@@ -43,40 +43,43 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     n = len(piece)
     size = 1 << (n - 1).bit_length()
     none = len(ranks) * size * 4  # above every leaf that stands for a pair
-    end = list(range(1, n + 1))        # where the token that starts here ends
-    start_before = list(range(-1, n))  # where the token that ends before here starts
-
-    def leaf(i: int) -> int:
-        """The pair that starts at i as rank and position in one number: its minimum is leftmost."""
-        if i < 0 or end[i] >= n:
-            return none
-        rank = ranks.get(piece[i:end[end[i]]])
-        return none if rank is None else rank * size + i
-
-    tree = [none] * size + [leaf(i) for i in range(n)] + [none] * (size - n)
+    rank = ranks.get
+    # A leaf holds the pair that starts there as rank and position in one number, so that
+    # the minimum of a range is its leftmost pair of lowest rank.
+    tree = [none] * (2 * size)
+    for i in range(n - 1):
+        found = rank(piece[i:i + 2])
+        if found is not None:
+            tree[size + i] = found * size + i
     for k in range(size - 1, 0, -1):
-        tree[k] = min(tree[2 * k], tree[2 * k + 1])
-
-    def update(i: int, value: int) -> None:
-        k = i + size
-        tree[k] = value
-        while k > 1:
-            k >>= 1
-            low = min(tree[2 * k], tree[2 * k + 1])
-            if tree[k] == low:
-                break
-            tree[k] = low
-
+        left, right = tree[2 * k], tree[2 * k + 1]
+        tree[k] = left if left < right else right
+    end = list(range(1, n + 2))     # where the token that starts here ends
+    before = list(range(-1, n + 1))  # where the token that ends here starts
     while tree[1] < none:
-        i = tree[1] % size
+        i = tree[1] & (size - 1)
         gone = end[i]
-        end[i] = end[gone]
-        start_before[end[i]] = i
-        update(gone, none)
-        update(i, leaf(i))
-        before = start_before[i]
-        if before >= 0:
-            update(before, leaf(before))
+        stop = end[i] = end[gone]
+        before[stop] = i
+        found = rank(piece[i:end[stop]]) if stop < n else None
+        tree[size + i] = none if found is None else found * size + i
+        tree[size + gone] = none
+        first = before[i] if i else i
+        if i:
+            found = rank(piece[first:stop])
+            tree[size + first] = none if found is None else found * size + first
+        # The three leaves soon share their parents, so they are followed up together.
+        a, b, c = size + first, size + i, size + gone
+        while a > 1:
+            a, b, c = a >> 1, b >> 1, c >> 1
+            left, right = tree[2 * a], tree[2 * a + 1]
+            tree[a] = left if left < right else right
+            if b != a:
+                left, right = tree[2 * b], tree[2 * b + 1]
+                tree[b] = left if left < right else right
+            if c != b:
+                left, right = tree[2 * c], tree[2 * c + 1]
+                tree[c] = left if left < right else right
     ids, i = [], 0
     while i < n:
         ids.append(ranks[piece[i:end[i]]])
