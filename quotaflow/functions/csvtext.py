@@ -12,11 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One CSV field preceded by the start of the line or a comma: a quoted field (with
-# anything glued after its closing quote), an unterminated quoted field, or a bare one.
-_FIELD = r'(?:^|,)("(?:[^"]|"")*"[^,]*|"[^"]*$|[^,]*)'
+# One CSV field preceded by a comma: a quoted field (with anything glued after its closing
+# quote), an unterminated quoted field, or a bare one.  The repetitions never give back what
+# they took, so the length of a field costs no stack.
+_FIELD = r',("[^"]*+(?:""[^"]*+)*+(?:"[^,]*|\z)|[^",][^,]*|(?=,|\z))'
 # The opening quote, the quoted text and its closing quote (if any) of a field.
-_OPENING = r'^"((?:[^"]|"")*)"?'
+_OPENING = r'^"([^"]*+(?:""[^"]*+)*+)"?'
 # Surrounding white space, Unicode aware (blanks, tabs, no-break spaces ...).
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
 
@@ -35,7 +36,7 @@ def csv_tokens(line: Column) -> Column:
     """
     return (F.when(line == "", F.array().cast("array<string>"))
             .when(F.instr(line, '"') == 0, F.split(line, ",", -1))
-            .otherwise(F.regexp_extract_all(line, F.lit(_FIELD), 1)))
+            .otherwise(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)))
 
 
 def unquote(token: Column) -> Column:
@@ -60,13 +61,13 @@ def parse_integer(c: Column, type_name: str) -> Column:
     The text is referenced once (a non-matching value extracts to '' and fails the
     cast), which keeps the expression small when the optimizer inlines it.
     """
-    return F.regexp_extract(c, r"^([+-]?[0-9]+)$", 1).try_cast(type_name)
+    return F.regexp_extract(c, r"^([+-]?[0-9]+)\z", 1).try_cast(type_name)
 
 
 def parse_decimal(c: Column, type_name: str, marks: str = ".") -> Column:
     """Optionally signed digits with at most two decimals after one of ``marks``."""
     text = F.translate(c, ",", ".") if "," in marks else c
-    digits = F.regexp_extract(text, r"^([+-]?[0-9]+(\.[0-9]{1,2})?)$", 1)
+    digits = F.regexp_extract(text, r"^([+-]?[0-9]+(\.[0-9]{1,2})?)\z", 1)
     if "," in marks:
         # a value holding both marks, or two of them, must not pass after translation
         digits = F.when(F.regexp_count(c, F.lit(r"[.,]")) <= 1, digits)
@@ -76,7 +77,7 @@ def parse_decimal(c: Column, type_name: str, marks: str = ".") -> Column:
 def parse_day_first_date(c: Column) -> Column:
     """``d/M/yyyy`` with one- or two-digit day and month; impossible dates give null."""
     s = trim_space(c)
-    pattern = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
+    pattern = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
     iso = F.concat_ws(
         "-",
         F.regexp_extract(s, pattern, 3),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quotaflow.functions.numeric import pct
 from quotaflow.functions.sqltext import pct_of_counts
-from quotaflow.operators.common import bounded_broadcast, plan_dim, subscribers_on_plans
+from quotaflow.operators.common import plan_dim, subscribers_on_plans
 
 DEFAULT_PLAN = "Esnaf Destek"
 LISTING = ["customer_id", "name", "city", "signup_date", "tariff_name"]
@@ -67,7 +67,6 @@ def newest_subscribers_per_plan_name(subscribers: DataFrame, plans: DataFrame) -
     members = subscribers_on_plans(subscribers, plans)
     latest = (members.where(F.col("signup_date").isNotNull())
               .groupBy("tariff_name").agg(F.max("signup_date").alias("signup_date")))
-    latest = bounded_broadcast(latest, 100_000)
     return (members.join(latest, ["tariff_name", "signup_date"])
             .select("tariff_name", "customer_id", "name", "city", "signup_date"))
 

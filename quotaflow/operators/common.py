@@ -1,7 +1,7 @@
 """Building blocks the reports share: the plan dimension, joined usage rows, missing records.
 
-Sizes and shuffles: ``plans`` is a small catalogue; it is broadcast only after a
-bounded count proves it small, otherwise the planner decides.  ``subscribers`` and
+Sizes and shuffles: ``plans`` is a small catalogue; the planner broadcasts it as long as
+its size allows.  ``subscribers`` and
 ``usage_stats`` both grow and are joined on customer_id with a shuffle; a fleet
 account may hold a large share of usage rows, which adaptive execution splits at
 run time for inner joins.  Where a report only needs per-customer facts, usage is
@@ -11,35 +11,17 @@ customer never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest plan catalogue that is broadcast to every task.
-MAX_BROADCAST_PLANS = 100_000
-
-# Hot customers: the most frequent ids of the usage table (a mergeable frequency
-# sketch, one small row) holding more than HOT_SHARE of all usage rows.  Their usage
-# rows are spread over SALTS join partitions and their few subscriber rows are
-# copied to each, so one fleet account never lands whole in one task.
-HOT_CANDIDATES = 64
-HOT_SHARE = 0.001
-SALTS = 32
-
 PLAN_DIM_COLUMNS = ["tariff_id", "tariff_name", "monthly_fee", "data_limit", "minute_limit",
                     "sms_limit"]
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged."""
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
-
-
 def plan_dim(plans: DataFrame) -> DataFrame:
     """Plans with the name renamed to tariff_name, ready to join on tariff_id."""
-    dim = plans.select("tariff_id", F.col("name").alias("tariff_name"), "monthly_fee",
-                       "data_limit", "minute_limit", "sms_limit")
-    return bounded_broadcast(dim, MAX_BROADCAST_PLANS)
+    return plans.select("tariff_id", F.col("name").alias("tariff_name"), "monthly_fee",
+                        "data_limit", "minute_limit", "sms_limit")
 
 
 def subscribers_on_plans(subscribers: DataFrame, plans: DataFrame) -> DataFrame:
@@ -47,38 +29,15 @@ def subscribers_on_plans(subscribers: DataFrame, plans: DataFrame) -> DataFrame:
     return subscribers.join(plan_dim(plans), "tariff_id")
 
 
-def hot_customers(usage: DataFrame) -> Column:
-    """Scalar array of the customer ids holding more than HOT_SHARE of the usage rows."""
-    stats = usage.agg(
-        F.expr(f"approx_top_k(customer_id, {HOT_CANDIDATES}, 10000)").alias("_top"),
-        F.count("*").alias("_rows"))
-    return stats.select(
-        F.transform(F.filter("_top", lambda x: x["count"] > F.col("_rows") * HOT_SHARE),
-                    lambda x: x["item"]).alias("hot")).scalar()
-
-
-def salted_join(usage: DataFrame, members: DataFrame, hot: Column) -> DataFrame:
-    """Inner join on customer_id with hot customers' usage spread over SALTS partitions."""
-    usage_hot = F.coalesce(F.array_contains(hot, F.col("customer_id")), F.lit(False))
-    salted = usage.withColumn(
-        "_salt", F.when(usage_hot, F.pmod(F.xxhash64("stat_id"), F.lit(SALTS))).otherwise(0))
-    member_hot = F.coalesce(F.array_contains(hot, F.col("customer_id")), F.lit(False))
-    copies = members.withColumn(
-        "_salt", F.explode(F.when(member_hot, F.sequence(F.lit(0).cast("bigint"),
-                                                         F.lit(SALTS - 1).cast("bigint")))
-                           .otherwise(F.array(F.lit(0).cast("bigint")))))
-    return salted.join(copies, ["customer_id", "_salt"]).drop("_salt")
-
-
 def joined_usage(usage: DataFrame, subscribers: DataFrame, plans: DataFrame) -> DataFrame:
     """Each usage row with every subscriber row of its customer_id and that row's plan.
 
     Unmatched rows drop out and repeats multiply.  The subscriber side is joined to
-    the plan dimension first (a broadcast, no shuffle), then to usage on customer_id
-    with hot customers salted (see ``salted_join``).
+    the plan dimension first (small, so the planner broadcasts it), then to usage on
+    customer_id, where adaptive execution splits a customer with very many rows.
     """
     subs = subscribers.select("customer_id", "name", "city", "signup_date", "tariff_id")
-    return salted_join(usage, subscribers_on_plans(subs, plans), hot_customers(usage))
+    return usage.join(subscribers_on_plans(subs, plans), "customer_id")
 
 
 def customers_with_usage(usage: DataFrame) -> DataFrame:

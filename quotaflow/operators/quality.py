@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotaflow import schema as S
-from quotaflow.operators.common import bounded_broadcast
 
 VIOLATION = ["table_name", "rule", "column_name", "row_key"]
 
@@ -76,10 +75,10 @@ def check_foreign_keys(plans: DataFrame, subscribers: DataFrame, usage: DataFram
     for child, (column, parent, parent_key) in S.FOREIGN_KEYS.items():
         keys = (parents[parent].select(F.col(parent_key).alias(column))
                 .where(F.col(column).isNotNull()).distinct())
-        if parent == S.PLANS:
-            keys = bounded_broadcast(keys, 100_000)
-        orphans = (parents[child].where(F.col(column).isNotNull())
+        # Each value is looked up once, however many rows hold it.
+        missing = (parents[child].select(column).where(F.col(column).isNotNull()).distinct()
                    .join(keys, column, "left_anti"))
+        orphans = parents[child].join(missing, column)
         parts.append(orphans.select(F.lit(child).alias("table_name"),
                                     F.lit("foreign_key").alias("rule"),
                                     F.lit(column).alias("column_name"),
@@ -113,13 +112,18 @@ def check_payment_status_values(usage: DataFrame) -> DataFrame:
                     _key_text(S.USAGE_STATS).alias("row_key"), status.alias("value")))
 
 
+def _too_wide(column: str, bound) -> Column:
+    """Compares with both bounds: the lowest integer has no absolute value of its own type."""
+    return (F.col(column) >= F.lit(bound)) | (F.col(column) <= F.lit(-bound))
+
+
 def check_widths(plans: DataFrame, subscribers: DataFrame, usage: DataFrame) -> DataFrame:
     """Text longer than its declared width and numbers with more digits than declared."""
     parts = []
     for table, df in _tables(plans, subscribers, usage).items():
         failures = {col: F.char_length(F.col(col)) > width
                     for col, width in S.TEXT_WIDTHS.get(table, {}).items()}
-        failures.update({col: F.abs(F.col(col)) >= F.lit(bound)
+        failures.update({col: _too_wide(col, bound)
                          for col, bound in S.NUMBER_BOUNDS.get(table, {}).items()})
         ordered = {f.name: failures[f.name] for f in S.SCHEMAS[table].fields if f.name in failures}
         parts.append(_cell_violations(df, table, "width", ordered))
@@ -150,7 +154,7 @@ def _row_rule_counts(df: DataFrame, table: str) -> DataFrame:
         rules["allowed_values"] = F.count_if(status.isNotNull()
                                              & ~status.isin(*S.PAYMENT_STATUSES))
     widths = [F.char_length(F.col(c)) > w for c, w in S.TEXT_WIDTHS.get(table, {}).items()]
-    widths += [F.abs(F.col(c)) >= F.lit(b) for c, b in S.NUMBER_BOUNDS.get(table, {}).items()]
+    widths += [_too_wide(c, b) for c, b in S.NUMBER_BOUNDS.get(table, {}).items()]
     rules["width"] = failures(widths)
     counts = df.agg(*[F.coalesce(expr, F.lit(0)).cast("bigint").alias(r)
                       for r, expr in rules.items()])

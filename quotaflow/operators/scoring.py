@@ -25,7 +25,7 @@ FEATURES = ["data_share", "minute_share", "sms_share", "data_over", "minute_over
 
 def _share(use: str, lim: str) -> Column:
     ratio = F.when(F.col(lim) > 0, F.col(use).cast("double") / F.col(lim).cast("double"))
-    return F.least(F.coalesce(ratio, F.lit(0.0)), F.lit(5.0))
+    return F.log1p(F.greatest(F.coalesce(ratio, F.lit(0.0)), F.lit(0.0)))
 
 
 def risk_features(usage: DataFrame, subscribers: DataFrame, plans: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quotaflow.functions.numeric import as_decimal, at_least_share, pct, usage_pct
 from quotaflow.functions.sqltext import JOINED_USAGE, pct_of_counts, pct_of_limit
-from quotaflow.operators.common import bounded_broadcast, joined_usage
+from quotaflow.operators.common import joined_usage
 
 DEFAULT_THRESHOLD = Decimal("0.75")
 BANDS = ["under_50", "50_to_75", "75_to_100", "full_or_over"]
@@ -111,7 +111,7 @@ def top_data_users_per_plan(usage: DataFrame, subscribers: DataFrame, plans: Dat
     values are counted per (plan, usage) with partial aggregation, the top k distinct
     values per plan are kept by a pruned window, and a row's rank is one plus the
     number of rows with a larger value.  The few qualifying (plan, value, rank) rows
-    are then broadcast back to the joined rows, so a plan where a huge number of rows
+    are then joined back to the rows, so a plan where a huge number of rows
     tie (for example at zero usage) never lands in a single task.
     """
     rows = joined_usage(usage, subscribers, plans).where(F.col("data_usage").isNotNull())
@@ -123,7 +123,6 @@ def top_data_users_per_plan(usage: DataFrame, subscribers: DataFrame, plans: Dat
                   .withColumn("rnk", (F.sum("_n").over(by_usage) - F.col("_n") + 1).cast("int"))
                   .where(F.col("rnk") <= k)
                   .select("tariff_id", "data_usage", "rnk"))
-    top_values = bounded_broadcast(top_values, 1_000_000)
     return (rows.join(top_values, ["tariff_id", "data_usage"])
             .select("tariff_id", "customer_id", "stat_id", "data_usage", "rnk")
             .orderBy("tariff_id", "rnk", "customer_id", "stat_id"))

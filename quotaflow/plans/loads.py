@@ -36,6 +36,14 @@ class LoadOutcome:
     message: str = ""
 
 
+def _prepare(spark: SparkSession, namespace: str) -> None:
+    """Bring back tables that an interrupted swap left aside, then create those still absent."""
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
+    for table in S.TABLES:
+        _recover(spark, namespace, table)
+    create_tables(spark, namespace)
+
+
 def _stage(df: DataFrame, namespace: str, table: str) -> str:
     name = f"{namespace}.{table}__staging_{uuid.uuid4().hex[:10]}"
     df.write.format("parquet").mode("errorifexists").saveAsTable(name)
@@ -96,7 +104,7 @@ def _finish(spark: SparkSession, outcome: LoadOutcome, namespace: str, staged_df
 
 def load_plans(spark: SparkSession, plan_feed: DataFrame, namespace: str) -> LoadOutcome:
     """Parse the plan file, validate key and plan rules, publish plans all or nothing."""
-    create_tables(spark, namespace)
+    _prepare(spark, namespace)
     parsed = feeds.parse_plan_lines(plan_feed)
     accepted = feeds.accepted(parsed, feeds.PLAN_COLUMNS)
     outcome = LoadOutcome(S.PLANS, accepted, feeds.rejects(parsed))
@@ -107,7 +115,7 @@ def load_plans(spark: SparkSession, plan_feed: DataFrame, namespace: str) -> Loa
 def load_subscribers(spark: SparkSession, customer_feed: DataFrame, plans: DataFrame,
                      namespace: str) -> LoadOutcome:
     """Parse customer files, validate nulls, key, plan reference and widths, publish."""
-    create_tables(spark, namespace)
+    _prepare(spark, namespace)
     parsed = feeds.parse_customer_lines(customer_feed)
     accepted = feeds.accepted(parsed, feeds.CUSTOMER_COLUMNS)
     outcome = LoadOutcome(S.SUBSCRIBERS, accepted, feeds.rejects(parsed))
@@ -120,7 +128,7 @@ def load_subscribers(spark: SparkSession, customer_feed: DataFrame, plans: DataF
 def load_usage(spark: SparkSession, usage_feed: DataFrame, subscribers: DataFrame,
                namespace: str) -> LoadOutcome:
     """Repair and type usage lines, validate keys and rules, publish all or nothing."""
-    create_tables(spark, namespace)
+    _prepare(spark, namespace)
     parsed = feeds.parse_usage_lines(usage_feed)
     accepted = feeds.accepted(parsed, feeds.USAGE_COLUMNS)
     outcome = LoadOutcome(S.USAGE_STATS, accepted, feeds.rejects(parsed))
@@ -157,7 +165,7 @@ def full_refresh(spark: SparkSession, namespace: str, plan_feed: DataFrame,
     one row per table with its accepted and rejected lines, violations, whether it
     was published and its row count afterwards.
     """
-    create_tables(spark, namespace)
+    _prepare(spark, namespace)
     parsed = {
         S.PLANS: (feeds.parse_plan_lines(plan_feed), S.PLANS_SCHEMA),
         S.SUBSCRIBERS: (feeds.parse_customer_lines(customer_feed), S.SUBSCRIBERS_SCHEMA),

@@ -33,7 +33,7 @@ def landed_lines(spark: SparkSession, landing: str, files_per_trigger: int = 1,
              .option("wholetext", "true")
              .option("pathGlobFilter", pattern)
              .option("maxFilesPerTrigger", files_per_trigger)
-             .option("maxFileAge", "3650d")
+             .option("maxFileAge", "1000000d")
              .load(landing)
              .select(F.col("_metadata.file_name").alias("file_name"),
                      F.col("_metadata.file_modification_time").alias("received_at"),

@@ -12,16 +12,16 @@ from quotaflow import schema as S
 from quotaflow.operators import cohorts, dashboard, missing, payments, usage
 
 D = Decimal
-PLAN = "Kobiye Destek"
+PLAN = "Kartal Geniş"
 
 
 @pytest.fixture(scope="module")
 def tables(spark):
     plans = spark.createDataFrame([
-        (1, "Genç Dinamik", D("150.00"), 10240, 600, 600),
-        (2, "Kurumsal SMS", D("1000.00"), 0, 0, 10000),
-        (3, "Çalışan GB", D("450.00"), 20480, 1000, 250),
-        (4, "Kobiye Destek", D("350.00"), 20480, 1000, 1000),
+        (1, "Gece Kuşu", D("140.00"), 8000, 500, 500),
+        (2, "Kuzey Mesaj", D("900.00"), 0, 0, 4000),
+        (3, "Çınar Orta", D("420.00"), 16000, 900, 200),
+        (4, "Kartal Geniş", D("330.00"), 24000, 1200, 800),
         (5, "Unused Plan", D("50.00"), 1024, 100, 100),
     ], S.PLANS_SCHEMA)
     subs = spark.createDataFrame([
@@ -36,13 +36,13 @@ def tables(spark):
         (9, "Işık", "ADANA", date(2025, 4, 7), 4),
     ], S.SUBSCRIBERS_SCHEMA)
     use = spark.createDataFrame([
-        (1, 1, D("15360.00"), 10, 10, "PAID"),
-        (2, 2, D("7679.99"), 600, 600, "UNPAID"),
-        (3, 3, D("20480.00"), 1000, 1000, "LATE"),
-        (4, 4, D("16409.60"), 0, 0, "PAID"),
-        (5, 6, D("0.00"), 0, 10000, "UNPAID"),
-        (6, 7, D("5.00"), 0, 9999, "PAID"),
-        (7, 9, D("25600.00"), 1200, 999, "PAID"),
+        (1, 1, D("18000.00"), 10, 10, "PAID"),
+        (2, 2, D("5999.99"), 500, 500, "UNPAID"),
+        (3, 3, D("24000.00"), 1200, 800, "LATE"),
+        (4, 4, D("12820.00"), 0, 0, "PAID"),
+        (5, 6, D("0.00"), 0, 4000, "UNPAID"),
+        (6, 7, D("5.00"), 0, 3999, "PAID"),
+        (7, 9, D("30000.00"), 1440, 799, "PAID"),
     ], S.USAGE_SCHEMA)
     return plans, subs, use
 
@@ -108,26 +108,26 @@ def test_payment_reports(tables):
                 float(r.pct_of_all_records), r.tariff_total)
                for r in payments.payment_status_by_plan(use, subs, plans).collect()]
     assert by_plan == [
-        ("Kurumsal SMS", "PAID", 1, 50.0, 14.29, 2), ("Kurumsal SMS", "UNPAID", 1, 50.0, 14.29, 2),
-        ("Çalışan GB", "PAID", 1, 100.0, 14.29, 1), ("Kobiye Destek", "LATE", 1, 33.33, 14.29, 3),
-        ("Kobiye Destek", "PAID", 2, 66.67, 28.57, 3), ("Genç Dinamik", "UNPAID", 1, 100.0, 14.29, 1)]
+        ("Kuzey Mesaj", "PAID", 1, 50.0, 14.29, 2), ("Kuzey Mesaj", "UNPAID", 1, 50.0, 14.29, 2),
+        ("Çınar Orta", "PAID", 1, 100.0, 14.29, 1), ("Kartal Geniş", "LATE", 1, 33.33, 14.29, 3),
+        ("Kartal Geniş", "PAID", 2, 66.67, 28.57, 3), ("Gece Kuşu", "UNPAID", 1, 100.0, 14.29, 1)]
     mix = [(r.payment_status, r.status_count, float(r.percentage_share))
            for r in payments.payment_status_breakdown(use).collect()]
     assert mix == [("PAID", 4, 57.14), ("UNPAID", 2, 28.57), ("LATE", 1, 14.29)]
     matrix = [(r.tariff_name, float(r.paid_pct), float(r.late_pct), float(r.unpaid_pct),
                r.tariff_total) for r in payments.payment_status_matrix(use, subs, plans).collect()]
-    assert matrix == [("Kurumsal SMS", 50.0, 0.0, 50.0, 2), ("Çalışan GB", 100.0, 0.0, 0.0, 1),
-                      ("Kobiye Destek", 66.67, 33.33, 0.0, 3), ("Genç Dinamik", 0.0, 0.0, 100.0, 1)]
+    assert matrix == [("Kuzey Mesaj", 50.0, 0.0, 50.0, 2), ("Çınar Orta", 100.0, 0.0, 0.0, 1),
+                      ("Kartal Geniş", 66.67, 33.33, 0.0, 3), ("Gece Kuşu", 0.0, 0.0, 100.0, 1)]
 
 
 def test_dashboard(tables):
     plans, subs, use = tables
     got = [tuple(r) for r in dashboard.plan_dashboard(plans, subs, use).collect()]
     assert got == [
-        ("Genç Dinamik", 2, 1, 1, 0, 1, 0, 0, 0),
-        ("Kobiye Destek", 4, 3, 1, 2, 0, 1, 3, 1),
-        ("Kurumsal SMS", 2, 2, 0, 1, 1, 0, 0, 1),
-        ("Çalışan GB", 1, 1, 0, 1, 0, 0, 1, 0),
+        ("Gece Kuşu", 2, 1, 1, 0, 1, 0, 0, 0),
+        ("Kartal Geniş", 4, 3, 1, 2, 0, 1, 3, 1),
+        ("Kuzey Mesaj", 2, 2, 0, 1, 1, 0, 0, 1),
+        ("Çınar Orta", 1, 1, 0, 1, 0, 0, 1, 0),
     ]
     assert dashboard.report_cross_check(plans, subs, use).count() == 0
 
@@ -144,14 +144,14 @@ def test_empty_tables_give_one_zero_row(spark):
 def test_shared_plan_name_and_repeated_usage(spark, tables):
     plans, subs, use = tables
     twin = plans.unionByName(spark.createDataFrame(
-        [(6, "Kobiye Destek", D("380.00"), 30720, 1500, 1000)], S.PLANS_SCHEMA))
+        [(6, "Kartal Geniş", D("380.00"), 30720, 1500, 1000)], S.PLANS_SCHEMA))
     more_subs = subs.unionByName(spark.createDataFrame(
         [(10, "Jale", "İZMİR", date(2026, 4, 5), 6)], S.SUBSCRIBERS_SCHEMA))
     more_use = use.unionByName(spark.createDataFrame(
         [(8, 1, D("100.00"), 1, 1, "LATE")], S.USAGE_SCHEMA))
     assert sorted(ids(cohorts.newest_plan_subscribers(more_subs, twin, PLAN))) == [3, 5, 10]
     dash = {r.tariff_name: r for r in dashboard.plan_dashboard(twin, more_subs, more_use).collect()}
-    assert dash["Kobiye Destek"].total_customers == 5
-    assert dash["Kobiye Destek"].late_count == 2
+    assert dash["Kartal Geniş"].total_customers == 5
+    assert dash["Kartal Geniş"].late_count == 2
     by_plan = payments.payment_status_by_plan(more_use, more_subs, twin).collect()
-    assert {r.tariff_total for r in by_plan if r.tariff_name == "Kobiye Destek"} == {4}
+    assert {r.tariff_total for r in by_plan if r.tariff_name == "Kartal Geniş"} == {4}

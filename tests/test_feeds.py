@@ -169,3 +169,17 @@ def test_resends_against_python_grouping(spark, folders):
                        r.conflicting)
            for r in feeds.usage_feed_resends(lines).collect()}
     assert got == expected
+
+
+def test_hard_quoting(spark):
+    """Long and unterminated quoted fields and doubled carriage returns, all made up."""
+    from quotaflow.sources import feeds
+    long = "x" * 200_000
+    lines = [f'7,"{long}",X,01/02/2025,3', '7,"' + '""' * 30_000 + '",X,01/02/2025,3',
+             '7,"A""B,X,01/02/2025,3', '7,A,X,01/02/2025,3\r\r', '7,A,X,01/02/2025,3\r', ',"A",X,01/02/2025,3']
+    df = spark.createDataFrame([("f", i + 2, line) for i, line in enumerate(lines)],
+                               "file_name string, line_no bigint, line string"
+                               ).selectExpr("*", "timestamp'2025-01-01' AS received_at")
+    rows = feeds.parse_customer_lines(df).orderBy("line_no").collect()
+    assert [r.reason for r in rows] == [None, None, "field_count", "bad_number", None, "bad_number"]
+    assert rows[0].name == long and rows[1].name == '"' * 30_000

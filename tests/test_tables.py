@@ -104,3 +104,16 @@ def test_clustered_layout_and_inventory(spark, ns, folders):
     assert "Exchange hashpartitioning(customer_id" not in plan
     counts = {r.table_name: r.row_count for r in catalog.verify_load(spark, ns).collect()}
     assert counts == {"plans": 10, "subscribers": subs.count(), "usage_stats": usage.count()}
+
+
+def test_refused_load_after_an_interrupted_swap_keeps_the_rows(spark, folders):
+    from quotaflow.plans import catalog, loads, publish
+    from quotaflow.sources.tables import read_feed, read_table
+    ns = catalog.new_namespace(spark, "interrupted")
+    usage = read_table(spark, folders["small"], "usage_stats")
+    publish.publish(usage, ns, "usage_stats")
+    spark.sql(f"ALTER TABLE {ns}.usage_stats RENAME TO {ns}.usage_stats__previous_x")
+    outcome = loads.load_usage(spark, read_feed(spark, folders["small"], "usage_feed"),
+                               read_table(spark, folders["small"], "subscribers"), ns)
+    assert not outcome.published
+    assert spark.table(f"{ns}.usage_stats").count() == usage.count()
