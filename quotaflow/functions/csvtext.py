@@ -45,11 +45,6 @@ def unquote(token: Column) -> Column:
     return F.when(token.startswith('"'), F.replace(opened, F.lit('""'), F.lit('"'))).otherwise(token)
 
 
-def csv_fields(line: Column) -> Column:
-    """array<string> of the line's CSV fields with quoting removed (empty line: [])."""
-    return F.transform(csv_tokens(line), unquote)
-
-
 def trim_space(c: Column) -> Column:
     """Remove surrounding white space of any kind (spaces, tabs, no-break spaces)."""
     return F.regexp_replace(c, _EDGE_SPACE, "")

@@ -54,36 +54,55 @@ def check_not_null(plans: DataFrame, subscribers: DataFrame, usage: DataFrame) -
     return _union(parts)
 
 
+def _repeated_keys(df: DataFrame, table: str) -> DataFrame:
+    key = S.KEYS[table]
+    return (df.where(F.col(key).isNotNull()).groupBy(key)
+            .agg(F.count("*").alias("occurrences"))
+            .where(F.col("occurrences") > 1)
+            .select(F.lit(table).alias("table_name"), F.lit("primary_key").alias("rule"),
+                    F.lit(key).alias("column_name"),
+                    F.col(key).cast("string").alias("row_key"), "occurrences"))
+
+
 def check_primary_keys(plans: DataFrame, subscribers: DataFrame, usage: DataFrame) -> DataFrame:
     """Non-null key values held by two or more rows, with the number of rows holding them."""
-    parts = []
-    for table, df in _tables(plans, subscribers, usage).items():
-        key = S.KEYS[table]
-        parts.append(df.where(F.col(key).isNotNull()).groupBy(key)
-                     .agg(F.count("*").alias("occurrences"))
-                     .where(F.col("occurrences") > 1)
-                     .select(F.lit(table).alias("table_name"), F.lit("primary_key").alias("rule"),
-                             F.lit(key).alias("column_name"),
-                             F.col(key).cast("string").alias("row_key"), "occurrences"))
-    return _union(parts)
+    return _union([_repeated_keys(df, t)
+                   for t, df in _tables(plans, subscribers, usage).items()])
+
+
+def _orphans(child: DataFrame, table: str, parent: DataFrame) -> DataFrame:
+    column, _, parent_key = S.FOREIGN_KEYS[table]
+    keys = (parent.select(F.col(parent_key).alias(column))
+            .where(F.col(column).isNotNull()).distinct())
+    # Each value is looked up once, however many rows hold it.
+    missing = (child.select(column).where(F.col(column).isNotNull()).distinct()
+               .join(keys, column, "left_anti"))
+    return (child.join(missing, column)
+            .select(F.lit(table).alias("table_name"), F.lit("foreign_key").alias("rule"),
+                    F.lit(column).alias("column_name"), _key_text(table).alias("row_key"),
+                    F.col(column).cast("string").alias("missing_value")))
 
 
 def check_foreign_keys(plans: DataFrame, subscribers: DataFrame, usage: DataFrame) -> DataFrame:
     """Child rows whose non-null reference matches no parent row."""
-    parents = _tables(plans, subscribers, usage)
-    parts = []
-    for child, (column, parent, parent_key) in S.FOREIGN_KEYS.items():
-        keys = (parents[parent].select(F.col(parent_key).alias(column))
-                .where(F.col(column).isNotNull()).distinct())
-        # Each value is looked up once, however many rows hold it.
-        missing = (parents[child].select(column).where(F.col(column).isNotNull()).distinct()
-                   .join(keys, column, "left_anti"))
-        orphans = parents[child].join(missing, column)
-        parts.append(orphans.select(F.lit(child).alias("table_name"),
-                                    F.lit("foreign_key").alias("rule"),
-                                    F.lit(column).alias("column_name"),
-                                    _key_text(child).alias("row_key"),
-                                    F.col(column).cast("string").alias("missing_value")))
+    tables = _tables(plans, subscribers, usage)
+    return _union([_orphans(tables[child], child, tables[parent])
+                   for child, (_, parent, _) in S.FOREIGN_KEYS.items()])
+
+
+def count_violations(df: DataFrame, table: str, rules: list[str],
+                     parent: DataFrame | None = None) -> DataFrame:
+    """Violations of the given rules in one table (rule, violations), zeros included.
+
+    ``parent`` is the table that ``foreign_key`` looks references up in.
+    """
+    parts = [_row_rule_counts(df, table).select("rule", "violations")
+             .where(F.col("rule").isin(rules))]
+    keyed = {"primary_key": lambda: _repeated_keys(df, table),
+             "foreign_key": lambda: _orphans(df, table, parent)}
+    parts += [found().agg(F.count("*").alias("violations"))
+              .select(F.lit(rule).alias("rule"), "violations")
+              for rule, found in keyed.items() if rule in rules]
     return _union(parts)
 
 
@@ -153,9 +172,10 @@ def _row_rule_counts(df: DataFrame, table: str) -> DataFrame:
         status = F.col("payment_status")
         rules["allowed_values"] = F.count_if(status.isNotNull()
                                              & ~status.isin(*S.PAYMENT_STATUSES))
-    widths = [F.char_length(F.col(c)) > w for c, w in S.TEXT_WIDTHS.get(table, {}).items()]
-    widths += [_too_wide(c, b) for c, b in S.NUMBER_BOUNDS.get(table, {}).items()]
-    rules["width"] = failures(widths)
+    texts = [F.char_length(F.col(c)) > w for c, w in S.TEXT_WIDTHS.get(table, {}).items()]
+    numbers = [_too_wide(c, b) for c, b in S.NUMBER_BOUNDS.get(table, {}).items()]
+    rules["text_width"] = failures(texts)
+    rules["width"] = failures(texts + numbers)
     counts = df.agg(*[F.coalesce(expr, F.lit(0)).cast("bigint").alias(r)
                       for r, expr in rules.items()])
     pairs = ", ".join(f"'{r}', {r}" for r in rules)
@@ -183,11 +203,6 @@ def validate_batch(plans: DataFrame, subscribers: DataFrame, usage: DataFrame) -
             .orderBy("_order").drop("_order"))
 
 
-def batch_passes(report: DataFrame) -> bool:
-    """True when a validate_batch report holds no violation."""
-    return report.where(F.col("violations") > 0).isEmpty()
-
-
 def _rule_list(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([(i, t, r) for i, (t, r) in enumerate(BATCH_RULES)],
                                  "_order int, table_name string, rule string")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quotaflow import schema as S
 from quotaflow.session import scratch_path
 
-CLUSTER_BUCKETS = 64  # buckets on customer_id for subscribers and usage_stats
+LAYOUT_PROPERTY = "quotaflow.layout"  # table property: columns the files are ordered by
 
 
 def new_namespace(spark: SparkSession, prefix: str = "quotaflow") -> str:
@@ -37,6 +37,13 @@ def table_exists(spark: SparkSession, namespace: str, table: str) -> bool:
     return spark.catalog.tableExists(f"{namespace}.{table}")
 
 
+def create_table(spark: SparkSession, namespace: str, table: str) -> None:
+    """Create one declared table with its descriptions, unless it exists."""
+    comment = S.TABLE_DESCRIPTIONS[table].replace("'", "\\'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {namespace}.{table} ({_ddl_columns(table)}) "
+              f"USING parquet COMMENT '{comment}'")
+
+
 def create_tables(spark: SparkSession, namespace: str, reset: bool = False) -> DataFrame:
     """Create plans, subscribers and usage_stats (parents first), repeatably.
 
@@ -49,9 +56,7 @@ def create_tables(spark: SparkSession, namespace: str, reset: bool = False) -> D
         for table in reversed(S.TABLES):
             spark.sql(f"DROP TABLE IF EXISTS {namespace}.{table} PURGE")
     for table in S.TABLES:
-        comment = S.TABLE_DESCRIPTIONS[table].replace("'", "\\'")
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {namespace}.{table} ({_ddl_columns(table)}) "
-                  f"USING parquet COMMENT '{comment}'")
+        create_table(spark, namespace, table)
     return describe_tables(spark, namespace)
 
 
@@ -76,14 +81,10 @@ def data_dictionary(spark: SparkSession, namespace: str) -> DataFrame:
 
 
 def layout_columns(spark: SparkSession, namespace: str, table: str) -> list[str]:
-    """Columns the table is partitioned, bucketed or sorted by, sorted by name."""
-    found = {c.name for c in spark.catalog.listColumns(f"{namespace}.{table}")
-             if c.isPartition or c.isBucket}
-    detail = spark.sql(f"DESCRIBE TABLE EXTENDED {namespace}.{table}").collect()
-    for row in detail:
-        if row.col_name == "Sort Columns" and row.data_type:
-            found.update(c.strip(" `[]") for c in row.data_type.split(","))
-    return sorted(c for c in found if c)
+    """Columns the table's files are ordered by, sorted by name."""
+    properties = {r.key: r.value
+                  for r in spark.sql(f"SHOW TBLPROPERTIES {namespace}.{table}").collect()}
+    return sorted(c for c in properties.get(LAYOUT_PROPERTY, "").split(",") if c)
 
 
 def table_inventory(spark: SparkSession, namespace: str) -> DataFrame:
@@ -118,34 +119,3 @@ def verify_load(spark: SparkSession, namespace: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-
-def write_clustered(df: DataFrame, table: str, partition_by: list[str] | None = None,
-                    bucket_by: list[str] | None = None, sort_by: list[str] | None = None,
-                    buckets: int = CLUSTER_BUCKETS) -> None:
-    """Write ``df`` as a table laid out for its frequent filters and joins."""
-    writer = df.write.format("parquet").mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    if bucket_by:
-        writer = writer.bucketBy(buckets, *bucket_by)
-        if sort_by:
-            writer = writer.sortBy(*sort_by)
-    writer.saveAsTable(table)
-
-
-def write_clustered_tables(spark: SparkSession, namespace: str, subscribers: DataFrame,
-                           usage: DataFrame, buckets: int = CLUSTER_BUCKETS) -> DataFrame:
-    """Rewrite subscribers and usage_stats for their filters and joins; returns the inventory.
-
-    Both tables are bucketed on customer_id with the same bucket count, so joining
-    them needs no shuffle.  subscribers is partitioned by plan (plan filters prune
-    whole folders) and sorted by signup date and city within buckets (row-group
-    skipping for date ranges); usage_stats is partitioned by payment status and
-    sorted by customer within buckets.
-    """
-    write_clustered(subscribers, f"{namespace}.subscribers", partition_by=["tariff_id"],
-                    bucket_by=["customer_id"], sort_by=["signup_date", "city"], buckets=buckets)
-    write_clustered(usage, f"{namespace}.usage_stats", partition_by=["payment_status"],
-                    bucket_by=["customer_id"], sort_by=["customer_id"], buckets=buckets)
-    return table_inventory(spark, namespace)

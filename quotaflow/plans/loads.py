@@ -1,15 +1,12 @@
 """Loading the landing feeds into the published tables.
 
-Each load parses its feed (bad lines are set aside with a reason), stages the
-accepted rows as a table, validates the staged rows against the table's keys and
-rules, and swaps the staged table in only when no rule is broken.  The staged
-table is read back for validation, so the feed is parsed once and validation reads
-compact Parquet instead of recomputing the parse.
+Each load parses its feed once into a stored table.  Lines that cannot be parsed go to the
+lasting table of rejected lines; the others are written as the next version of the table,
+checked against its rules, and published only when they break none.
 """
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +14,10 @@ from pyspark.sql import functions as F
 
 from quotaflow import schema as S
 from quotaflow.operators import quality
-from quotaflow.plans.catalog import create_tables
-from quotaflow.plans.publish import PublishResult, _recover
+from quotaflow.plans.catalog import create_table, create_tables
+from quotaflow.plans.publish import (PublishResult, discard, read_version, switch_to,
+                                     write_version)
+from quotaflow.session import scratch_path
 from quotaflow.sources import feeds
 
 
@@ -36,106 +35,92 @@ class LoadOutcome:
     message: str = ""
 
 
-def _prepare(spark: SparkSession, namespace: str) -> None:
-    """Bring back tables that an interrupted swap left aside, then create those still absent."""
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
-    for table in S.TABLES:
-        _recover(spark, namespace, table)
-    create_tables(spark, namespace)
-
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written below the checkpoint folder and read back, so that it is computed once."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
-def _stage(df: DataFrame, namespace: str, table: str) -> str:
-    name = f"{namespace}.{table}__staging_{uuid.uuid4().hex[:10]}"
-    df.write.format("parquet").mode("errorifexists").saveAsTable(name)
-    return name
 
+def keep_rejects(namespace: str, feed: str, parsed: DataFrame,
+                 table: str = S.REJECTED_LINES) -> None:
+    """Add the lines of a parsed feed that have a ``reason`` to a lasting table, each once.
 
-def _swap(spark: SparkSession, namespace: str, table: str, staged: str) -> None:
-    _recover(spark, namespace, table)
-    target = f"{namespace}.{table}"
-    old = None
-    if spark.catalog.tableExists(target):
-        old = f"{target}__previous_{uuid.uuid4().hex[:10]}"
-        spark.sql(f"ALTER TABLE {target} RENAME TO {old}")
-    spark.sql(f"ALTER TABLE {staged} RENAME TO {target}")
-    if old is not None:
-        spark.sql(f"DROP TABLE IF EXISTS {old} PURGE")
+    Lines that the table already holds are left out, so loading files again, or going on
+    after a stop, repeats nothing.
+    """
+    create_table(parsed.sparkSession, namespace, table)
+    kept = parsed.sparkSession.table(f"{namespace}.{table}")
+    key = ["feed", "file_name", "line_no"]
+    (parsed.where(F.col("reason").isNotNull()).withColumn("feed", F.lit(feed))
+     .dropDuplicates(key).join(kept.select(*key), key, "left_anti")
+     .select(*kept.columns).write.insertInto(f"{namespace}.{table}"))
 
 
-def _violations(report: DataFrame, table: str) -> dict:
-    return {r.rule: r.violations for r in report.where(F.col("table_name") == table).collect()}
+def archive_rejects(namespace: str, plan_feed: DataFrame, customer_feed: DataFrame,
+                    usage_feed: DataFrame) -> DataFrame:
+    """Keep the rejected lines of all three feeds; returns the table of rejected lines."""
+    keep_rejects(namespace, "plan_feed", feeds.parse_plan_lines(plan_feed))
+    keep_rejects(namespace, "customer_feed", feeds.parse_customer_lines(customer_feed))
+    keep_rejects(namespace, "usage_feed", feeds.parse_usage_lines(usage_feed))
+    return plan_feed.sparkSession.table(f"{namespace}.{S.REJECTED_LINES}")
 
 
-def _plans_rules(plans: DataFrame) -> DataFrame:
-    empty_s = plans.sparkSession.createDataFrame([], S.SUBSCRIBERS_SCHEMA)
-    empty_u = plans.sparkSession.createDataFrame([], S.USAGE_SCHEMA)
-    return quality.validate_batch(plans, empty_s, empty_u)
+def line_counts(parsed: DataFrame) -> tuple[int, int]:
+    """Accepted and rejected lines of a parsed feed."""
+    found = parsed.agg(F.count_if(F.col("reason").isNull()).alias("accepted"),
+                       F.count_if(F.col("reason").isNotNull()).alias("rejected")).first()
+    return found.accepted, found.rejected
 
 
-def _finish(spark: SparkSession, outcome: LoadOutcome, namespace: str, staged_df: DataFrame,
-            report_for) -> LoadOutcome:
-    """Stage, validate, and swap in when valid (or drop the staged table)."""
-    counts = (outcome.accepted.select(F.lit(1).alias("a"))
-              .unionByName(outcome.rejects.select(F.lit(0).alias("a")))
-              .agg(F.sum("a").alias("acc"), F.count("*").alias("all")).first())
-    outcome.accepted_count = int(counts.acc or 0)
-    outcome.rejected_count = int(counts.all - (counts.acc or 0))
+def _load(namespace: str, table: str, feed: str, parsed: DataFrame, columns: list[str],
+          rules: list[str], parent: DataFrame | None = None) -> LoadOutcome:
+    spark = parsed.sparkSession
+    create_tables(spark, namespace)
+    parsed = stored(parsed, f"parsed-{feed}")
+    keep_rejects(namespace, feed, parsed)
+    outcome = LoadOutcome(table, feeds.accepted(parsed, columns), feeds.rejects(parsed),
+                          *line_counts(parsed))
     if outcome.accepted_count == 0:
         outcome.message = "no line was accepted; nothing loaded"
         return outcome
-    staged = _stage(staged_df, namespace, outcome.table)
-    outcome.violations = _violations(report_for(spark.table(staged)), outcome.table)
-    if any(v > 0 for v in outcome.violations.values()):
-        spark.sql(f"DROP TABLE IF EXISTS {staged} PURGE")
-        outcome.message = "batch failed validation; previous table kept"
+    path = write_version(outcome.accepted, namespace, table)
+    batch = read_version(spark, table, path)
+    outcome.violations = {r.rule: r.violations for r in
+                          quality.count_violations(batch, table, rules, parent).collect()}
+    written = batch.count()
+    if any(outcome.violations.values()):
+        outcome.message = "batch failed validation; previous rows kept"
+    elif written != outcome.accepted_count:
+        outcome.message = f"wrote {written} rows for {outcome.accepted_count} accepted lines"
+    else:
+        switch_to(spark, namespace, table, path)
+        outcome.published, outcome.table_rows, outcome.message = True, written, "published"
         return outcome
-    staged_rows = spark.table(staged).count()
-    if staged_rows != outcome.accepted_count:
-        spark.sql(f"DROP TABLE IF EXISTS {staged} PURGE")
-        outcome.message = f"staged {staged_rows} rows for {outcome.accepted_count} accepted lines"
-        return outcome
-    _swap(spark, namespace, outcome.table, staged)
-    outcome.published = True
-    outcome.table_rows = spark.table(f"{namespace}.{outcome.table}").count()
-    outcome.message = ("published" if outcome.table_rows == outcome.accepted_count
-                       else "row count after load differs from accepted lines")
+    discard(spark, path)
     return outcome
 
 
 def load_plans(spark: SparkSession, plan_feed: DataFrame, namespace: str) -> LoadOutcome:
-    """Parse the plan file, validate key and plan rules, publish plans all or nothing."""
-    _prepare(spark, namespace)
-    parsed = feeds.parse_plan_lines(plan_feed)
-    accepted = feeds.accepted(parsed, feeds.PLAN_COLUMNS)
-    outcome = LoadOutcome(S.PLANS, accepted, feeds.rejects(parsed))
-    typed = accepted.select(*[f.name for f in S.PLANS_SCHEMA.fields])
-    return _finish(spark, outcome, namespace, typed, _plans_rules)
+    """Load plans: unique ids, fees above zero, no negative limit, names within their width."""
+    return _load(namespace, S.PLANS, "plan_feed", feeds.parse_plan_lines(plan_feed),
+                 feeds.PLAN_COLUMNS, ["primary_key", "range", "text_width"])
 
 
 def load_subscribers(spark: SparkSession, customer_feed: DataFrame, plans: DataFrame,
                      namespace: str) -> LoadOutcome:
-    """Parse customer files, validate nulls, key, plan reference and widths, publish."""
-    _prepare(spark, namespace)
-    parsed = feeds.parse_customer_lines(customer_feed)
-    accepted = feeds.accepted(parsed, feeds.CUSTOMER_COLUMNS)
-    outcome = LoadOutcome(S.SUBSCRIBERS, accepted, feeds.rejects(parsed))
-    typed = accepted.select(*[f.name for f in S.SUBSCRIBERS_SCHEMA.fields])
-    empty_u = spark.createDataFrame([], S.USAGE_SCHEMA)
-    return _finish(spark, outcome, namespace, typed,
-                   lambda staged: quality.validate_batch(plans, staged, empty_u))
+    """Load subscribers: no nulls, unique ids, known plans, texts within their width."""
+    return _load(namespace, S.SUBSCRIBERS, "customer_feed",
+                 feeds.parse_customer_lines(customer_feed), feeds.CUSTOMER_COLUMNS,
+                 ["not_null", "primary_key", "foreign_key", "text_width"], plans)
 
 
 def load_usage(spark: SparkSession, usage_feed: DataFrame, subscribers: DataFrame,
                namespace: str) -> LoadOutcome:
-    """Repair and type usage lines, validate keys and rules, publish all or nothing."""
-    _prepare(spark, namespace)
-    parsed = feeds.parse_usage_lines(usage_feed)
-    accepted = feeds.accepted(parsed, feeds.USAGE_COLUMNS)
-    outcome = LoadOutcome(S.USAGE_STATS, accepted, feeds.rejects(parsed))
-    typed = accepted.select(*[f.name for f in S.USAGE_SCHEMA.fields])
-    empty_p = spark.createDataFrame([], S.PLANS_SCHEMA)
-    return _finish(spark, outcome, namespace, typed,
-                   lambda staged: quality.validate_batch(empty_p, subscribers, staged))
+    """Load usage: unique ids, known customers, no negative usage, known payment statuses."""
+    return _load(namespace, S.USAGE_STATS, "usage_feed", feeds.parse_usage_lines(usage_feed),
+                 feeds.USAGE_COLUMNS, ["primary_key", "foreign_key", "range", "allowed_values"],
+                 subscribers)
 
 
 def reload_usage_table(spark: SparkSession, namespace: str, usage_feed: DataFrame,
@@ -144,16 +129,15 @@ def reload_usage_table(spark: SparkSession, namespace: str, usage_feed: DataFram
 
     A populated table is kept unless ``replace`` is set.  The batch must have rows
     and pass load_usage's validation; otherwise the table is unchanged and the
-    result reports the failure.  Readers see the old or the new rows, never a mix.
+    result reports the failure.
     """
-    target = f"{namespace}.{S.USAGE_STATS}"
-    _recover(spark, namespace, S.USAGE_STATS)
-    if spark.catalog.tableExists(target) and not replace and not spark.table(target).isEmpty():
-        return PublishResult(S.USAGE_STATS, False, spark.table(target).count(),
+    create_tables(spark, namespace)
+    current = spark.table(f"{namespace}.{S.USAGE_STATS}")
+    if not replace and not current.isEmpty():
+        return PublishResult(S.USAGE_STATS, False, current.count(),
                              "table already holds rows; pass replace=True to reload it")
     outcome = load_usage(spark, usage_feed, subscribers, namespace)
-    rows = outcome.table_rows if outcome.published else (
-        spark.table(target).count() if spark.catalog.tableExists(target) else 0)
+    rows = outcome.table_rows if outcome.published else current.count()
     return PublishResult(S.USAGE_STATS, outcome.published, rows, outcome.message)
 
 
@@ -165,29 +149,30 @@ def full_refresh(spark: SparkSession, namespace: str, plan_feed: DataFrame,
     one row per table with its accepted and rejected lines, violations, whether it
     was published and its row count afterwards.
     """
-    _prepare(spark, namespace)
-    parsed = {
-        S.PLANS: (feeds.parse_plan_lines(plan_feed), S.PLANS_SCHEMA),
-        S.SUBSCRIBERS: (feeds.parse_customer_lines(customer_feed), S.SUBSCRIBERS_SCHEMA),
-        S.USAGE_STATS: (feeds.parse_usage_lines(usage_feed), S.USAGE_SCHEMA),
+    create_tables(spark, namespace)
+    feeds_of = {
+        S.PLANS: ("plan_feed", feeds.parse_plan_lines(plan_feed)),
+        S.SUBSCRIBERS: ("customer_feed", feeds.parse_customer_lines(customer_feed)),
+        S.USAGE_STATS: ("usage_feed", feeds.parse_usage_lines(usage_feed)),
     }
-    staged, counts = {}, {}
-    for table, (lines, declared) in parsed.items():
-        c = lines.agg(F.count_if(F.col("reason").isNull()).alias("a"),
-                      F.count_if(F.col("reason").isNotNull()).alias("r")).first()
-        counts[table] = (int(c.a), int(c.r))
-        staged[table] = _stage(feeds.accepted(lines, [f.name for f in declared.fields]),
-                               namespace, table)
-    report = quality.validate_batch(*(spark.table(staged[t]) for t in S.TABLES))
-    violations = {t: sum(_violations(report, t).values()) for t in S.TABLES}
-    ok = all(v == 0 for v in violations.values()) and all(a > 0 for a, _ in counts.values())
-    for table in S.TABLES:
-        if ok:
-            _swap(spark, namespace, table, staged[table])
+    paths, counts = {}, {}
+    for table, (feed, lines) in feeds_of.items():
+        parsed = stored(lines, f"parsed-{feed}")
+        keep_rejects(namespace, feed, parsed)
+        counts[table] = line_counts(parsed)
+        paths[table] = write_version(parsed.where(F.col("reason").isNull()), namespace, table)
+    report = quality.validate_batch(*(read_version(spark, t, paths[t]) for t in S.TABLES))
+    violations = dict.fromkeys(S.TABLES, 0)
+    for r in report.collect():
+        violations[r.table_name] += r.violations
+    passed = not any(violations.values()) and all(accepted for accepted, _ in counts.values())
+    for table, path in paths.items():
+        if passed:
+            switch_to(spark, namespace, table, path)
         else:
-            spark.sql(f"DROP TABLE IF EXISTS {staged[table]} PURGE")
-    rows = [(t, counts[t][0], counts[t][1], violations[t], ok,
-             spark.table(f"{namespace}.{t}").count()) for t in S.TABLES]
+            discard(spark, path)
+    rows = [(t, *counts[t], violations[t], passed, spark.table(f"{namespace}.{t}").count())
+            for t in S.TABLES]
     return spark.createDataFrame(rows, "table_name string, accepted_count bigint, "
                                        "rejected_count bigint, violations bigint, "
                                        "published boolean, row_count bigint")

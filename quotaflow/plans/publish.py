@@ -1,9 +1,10 @@
-"""Publishing a batch all or nothing, and reloading a table only on request.
+"""Publishing a table's new rows all at once.
 
-A batch is written to a staging table first; only a complete staging table is
-swapped in by renaming, and the previous table is dropped last.  A failed write
-leaves the published table as it was.  If a job stops between the two renames, the
-next publish restores the previous table before doing anything else.
+Every batch is written to a folder of its own, which nobody reads yet.  One catalog
+operation then points the table at that folder, so readers see the old rows or the new
+ones and a job that stops midway leaves the table as it was.  The table itself stays,
+with its descriptions.  Folders of earlier versions are kept for queries still reading
+them; remove them when their time has passed.
 """
 
 from __future__ import annotations
@@ -13,8 +14,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-_OLD = "__previous"
-_STAGE = "__staging"
+from quotaflow import schema as S
+from quotaflow.plans.catalog import LAYOUT_PROPERTY, create_table
 
 
 @dataclass
@@ -25,58 +26,48 @@ class PublishResult:
     message: str
 
 
-def _recover(spark: SparkSession, namespace: str, table: str) -> None:
-    """Bring back a previous table left aside by an interrupted swap."""
-    if spark.catalog.tableExists(f"{namespace}.{table}"):
-        return
-    for t in spark.catalog.listTables(namespace):
-        if t.name.startswith(f"{table}{_OLD}"):
-            spark.sql(f"ALTER TABLE {namespace}.{t.name} RENAME TO {namespace}.{table}")
-            return
+def write_version(df: DataFrame, namespace: str, table: str) -> str:
+    """Write the table's declared columns of ``df`` into a new folder; returns its path."""
+    home = df.sparkSession.catalog.getDatabase(namespace).locationUri.rstrip("/")
+    path = f"{home}/{table}_{uuid.uuid4().hex}"
+    columns = [df[f.name].cast(f.dataType).alias(f.name) for f in S.SCHEMAS[table].fields]
+    df.select(*columns).write.mode("errorifexists").parquet(path)
+    return path
 
 
-def publish(df: DataFrame, namespace: str, table: str, expected_rows: int | None = None
-            ) -> PublishResult:
-    """Replace ``namespace.table`` with the rows of ``df`` in one swap.
+def read_version(spark: SparkSession, table: str, path: str) -> DataFrame:
+    return spark.read.schema(S.SCHEMAS[table]).parquet(path)
 
-    The staged table is counted before the swap; if ``expected_rows`` is given and
-    differs, nothing is swapped.
-    """
-    spark = df.sparkSession
-    _recover(spark, namespace, table)
-    tag = uuid.uuid4().hex[:10]
-    stage = f"{namespace}.{table}{_STAGE}_{tag}"
+
+def switch_to(spark: SparkSession, namespace: str, table: str, path: str,
+              layout: list[str] | None = None) -> None:
+    """Make the rows in ``path`` the table's rows."""
     target = f"{namespace}.{table}"
-    df.write.format("parquet").mode("errorifexists").saveAsTable(stage)
-    rows = spark.table(stage).count()
-    if expected_rows is not None and rows != expected_rows:
-        spark.sql(f"DROP TABLE IF EXISTS {stage} PURGE")
-        return PublishResult(table, False, rows,
-                             f"staged {rows} rows, expected {expected_rows}; kept previous table")
-    old = None
-    if spark.catalog.tableExists(target):
-        old = f"{namespace}.{table}{_OLD}_{tag}"
-        spark.sql(f"ALTER TABLE {target} RENAME TO {old}")
-    spark.sql(f"ALTER TABLE {stage} RENAME TO {target}")
-    if old is not None:
-        spark.sql(f"DROP TABLE IF EXISTS {old} PURGE")
-    return PublishResult(table, True, rows, "published")
+    spark.sql(f"ALTER TABLE {target} SET LOCATION '{path}'")
+    spark.sql(f"ALTER TABLE {target} SET TBLPROPERTIES "
+              f"('{LAYOUT_PROPERTY}' = '{','.join(layout or [])}')")
+
 
+def discard(spark: SparkSession, path: str) -> None:
+    """Remove a version that this job wrote and did not publish."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
-def reload_table(spark: SparkSession, namespace: str, table: str, batch: DataFrame,
-                 batch_is_valid: bool, replace: bool = False) -> PublishResult:
-    """Replace a table with ``batch`` only when allowed; never append.
 
-    A populated table is kept unless ``replace`` is set.  An empty or invalid batch
-    is refused and the current rows stay.
+def publish(df: DataFrame, namespace: str, table: str, expected_rows: int | None = None,
+            layout: list[str] | None = None) -> PublishResult:
+    """Replace the rows of ``namespace.table`` with those of ``df``.
+
+    If ``expected_rows`` is given and another number was written, the table keeps its rows.
+    ``df`` may read the table itself.
     """
-    _recover(spark, namespace, table)
-    target = f"{namespace}.{table}"
-    if spark.catalog.tableExists(target) and not replace and not spark.table(target).isEmpty():
-        return PublishResult(table, False, spark.table(target).count(),
-                             "table already holds rows; pass replace=True to reload it")
-    if batch.isEmpty():
-        return PublishResult(table, False, 0, "batch has no rows; nothing loaded")
-    if not batch_is_valid:
-        return PublishResult(table, False, 0, "batch failed validation; table unchanged")
-    return publish(batch, namespace, table)
+    spark = df.sparkSession
+    create_table(spark, namespace, table)
+    path = write_version(df, namespace, table)
+    rows = read_version(spark, table, path).count()
+    if expected_rows is not None and rows != expected_rows:
+        discard(spark, path)
+        return PublishResult(table, False, rows,
+                             f"wrote {rows} rows, expected {expected_rows}; kept previous rows")
+    switch_to(spark, namespace, table, path, layout)
+    return PublishResult(table, True, rows, "published")

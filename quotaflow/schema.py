@@ -12,6 +12,11 @@ from pyspark.sql import types as T
 PLANS = "plans"
 SUBSCRIBERS = "subscribers"
 USAGE_STATS = "usage_stats"
+USAGE_HISTORY = "usage_history"
+SUBSCRIBER_VERSIONS = "subscriber_versions"
+USAGE_RECORDS = "usage_records"
+REJECTED_LINES = "rejected_lines"
+QUARANTINED_LINES = "quarantined_lines"
 TABLES = (PLANS, SUBSCRIBERS, USAGE_STATS)  # parents first
 
 PLANS_SCHEMA = T.StructType([
@@ -40,7 +45,42 @@ USAGE_SCHEMA = T.StructType([
     T.StructField("payment_status", T.StringType()),
 ])
 
-SCHEMAS = {PLANS: PLANS_SCHEMA, SUBSCRIBERS: SUBSCRIBERS_SCHEMA, USAGE_STATS: USAGE_SCHEMA}
+# Usage records of closed months, with the plan the customer had.
+USAGE_HISTORY_SCHEMA = T.StructType([
+    T.StructField("stat_id", T.LongType()),
+    T.StructField("billing_month", T.DateType()),
+    T.StructField("customer_id", T.LongType()),
+    T.StructField("tariff_id", T.IntegerType()),
+    *USAGE_SCHEMA.fields[2:],
+])
+
+# Usage records with the delivered line that each one comes from.
+USAGE_RECORDS_SCHEMA = T.StructType([
+    *USAGE_SCHEMA.fields,
+    T.StructField("file_name", T.StringType()),
+    T.StructField("line_no", T.LongType()),
+])
+
+SUBSCRIBER_VERSIONS_SCHEMA = T.StructType([
+    T.StructField("version_id", T.LongType()),
+    *SUBSCRIBERS_SCHEMA.fields,
+    T.StructField("recorded_at", T.TimestampType()),
+])
+
+# Lines set aside, for rejected and for quarantined lines alike.
+SET_ASIDE_SCHEMA = T.StructType([
+    T.StructField("feed", T.StringType()),
+    T.StructField("file_name", T.StringType()),
+    T.StructField("line_no", T.LongType()),
+    T.StructField("received_at", T.TimestampType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("raw", T.StringType()),
+])
+
+SCHEMAS = {PLANS: PLANS_SCHEMA, SUBSCRIBERS: SUBSCRIBERS_SCHEMA, USAGE_STATS: USAGE_SCHEMA,
+           USAGE_HISTORY: USAGE_HISTORY_SCHEMA, SUBSCRIBER_VERSIONS: SUBSCRIBER_VERSIONS_SCHEMA,
+           USAGE_RECORDS: USAGE_RECORDS_SCHEMA, REJECTED_LINES: SET_ASIDE_SCHEMA,
+           QUARANTINED_LINES: SET_ASIDE_SCHEMA}
 
 # The first column of each table is its key.
 KEYS = {PLANS: "tariff_id", SUBSCRIBERS: "customer_id", USAGE_STATS: "stat_id"}
@@ -92,6 +132,10 @@ TABLE_DESCRIPTIONS = {
     SUBSCRIBERS: "Subscribers: one row per customer with home city, signup date and current plan.",
     USAGE_STATS: "Current month usage: data, minutes and messages used and the payment status "
                  "of the month, meant to be one record per customer.",
+    USAGE_HISTORY: "Usage records of closed billing months.",
+    USAGE_RECORDS: "Usage records from delivered files, one per record id.",
+    REJECTED_LINES: "Feed lines that could not be parsed, kept after their files are gone.",
+    QUARANTINED_LINES: "Feed lines that were parsed but break a rule of their table.",
 }
 
 COLUMN_DESCRIPTIONS = {
@@ -119,3 +163,22 @@ COLUMN_DESCRIPTIONS = {
         "payment_status": "Payment state of the month's bill: PAID, UNPAID or LATE (overdue).",
     },
 }
+COLUMN_DESCRIPTIONS[USAGE_HISTORY] = {
+    **COLUMN_DESCRIPTIONS[USAGE_STATS],
+    "billing_month": "First day of the billing month.",
+    "tariff_id": "Plan of the customer in that month; refers to plans.",
+}
+COLUMN_DESCRIPTIONS[USAGE_RECORDS] = {
+    **COLUMN_DESCRIPTIONS[USAGE_STATS],
+    "file_name": "Landed file that delivered the record.",
+    "line_no": "Line number in the file, from 1.",
+}
+COLUMN_DESCRIPTIONS[REJECTED_LINES] = {
+    "feed": "Kind of feed: plan_feed, customer_feed or usage_feed.",
+    "file_name": "Landed file that held the line.",
+    "line_no": "Line number in the file, from 1.",
+    "received_at": "When the file landed.",
+    "reason": "Why the line was set aside.",
+    "raw": "The line as it was delivered.",
+}
+COLUMN_DESCRIPTIONS[QUARANTINED_LINES] = COLUMN_DESCRIPTIONS[REJECTED_LINES]

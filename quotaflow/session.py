@@ -42,20 +42,6 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
     return spark
 
 
-def apply_defaults(spark: SparkSession) -> None:
-    """Apply the runtime settings to an existing session without overriding explicit ones."""
-    for key, value in DEFAULT_CONF.items():
-        if key == "spark.sql.session.timeZone":
-            spark.conf.set(key, value)
-            continue
-        try:
-            current = spark.conf.get(key, None)
-        except Exception:  # some keys are not readable on every deployment
-            current = None
-        if current is None:
-            spark.conf.set(key, value)
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 

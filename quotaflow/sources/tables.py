@@ -37,8 +37,3 @@ def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A landing feed table (file_name, line_no, line, received_at) from ``folder``."""
     df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in S.FEED_SCHEMA.fields])
-
-
-def read_catalog_tables(spark: SparkSession, namespace: str) -> Tables:
-    """The three published tables from a catalog namespace."""
-    return Tables(*(spark.table(f"{namespace}.{name}") for name in S.TABLES))

@@ -1,14 +1,12 @@
-"""Continuous ingest of landed CSV files with Structured Streaming.
+"""Continuous ingest of landed lines with Structured Streaming.
 
-The source is a landing folder: every new CSV file is read whole (files are small
-and bounded), split into numbered lines and parsed exactly like the batch loads.
-Files are taken in modification (landing) order; files that land late are still
-picked up because only the file list in the checkpoint decides what is new.
+The jobs take a stream of feed lines: ``landed_lines`` reads a folder of CSV files,
+``feed_lines`` a folder of Parquet files that already hold lines.  The checkpoint's file
+list decides what is new, so files that land late or carry old times are still read.
 
-Outputs are Parquet file sinks whose commit log makes every micro-batch appear
-exactly once, so stopping a job at any point and starting it again with the same
-checkpoint neither loses nor repeats a line.  Running counts keep their state in
-the checkpoint and rewrite a small result table after every micro-batch.
+Accepted and rejected lines go to Parquet file sinks, whose commit log makes every
+micro-batch appear exactly once: stopping a job at any point and starting it again with
+the same checkpoint neither loses nor repeats a line.
 """
 
 from __future__ import annotations
@@ -19,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quotaflow import schema as S
 from quotaflow.functions.numeric import usage_pct
 from quotaflow.operators.common import subscribers_on_plans
 from quotaflow.operators.usage import heavy_data_condition
@@ -26,9 +25,12 @@ from quotaflow.sources import feeds
 from quotaflow.sources.landing import lines_of_files
 
 
-def landed_lines(spark: SparkSession, landing: str, files_per_trigger: int = 1,
+FILES_PER_BATCH = 1000  # files read side by side in one micro-batch
+
+
+def landed_lines(spark: SparkSession, landing: str, files_per_trigger: int = FILES_PER_BATCH,
                  pattern: str = "*.csv") -> DataFrame:
-    """A streaming DataFrame of feed lines (file_name, line_no, line, received_at)."""
+    """A streaming DataFrame of the lines (file_name, line_no, line, received_at) of CSV files."""
     files = (spark.readStream.format("text")
              .option("wholetext", "true")
              .option("pathGlobFilter", pattern)
@@ -41,6 +43,15 @@ def landed_lines(spark: SparkSession, landing: str, files_per_trigger: int = 1,
     return lines_of_files(files)
 
 
+def feed_lines(spark: SparkSession, folder: str,
+               files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
+    """A streaming DataFrame of the lines that the Parquet files in ``folder`` hold."""
+    return (spark.readStream.schema(S.FEED_SCHEMA)
+            .option("maxFilesPerTrigger", files_per_trigger)
+            .option("maxFileAge", "1000000d")
+            .parquet(folder))
+
+
 def _append(df: DataFrame, path: str, checkpoint: str, name: str) -> StreamingQuery:
     return (df.writeStream.format("parquet").outputMode("append")
             .option("path", path).option("checkpointLocation", checkpoint)
@@ -55,10 +66,10 @@ def run_until_done(queries: list[StreamingQuery]) -> None:
             raise q.exception()
 
 
-def stream_usage_ingest(spark: SparkSession, landing: str, output: str, rejects: str,
-                        checkpoint: str, files_per_trigger: int = 1) -> list[StreamingQuery]:
+def stream_usage_ingest(lines: DataFrame, output: str, rejects: str,
+                        checkpoint: str) -> list[StreamingQuery]:
     """Append parsed usage lines to ``output`` and rejected lines to ``rejects``."""
-    parsed = feeds.parse_usage_lines(landed_lines(spark, landing, files_per_trigger))
+    parsed = feeds.parse_usage_lines(lines)
     return [
         _append(feeds.accepted(parsed, feeds.USAGE_COLUMNS), output, f"{checkpoint}/accepted",
                 "usage_ingest"),
@@ -66,10 +77,10 @@ def stream_usage_ingest(spark: SparkSession, landing: str, output: str, rejects:
     ]
 
 
-def stream_customer_ingest(spark: SparkSession, landing: str, output: str, rejects: str,
-                           checkpoint: str, files_per_trigger: int = 1) -> list[StreamingQuery]:
+def stream_customer_ingest(lines: DataFrame, output: str, rejects: str,
+                           checkpoint: str) -> list[StreamingQuery]:
     """Append parsed customer lines to ``output`` and rejected lines to ``rejects``."""
-    parsed = feeds.parse_customer_lines(landed_lines(spark, landing, files_per_trigger))
+    parsed = feeds.parse_customer_lines(lines)
     return [
         _append(feeds.accepted(parsed, feeds.CUSTOMER_COLUMNS), output,
                 f"{checkpoint}/accepted", "customer_ingest"),
@@ -78,16 +89,14 @@ def stream_customer_ingest(spark: SparkSession, landing: str, output: str, rejec
     ]
 
 
-def stream_high_usage_alerts(spark: SparkSession, landing: str, subscribers: DataFrame,
-                             plans: DataFrame, output: str, checkpoint: str,
-                             threshold=Decimal("0.75"),
-                             files_per_trigger: int = 1) -> list[StreamingQuery]:
+def stream_high_usage_alerts(lines: DataFrame, subscribers: DataFrame, plans: DataFrame,
+                             output: str, checkpoint: str,
+                             threshold=Decimal("0.75")) -> list[StreamingQuery]:
     """Append an alert for each arriving usage line at or above ``threshold`` of its data.
 
-    Arriving lines are joined to the static subscribers (shuffled on customer_id)
-    and the plan dimension (broadcast once its size is checked).
+    Every micro-batch reads the subscribers, so many files share one.
     """
-    parsed = feeds.parse_usage_lines(landed_lines(spark, landing, files_per_trigger))
+    parsed = feeds.parse_usage_lines(lines)
     usage = feeds.accepted(parsed, feeds.USAGE_COLUMNS)
     members = subscribers_on_plans(subscribers.select("customer_id", "tariff_id"), plans)
     alerts = (usage.join(members, "customer_id")
@@ -97,25 +106,29 @@ def stream_high_usage_alerts(spark: SparkSession, landing: str, subscribers: Dat
     return [_append(alerts, output, checkpoint, "high_usage_alerts")]
 
 
-def stream_payment_status_counts(spark: SparkSession, landing: str, output: str,
-                                 checkpoint: str,
-                                 files_per_trigger: int = 1) -> list[StreamingQuery]:
-    """Keep running counts of accepted usage lines per status in the table at ``output``.
+def stream_payment_status_counts(lines: DataFrame, output: str,
+                                 checkpoint: str) -> list[StreamingQuery]:
+    """Keep running counts of accepted usage lines per status; read with ``status_counts``.
 
-    The counts live in the streaming state (saved in the checkpoint); after every
-    micro-batch the full, small result replaces the table, so a restart resumes
-    from the saved state without counting any line twice.
+    The counts live in the streaming state.  Each micro-batch writes all of them to a
+    folder of its own, so readers always find a complete result, and a repeated
+    micro-batch writes the same rows to the same folder.
     """
-    parsed = feeds.parse_usage_lines(landed_lines(spark, landing, files_per_trigger))
-    counts = (feeds.accepted(parsed, feeds.USAGE_COLUMNS)
+    counts = (feeds.accepted(feeds.parse_usage_lines(lines), feeds.USAGE_COLUMNS)
               .groupBy("payment_status").agg(F.count("*").alias("record_count")))
 
-    def replace_table(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
+    def write_counts(batch: DataFrame, batch_id: int) -> None:
+        batch.repartition(1).write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+
+    return [counts.writeStream.outputMode("complete")
+            .option("checkpointLocation", checkpoint)
+            .foreachBatch(write_counts)
+            .queryName("payment_status_counts")
+            .trigger(availableNow=True).start()]
+
 
-    q = (counts.writeStream.outputMode("complete")
-         .option("checkpointLocation", checkpoint)
-         .foreachBatch(replace_table)
-         .queryName("payment_status_counts")
-         .trigger(availableNow=True).start())
-    return [q]
+def status_counts(spark: SparkSession, output: str) -> DataFrame:
+    """The latest counts (payment_status, record_count) written to ``output``."""
+    written = spark.read.parquet(output)
+    latest = written.agg(F.max("batch").alias("batch"))
+    return written.join(F.broadcast(latest), "batch").drop("batch")

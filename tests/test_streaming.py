@@ -45,7 +45,8 @@ def test_usage_stream_resumes_without_loss_or_repeats(spark, folders):
     names = sorted(r.file_name for r in read_feed(spark, folder, "usage_feed")
                    .select("file_name").distinct().collect())
     land(spark, folder, "usage_feed", landing, names[: len(names) // 2])
-    args = (spark, landing, f"{out}/usage", f"{out}/rejects", f"{out}/ckpt")
+    args = (ingest.landed_lines(spark, landing, files_per_trigger=3),
+            f"{out}/usage", f"{out}/rejects", f"{out}/ckpt")
     ingest.run_until_done(ingest.stream_usage_ingest(*args))
     land(spark, folder, "usage_feed", landing, names[len(names) // 2:])
     ingest.run_until_done(ingest.stream_usage_ingest(*args))
@@ -65,22 +66,37 @@ def test_status_counts_and_alerts_match_batch(spark, folders):
     out = tempfile.mkdtemp(prefix="quotaflow-stream-")
     names = land(spark, folder, "usage_feed", landing)
     assert names
+    lines = ingest.landed_lines(spark, landing)
     ingest.run_until_done(ingest.stream_payment_status_counts(
-        spark, landing, f"{out}/counts", f"{out}/ckpt-counts"))
+        lines, f"{out}/counts", f"{out}/ckpt-counts"))
     ingest.run_until_done(ingest.stream_payment_status_counts(
-        spark, landing, f"{out}/counts", f"{out}/ckpt-counts"))
+        lines, f"{out}/counts", f"{out}/ckpt-counts"))
     accepted = feeds.accepted(feeds.parse_usage_lines(read_feed(spark, folder, "usage_feed")),
                               feeds.USAGE_COLUMNS)
     want = {r.payment_status: r["count"] for r in accepted.groupBy("payment_status").count()
             .collect()}
     got = {r.payment_status: r.record_count
-           for r in spark.read.parquet(f"{out}/counts").collect()}
+           for r in ingest.status_counts(spark, f"{out}/counts").collect()}
     assert got == want
     subs = read_table(spark, folder, "subscribers")
     plans = read_table(spark, folder, "plans")
     ingest.run_until_done(ingest.stream_high_usage_alerts(
-        spark, landing, subs, plans, f"{out}/alerts", f"{out}/ckpt-alerts"))
+        lines, subs, plans, f"{out}/alerts", f"{out}/ckpt-alerts"))
     alerts = spark.read.parquet(f"{out}/alerts")
     joined = accepted.join(subs, "customer_id").join(plans, "tariff_id")
     expected = joined.where("data_limit > 0 AND data_usage * 100 >= data_limit * 75").count()
     assert alerts.count() == expected
+
+
+def test_files_with_old_times_are_read(spark):
+    landing = tempfile.mkdtemp(prefix="quotaflow-landing-")
+    out = tempfile.mkdtemp(prefix="quotaflow-stream-")
+    args = (ingest.landed_lines(spark, landing), f"{out}/usage", f"{out}/rejects", f"{out}/ckpt")
+    for name, seconds in (("b.csv", 1_700_000_000), ("a.csv", 0)):
+        path = os.path.join(landing, name)
+        with open(path, "w", encoding="utf-8") as f:
+            f.write("header\n1,2,3,4,5,PAID\n")
+        os.utime(path, (seconds, seconds))
+        ingest.run_until_done(ingest.stream_usage_ingest(*args))
+    assert sorted(r.file_name for r in spark.read.parquet(f"{out}/usage").collect()) == [
+        "a.csv", "b.csv"]

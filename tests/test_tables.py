@@ -4,9 +4,10 @@ import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from quotaflow import schema as S
-from quotaflow.plans import catalog, loads, publish
+from quotaflow.plans import catalog, layout, loads, merges, publish
 from quotaflow.sources.tables import read_feed, read_table
 
 
@@ -46,13 +47,25 @@ def test_publish_swaps_whole_table(spark, ns, folders):
     assert not refused.published and spark.table(f"{ns}.plans").count() == 3
 
 
-def test_interrupted_swap_is_recovered(spark, ns, folders):
+def test_a_stop_at_any_step_keeps_the_rows(spark, ns, folders, monkeypatch):
     plans = read_table(spark, folders["small"], "plans")
     publish.publish(plans, ns, "plans")
-    spark.sql(f"ALTER TABLE {ns}.plans RENAME TO {ns}.plans__previous_x")
-    publish.publish(plans.limit(2), ns, "plans")
+
+    def stop(*args, **kwargs):
+        raise KeyboardInterrupt
+
+    for step in ("write_version", "read_version", "switch_to"):
+        with monkeypatch.context() as patch:
+            patch.setattr(publish, step, stop)
+            with pytest.raises(KeyboardInterrupt):
+                publish.publish(plans.limit(2), ns, "plans")
+        refused = loads.load_plans(spark, read_feed(spark, folders["small"], "plan_feed"), ns)
+        assert not refused.published
+        assert spark.table(f"{ns}.plans").count() == 10
+    publish.publish(spark.table(f"{ns}.plans").limit(2), ns, "plans")
     assert spark.table(f"{ns}.plans").count() == 2
-    assert not [t for t in spark.catalog.listTables(ns) if "__" in t.name]
+    catalog.create_tables(spark, ns)
+    assert all(r.description for r in catalog.data_dictionary(spark, ns).collect())
 
 
 def test_invalid_plan_batch_is_not_written(spark, ns, folders):
@@ -91,29 +104,99 @@ def test_reload_guards_populated_table_and_keeps_rows_on_failure(spark, ns, fold
 
 
 def test_clustered_layout_and_inventory(spark, ns, folders):
-    subs = read_table(spark, folders["small"], "subscribers")
-    usage = read_table(spark, folders["small"], "usage_stats")
-    publish.publish(read_table(spark, folders["small"], "plans"), ns, "plans")
-    inv = {r.table_name: r for r in catalog.write_clustered_tables(spark, ns, subs, usage).collect()}
-    assert inv["subscribers"].row_count == subs.count()
+    for table in S.TABLES:
+        df = read_table(spark, folders["odd"], table)
+        if table == "usage_stats":
+            df = df.unionByName(df.limit(1).withColumn("payment_status", F.lit("")))
+        publish.publish(df, ns, table)
+    before = {t: spark.table(f"{ns}.{t}") for t in S.TABLES}
+    rows = {t: sorted(map(repr, df.collect())) for t, df in before.items()}
+    inv = {r.table_name: r for r in layout.write_clustered_tables(
+        spark, ns, before["subscribers"], before["usage_stats"]).collect()}
     assert inv["subscribers"].layout_columns == ["city", "customer_id", "signup_date", "tariff_id"]
-    assert inv["usage_stats"].layout_columns == ["customer_id", "payment_status"]
+    assert inv["usage_stats"].layout_columns == ["customer_id", "payment_status", "stat_id"]
     assert inv["plans"].layout_columns == []
-    joined = spark.table(f"{ns}.usage_stats").join(spark.table(f"{ns}.subscribers"), "customer_id")
-    plan = joined._jdf.queryExecution().executedPlan().toString()
-    assert "Exchange hashpartitioning(customer_id" not in plan
+    for table in S.TABLES:
+        assert sorted(map(repr, spark.table(f"{ns}.{table}").collect())) == rows[table]
+        assert inv[table].row_count == len(rows[table])
     counts = {r.table_name: r.row_count for r in catalog.verify_load(spark, ns).collect()}
-    assert counts == {"plans": 10, "subscribers": subs.count(), "usage_stats": usage.count()}
-
-
-def test_refused_load_after_an_interrupted_swap_keeps_the_rows(spark, folders):
-    from quotaflow.plans import catalog, loads, publish
-    from quotaflow.sources.tables import read_feed, read_table
-    ns = catalog.new_namespace(spark, "interrupted")
-    usage = read_table(spark, folders["small"], "usage_stats")
-    publish.publish(usage, ns, "usage_stats")
-    spark.sql(f"ALTER TABLE {ns}.usage_stats RENAME TO {ns}.usage_stats__previous_x")
-    outcome = loads.load_usage(spark, read_feed(spark, folders["small"], "usage_feed"),
-                               read_table(spark, folders["small"], "subscribers"), ns)
-    assert not outcome.published
-    assert spark.table(f"{ns}.usage_stats").count() == usage.count()
+    assert counts == {t: len(found) for t, found in rows.items()}
+
+
+def _feed(spark, name, lines):
+    """Made-up landed lines; the first one stands for the header."""
+    day = datetime.datetime(2025, 10, 1)
+    return spark.createDataFrame([(name, i, line, day) for i, line in enumerate(["h", *lines], 1)],
+                                 S.FEED_SCHEMA)
+
+
+def test_clean_batch_is_published_and_refused_one_is_not(spark, ns):
+    plans = _feed(spark, "p.csv", ["1,Mini,10,100,10,10"])
+    customers = _feed(spark, "c.csv", ["7,Ada,IZMIR,1/2/2025,1", "8,Can,BURSA,2/2/2025,1"])
+    usage = _feed(spark, "u.csv", ["1,7,5.5,1000000,3,PAID", "2,8,1,2,3,LATE", "broken"])
+    assert loads.load_plans(spark, plans, ns).published
+    assert loads.load_subscribers(spark, customers, spark.table(f"{ns}.plans"), ns).published
+    subscribers = spark.table(f"{ns}.subscribers")
+    outcome = loads.load_usage(spark, usage, subscribers, ns)
+    assert (outcome.published, outcome.table_rows, outcome.rejected_count) == (True, 2, 1)
+    stranger = _feed(spark, "v.csv", ["3,9,1,1,1,PAID", "also broken"])
+    refused = loads.load_usage(spark, stranger, subscribers, ns)
+    assert not refused.published and refused.violations["foreign_key"] == 1
+    assert spark.table(f"{ns}.usage_stats").count() == 2
+    loads.load_usage(spark, usage, subscribers, ns)
+    assert sorted(r.raw for r in spark.table(f"{ns}.rejected_lines").collect()) == [
+        "also broken", "broken"]
+    one = _feed(spark, "w.csv", ["5,7,1,1,1,PAID"])
+    assert not loads.reload_usage_table(spark, ns, one, subscribers).published
+    assert loads.reload_usage_table(spark, ns, one, subscribers, replace=True).rows == 1
+    small_usage = _feed(spark, "u.csv", ["1,7,5.5,10,3,PAID"])
+    report = loads.full_refresh(spark, ns, plans, customers, small_usage).collect()
+    assert [(r.table_name, r.published, r.row_count) for r in report] == [
+        ("plans", True, 1), ("subscribers", True, 2), ("usage_stats", True, 1)]
+
+
+def test_clean_usage_takes_the_latest_usable_line(spark, ns):
+    subscribers = spark.createDataFrame([(7, "Ada", "IZMIR", None, 1)] * 2, S.SUBSCRIBERS_SCHEMA)
+    feed = _feed(spark, "u.csv", ["1,7,1,1,1,PAID", "1,7,2,1,1,LATE", "1,7,-3,1,1,paid",
+                                  "2,9,1,1,1,PAID", "x"])
+    for _ in range(2):
+        got = merges.publish_clean_usage(spark, ns, feed, subscribers).collect()
+        assert [(r.stat_id, r.data_usage, r.line_no) for r in got] == [(1, Decimal("2.00"), 3)]
+        aside = {r.line_no: r.reason for r in spark.table(f"{ns}.quarantined_lines").collect()}
+        assert aside == {4: "negative_usage,payment_status", 5: "unknown_customer"}
+        assert spark.table(f"{ns}.rejected_lines").count() == 1
+    merges.publish_clean_usage(spark, ns, _feed(spark, "e.csv", ["x"]), subscribers)
+    assert spark.table(f"{ns}.usage_records").count() == 1
+
+
+def test_merge_replaces_known_customers_and_keeps_others(spark, ns):
+    day = datetime.date(2025, 2, 1)
+    old = [(7, "Ada", "IZMIR", day, 1), (7, "Ada", None, day, 1), (8, None, None, None, None),
+           (8, None, None, None, None)]
+    publish.publish(spark.createDataFrame(old, S.SUBSCRIBERS_SCHEMA), ns, "subscribers")
+    plans = spark.createDataFrame([(1, "Mini", Decimal(10), 0, 0, 0)], S.PLANS_SCHEMA)
+    feed = _feed(spark, "c.csv", ["7,Ada,BURSA,1/2/2025,1", "9,Can,BURSA,1/2/2025,1",
+                                  "9,Can,IZMIR,1/2/2025,2", "8,,IZMIR,1/2/2025,1"])
+    want = [(7, "Ada", "BURSA", day, 1), old[2], old[3], (9, "Can", "BURSA", day, 1)]
+    for _ in range(2):
+        got = merges.merge_subscribers(spark, ns, feed, plans).collect()
+        assert sorted(map(repr, map(tuple, got))) == sorted(map(repr, want))
+        assert spark.table(f"{ns}.quarantined_lines").count() == 2
+
+
+def test_closed_month_is_archived_once(spark, ns):
+    usage = spark.createDataFrame([(1, 7, Decimal(1), 1, 1, "PAID")] * 2
+                                  + [(2, 8, Decimal(1), 1, 1, None), (3, 9, None, 1, 1, "LATE")],
+                                  S.USAGE_SCHEMA)
+    subscribers = spark.createDataFrame([(7, "a", "b", None, 1), (7, "c", "d", None, 1),
+                                         (8, "a", "b", None, 1), (8, "a", "b", None, None)],
+                                        S.SUBSCRIBERS_SCHEMA)
+    month = datetime.date(2025, 8, 31)
+    first = merges.archive_usage_month(spark, ns, usage, subscribers, month)
+    assert sorted((r.stat_id, r.billing_month.day, r.tariff_id or 0) for r in first.collect()) == [
+        (1, 1, 1), (1, 1, 1), (2, 1, 0), (3, 1, 0)]
+    assert merges.archive_usage_month(spark, ns, usage.limit(1), subscribers, month).count() == 4
+    assert merges.archive_usage_month(spark, ns, usage.where("stat_id = 2"), subscribers, month,
+                                      replace=True).count() == 1
+    assert merges.archive_usage_month(spark, ns, usage.limit(0), subscribers, month,
+                                      replace=True).count() == 1
