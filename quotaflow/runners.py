@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotaflow.operators import (approx, cohorts, dashboard, missing, payments, quality,
-                                 usage as quota)
+from quotaflow.operators import (approx, cohorts, dashboard, history, missing, payments,
+                                 quality, usage as quota)
 from quotaflow.sources import feeds
 from quotaflow.sources.tables import read_feed, read_table, read_tables
 
@@ -276,6 +276,29 @@ def usage_feed_resends(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.usage_feed_resends(read_feed(spark, folder, "usage_feed"))
 
 
+# Closed months, saved versions and file arrivals
+def receivables_ageing(spark: SparkSession, folder: str) -> DataFrame:
+    return history.receivables_ageing(read_table(spark, folder, "usage_history"),
+                                      read_table(spark, folder, "plans"))
+
+
+def usage_trends_by_plan(spark: SparkSession, folder: str) -> DataFrame:
+    return history.usage_trends_by_plan(read_table(spark, folder, "usage_history"))
+
+
+def repeat_late_payers(spark: SparkSession, folder: str) -> DataFrame:
+    return history.repeat_late_payers(read_table(spark, folder, "usage_history"))
+
+
+def plan_change_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    return history.plan_change_candidates(read_table(spark, folder, "subscriber_versions"),
+                                          read_table(spark, folder, "plans"))
+
+
+def usage_feed_late_files(spark: SparkSession, folder: str) -> DataFrame:
+    return history.usage_feed_late_files(read_feed(spark, folder, "usage_feed"))
+
+
 # Loads: each parses a feed from the folder and publishes into a new namespace
 def _load_namespace(spark: SparkSession) -> str:
     from quotaflow.plans.catalog import new_namespace

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime
 import decimal
 
 import duckdb
 
-TABLES = ["plans", "subscribers", "usage_stats", "plan_feed", "customer_feed", "usage_feed"]
+TABLES = ["plans", "subscribers", "usage_stats", "plan_feed", "customer_feed", "usage_feed",
+          "usage_history", "subscriber_versions"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
@@ -20,6 +22,8 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 def norm(v):
     if isinstance(v, float):
         return round(v, 6)
+    if isinstance(v, datetime.datetime):
+        return v.replace(tzinfo=None)
     if isinstance(v, decimal.Decimal):
         return round(float(v), 6)
     if isinstance(v, (list, tuple)):

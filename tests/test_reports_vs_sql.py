@@ -3,10 +3,10 @@
 import pytest
 
 from quotaflow import runners
-from quotaflow.operators import cohorts, dashboard, missing, payments, quality, usage
+from quotaflow.operators import cohorts, dashboard, history, missing, payments, quality, usage
 from tests.helpers import duck, rows, same_multiset
 
-MODULES = [cohorts, missing, usage, payments, dashboard, quality]
+MODULES = [cohorts, missing, usage, payments, dashboard, quality, history]
 PAIRS = sorted(
     (name[:-4].lower(), getattr(mod, name))
     for mod in MODULES for name in dir(mod)
