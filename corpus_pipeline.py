@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotaflow.llm import bpe, exact, mixing, quality, simhash
-from quotaflow.llm.texts import read_documents, whole_text
+from quotaflow.llm.texts import read_documents, utf8
 from quotaflow.session import scratch_path
 
 
@@ -42,10 +42,10 @@ def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
     """doc_id, source, token ids, their number, and whether they decode to the text again."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     ranks = bpe.read_ranks(vocabulary)
-    encoded = docs.select("doc_id", "source", whole_text("text").cast("binary").alias("bytes"),
-                          bpe.encode_column(ranks, "text").alias("ids"))
-    return encoded.select("doc_id", "source", "ids", F.size("ids").alias("n_tokens"),
-                          (bpe.decode_column(ranks, F.col("ids")) == F.col("bytes")).alias("decodes_back"))
+    coded = docs.select("doc_id", "source", utf8("text").alias("bytes"),
+                        bpe.coded_column(ranks, "text").alias("coded"))
+    return coded.select("doc_id", "source", "coded.ids", F.size("coded.ids").alias("n_tokens"),
+                        (F.col("coded.decoded") == F.col("bytes")).alias("decodes_back"))
 
 
 STAGES = [

@@ -3,16 +3,17 @@
 A text is split by the vocabulary's pattern and each piece is encoded by itself.  A piece
 that is no token starts as single bytes; again and again the neighbours whose union has the
 lowest rank are merged, the leftmost pair first among equals.  A segment tree over the byte
-positions holds the lowest pair rank of every range: the next merge stands at its root, and
-a merge changes at most three leaves, so a piece of n bytes takes n log n steps however long
-it is.
+positions, with many children to a node, holds the lowest pair rank of every range: the way
+down from its top leads to the next merge, and a merge changes at most three leaves and the
+nodes above them, so a piece of n bytes takes n log n steps however long it is.
 """
 
 from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import pandas as pd
 import regex
@@ -23,8 +24,10 @@ from quotaflow.llm.texts import read_documents, whole_text
 
 # How texts are split before merging; it belongs to the vocabulary files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_PIECES = 200_000  # encoded pieces that a worker remembers
-CACHED_BYTES = 64        # longer pieces are encoded afresh each time
+NO_PAIR = 1 << 29      # above every rank
+FAN_OUT = 32           # children of a node of the segment tree
+KEPT_PIECES = 200_000  # encoded pieces that a worker remembers, and as many older ones
+KEPT_LENGTH = 64       # longer pieces are encoded afresh each time
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -40,46 +43,33 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Token ids of one piece."""
     if piece in ranks:
         return [ranks[piece]]
-    n = len(piece)
-    size = 1 << (n - 1).bit_length()
-    none = len(ranks) * size * 4  # above every leaf that stands for a pair
-    rank = ranks.get
-    # A leaf holds the pair that starts there as rank and position in one number, so that
-    # the minimum of a range is its leftmost pair of lowest rank.
-    tree = [none] * (2 * size)
-    for i in range(n - 1):
-        found = rank(piece[i:i + 2])
-        if found is not None:
-            tree[size + i] = found * size + i
-    for k in range(size - 1, 0, -1):
-        left, right = tree[2 * k], tree[2 * k + 1]
-        tree[k] = left if left < right else right
-    end = list(range(1, n + 2))     # where the token that starts here ends
-    before = list(range(-1, n + 1))  # where the token that ends here starts
-    while tree[1] < none:
-        i = tree[1] & (size - 1)
+    n, rank = len(piece), ranks.get
+    # A leaf holds the rank of the pair of tokens that starts at its byte, if any.
+    leaves = [rank(piece[i:i + 2], NO_PAIR) for i in range(n - 1)] + [NO_PAIR]
+    top, levels = leaves, []
+    while len(top) > FAN_OUT:
+        low, top = top, [min(top[k:k + FAN_OUT]) for k in range(0, len(top), FAN_OUT)]
+        levels.append((low, top))
+    end = list(range(1, n + 1))   # where the token that starts here ends
+    before = list(range(-1, n))   # where the token that ends here starts
+    while (lowest := min(top)) < NO_PAIR:
+        i = top.index(lowest)
+        for low, _ in reversed(levels):
+            i = low.index(lowest, i * FAN_OUT)
         gone = end[i]
         stop = end[i] = end[gone]
-        before[stop] = i
-        found = rank(piece[i:end[stop]]) if stop < n else None
-        tree[size + i] = none if found is None else found * size + i
-        tree[size + gone] = none
-        first = before[i] if i else i
+        before[stop] = first = i
+        leaves[gone] = NO_PAIR
+        leaves[i] = rank(piece[i:end[stop]], NO_PAIR) if stop < n else NO_PAIR
         if i:
-            found = rank(piece[first:stop])
-            tree[size + first] = none if found is None else found * size + first
-        # The three leaves soon share their parents, so they are followed up together.
-        a, b, c = size + first, size + i, size + gone
-        while a > 1:
-            a, b, c = a >> 1, b >> 1, c >> 1
-            left, right = tree[2 * a], tree[2 * a + 1]
-            tree[a] = left if left < right else right
-            if b != a:
-                left, right = tree[2 * b], tree[2 * b + 1]
-                tree[b] = left if left < right else right
-            if c != b:
-                left, right = tree[2 * c], tree[2 * c + 1]
-                tree[c] = left if left < right else right
+            first = before[i]
+            leaves[first] = rank(piece[first:stop], NO_PAIR)
+        if levels:
+            changed = {first, i, gone}
+            for low, high in levels:
+                changed = {k // FAN_OUT for k in changed}
+                for k in changed:
+                    high[k] = min(low[k * FAN_OUT:(k + 1) * FAN_OUT])
     ids, i = [], 0
     while i < n:
         ids.append(ranks[piece[i:end[i]]])
@@ -87,49 +77,60 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
-class Encoder:
-    """Encodes texts and remembers the short pieces it has met."""
+class Coder(dict):
+    """Encodes and decodes texts; holds the ids of the pieces it met last.
+
+    When it is full, its pieces become the older ones, which are dropped at the next turn
+    unless they are met again.
+    """
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN) -> None:
-        self.ranks, self.split, self.known = ranks, regex.compile(pattern).findall, {}
-
-    def piece(self, piece: str) -> list[int]:
-        ids = merge(piece.encode(), self.ranks)
-        if len(piece) <= CACHED_BYTES:
-            if len(self.known) >= CACHED_PIECES:
-                self.known.clear()
-            self.known[piece] = ids
+        super().__init__()
+        self.ranks, self.pattern, self.older = ranks, regex.compile(pattern), {}
+        self.tokens = {rank: token for token, rank in ranks.items()}
+
+    def __missing__(self, piece: str) -> tuple[int, ...]:
+        ids = self.older.get(piece) or tuple(merge(piece.encode(), self.ranks))
+        if len(piece) <= KEPT_LENGTH:
+            if len(self) >= KEPT_PIECES:
+                self.older = dict(self)
+                self.clear()
+            self[piece] = ids
         return ids
 
-    def __call__(self, text: str) -> list[int]:
-        ids: list[int] = []
-        known = self.known.get
-        for piece in self.split(text):
-            ids += known(piece) or self.piece(piece)
-        return ids
+    def encode(self, text: str) -> list[int]:
+        return list(chain.from_iterable(map(self.__getitem__, self.pattern.findall(text))))
 
+    def decode(self, ids: Iterable[int]) -> bytes:
+        """The bytes that token ids stand for; an unknown id is an error."""
+        return b"".join(map(self.tokens.__getitem__, ids))
 
-def encode_column(ranks: dict[bytes, int], text, pattern: str = PATTERN) -> Column:
-    """array<int> of token ids for a text column; null and empty texts have no tokens."""
-    shared = SparkSession.getActiveSession().sparkContext.broadcast(ranks)
 
-    @F.pandas_udf("array<int>")
-    def of_texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encode = Encoder(shared.value, pattern)
+def coded_column(ranks: dict[bytes, int], text, pattern: str = PATTERN) -> Column:
+    """struct<ids: array<int>, decoded: binary>: a text's token ids, and the bytes they decode to.
+
+    Null and empty texts have no tokens.
+    """
+    # A Python worker keeps its copy of the coder, and so the pieces it knows, for all its tasks.
+    shared = SparkSession.getActiveSession().sparkContext.broadcast(Coder(ranks, pattern))
+
+    @F.pandas_udf("ids array<int>, decoded binary")
+    def of_texts(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        coder = shared.value
         for texts in batches:
-            yield texts.map(encode)
+            ids = texts.map(coder.encode)
+            yield pd.DataFrame({"ids": ids, "decoded": ids.map(coder.decode)})
     return of_texts(whole_text(text))
 
 
 def decode_column(ranks: dict[bytes, int], ids) -> Column:
-    """binary: the bytes that a column of token ids stands for; an unknown id is an error."""
-    shared = SparkSession.getActiveSession().sparkContext.broadcast(ranks)
+    """binary: the bytes that a column of stored token ids stands for; an unknown id is an error."""
+    shared = SparkSession.getActiveSession().sparkContext.broadcast(Coder(ranks))
 
     @F.pandas_udf("binary")
     def of_ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        token = {rank: piece for piece, rank in shared.value.items()}.__getitem__
         for lists in batches:
-            yield lists.map(lambda x: b"".join(map(token, x.tolist())))
+            yield lists.map(lambda ids: shared.value.decode(ids.tolist()))
     return of_ids(ids)
 
 
@@ -140,8 +141,8 @@ def tokenize(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id",
     Null and empty texts have no ids and decode to no bytes.  Nothing is shuffled; other
     columns are ignored.
     """
-    encoded = docs.select(F.col(id_col).alias("doc_id"), encode_column(ranks, text_col).alias("ids"))
-    return encoded.withColumn("decoded", decode_column(ranks, F.col("ids")))
+    coded = docs.select(F.col(id_col).alias("doc_id"), coded_column(ranks, text_col).alias("coded"))
+    return coded.select("doc_id", "coded.ids", "coded.decoded")
 
 
 def token_digests(spark: SparkSession, docs: DataFrame, vocabulary: str) -> DataFrame:

@@ -5,7 +5,7 @@ import random
 import pytest
 import tiktoken
 
-from quotaflow.llm.bpe import PATTERN, Encoder, document_tokens, merge, read_ranks, tokenize
+from quotaflow.llm.bpe import PATTERN, Coder, decode_column, document_tokens, merge, read_ranks, tokenize
 from quotaflow.llm.texts import read_documents
 
 
@@ -20,11 +20,19 @@ def reference(ranks):
 
 
 def test_random_texts_match_the_library(ranks, reference):
-    rng, encode = random.Random(3), Encoder(ranks)
+    rng, coder = random.Random(3), Coder(ranks)
     signs = "aab e\n\t 's1!?é漢\U0001F600\x1c\x1d\x85​ \xa0᠎́²Ⅷ"
     for _ in range(3000):
         text = "".join(rng.choice(signs) for _ in range(rng.randrange(60)))
-        assert encode(text) == reference.encode_ordinary(text), repr(text)
+        assert coder.encode(text) == reference.encode_ordinary(text), repr(text)
+
+
+def test_pieces_are_dropped_and_met_again(ranks, reference, monkeypatch):
+    monkeypatch.setattr("quotaflow.llm.bpe.KEPT_PIECES", 3)
+    coder = Coder(ranks)
+    for text in ("qxa qxb qxc qxd", "qxa qxe qxf", "qxg qxh qxa qxb"):
+        assert coder.encode(text) == reference.encode_ordinary(text)
+        assert len(coder) <= 3
 
 
 def test_long_pieces(ranks, reference):
@@ -42,6 +50,13 @@ def test_documents_round_trip(spark, folders, reference):
         assert row.decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
 
 
+def test_stored_ids_decode(spark, ranks):
+    texts = ["", "naïve  text\n", "漢字 and more"]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    rows = tokenize(docs, ranks).select("doc_id", decode_column(ranks, "ids").alias("back")).collect()
+    assert {r.doc_id: bytes(r.back).decode() for r in rows} == dict(enumerate(texts))
+
+
 def test_odd_rows(odd, no_rows, ranks):
     rows = tokenize(odd, ranks).collect()
     assert sorted(bytes(r.decoded) for r in rows) == sorted((r.text or "").encode() for r in odd.collect())
