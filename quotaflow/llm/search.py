@@ -5,6 +5,7 @@ into blocks of neighbouring documents, and each block knows its terms' highest i
 For a query these add up to what any document of the block can reach at most; blocks are
 taken from the highest such bound down, and the search of the shard ends when the next
 bound is below the k-th best score found (block-max WAND, a block of documents at a time).
+A task goes on with the best scores of its shards before, and returns k documents for a query.
 Document frequencies and lengths are those of the whole corpus, so merging the shards'
 best gives exactly the best of all.
 
@@ -48,7 +49,14 @@ def build_index(docs: DataFrame) -> DataFrame:
     """Shards of docs (doc_id bigint, text binary): n_docs, n_terms and the packed arrays of PARTS."""
     names = ["n_docs", "n_terms", *PARTS]
 
+    def kind(row: tuple) -> tuple[int, int]:
+        _, terms, counts, _ = row
+        return int(terms[np.argmax(counts)]) if len(terms) else 0, len(terms)
+
     def pack(rows: list[tuple]) -> pa.RecordBatch:
+        # Texts with the same commonest term stand together, by size: alike documents in a
+        # block lower what the block can reach at most.
+        rows.sort(key=kind)
         ids, terms, counts, lengths = zip(*rows)
         sizes = [len(t) for t in terms]
         every = np.concatenate(terms)
@@ -81,6 +89,12 @@ def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) + np.repeat(starts - before, sizes)
 
 
+def best_of(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The k highest scores with their ids, ties by smaller id."""
+    order = np.lexsort((ids, -scores))[:k]
+    return ids[order], scores[order]
+
+
 class Shard:
     """One shard, ready for searching; ``mean`` is the mean length of all documents."""
 
@@ -98,8 +112,9 @@ class Shard:
         self.tops = np.maximum.reduceat(self.impacts, self.starts) if len(place) else self.impacts
         self.entries = np.searchsorted(term[self.starts], np.arange(len(ends) + 1))
 
-    def search(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the shard's best k documents, ties by smaller id."""
+    def search(self, terms: np.ndarray, weights: np.ndarray, k: int,
+               least: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and scores of the shard's best k documents that reach ``least``, ties by smaller id."""
         at = np.minimum(np.searchsorted(self.terms, terms), max(len(self.terms) - 1, 0))
         known = self.terms[at] == terms if len(self.terms) else np.zeros(len(terms), bool)
         at, weights = at[known], weights[known]
@@ -109,7 +124,7 @@ class Shard:
         bounds = np.bincount(blocks, weight * self.tops[entries], len(self.ids) // BLOCK + 1)
         order = np.argsort(-bounds, kind="stable")
         scores = np.zeros(len(self.ids))
-        done, step, least = 0, 2, 0.0
+        done, step = 0, 4
         # Bounds and scores are added up in different orders, hence the small allowance.
         while done < len(order) and bounds[order[done]] > 0 and bounds[order[done]] >= least * (1 - 1e-9):
             taken = np.zeros(len(bounds), bool)
@@ -121,10 +136,9 @@ class Shard:
                                   * self.impacts[postings], len(scores))
             done, step = done + step, step * 4
             if len(scores) > k:
-                least = np.partition(scores, -k)[-k]
+                least = max(least, np.partition(scores, -k)[-k])
         best = np.flatnonzero((scores >= least) & (scores > 0))
-        best = best[np.lexsort((self.ids[best], -scores[best]))][:k]
-        return self.ids[best], scores[best]
+        return best_of(self.ids[best], scores[best], k)
 
 
 @dataclass
@@ -177,14 +191,19 @@ def _search_block(index: DataFrame, block: QueryBlock, n_docs: int, mean: float,
         [(i, t, c * rarity[np.searchsorted(distinct, t)]) for i, t, c in zip(block.ids, block.terms, block.counts)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The best so far for each query; the k-th of them is what the next shard has to reach.
+        best = [(np.empty(0, np.int64), np.empty(0))] * len(shared.value)
         for batch in batches:
             for row in range(batch.num_rows):
                 shard = Shard({p: batch.column(p)[row].as_py() for p in PARTS}, mean)
-                found = [(i, *shard.search(t, w, k)) for i, t, w in shared.value]
-                ids = np.repeat([i for i, *_ in found], [len(d) for _, d, _ in found])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids, pa.int64()), pa.array(np.concatenate([d for _, d, _ in found])),
-                     pa.array(np.concatenate([s for *_, s in found]))], names=["query_id", "doc_id", "score"])
+                for n, (_, terms, weights) in enumerate(shared.value):
+                    ids, scores = best[n]
+                    found = shard.search(terms, weights, k, scores[-1] if len(scores) == k else 0.0)
+                    best[n] = best_of(np.append(ids, found[0]), np.append(scores, found[1]), k)
+        queries = np.repeat([i for i, *_ in shared.value], [len(ids) for ids, _ in best])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(queries, pa.int64()), pa.array(np.concatenate([ids for ids, _ in best])),
+             pa.array(np.concatenate([scores for _, scores in best]))], names=["query_id", "doc_id", "score"])
     return index.select(*PARTS).mapInArrow(run, "query_id bigint, doc_id bigint, score double")
 
 
