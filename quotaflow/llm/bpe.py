@@ -27,6 +27,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 NO_PAIR = 1 << 29      # above every rank
 FAN_OUT = 32           # children of a node of the segment tree
 KEPT_PIECES = 200_000  # encoded pieces that a worker remembers, and as many older ones
+ROWS_HELD = 500        # texts whose ids a worker holds before it hands them on
 KEPT_LENGTH = 64       # longer pieces are encoded afresh each time
 
 
@@ -118,8 +119,9 @@ def coded_column(ranks: dict[bytes, int], text, pattern: str = PATTERN) -> Colum
     def of_texts(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         coder = shared.value
         for texts in batches:
-            ids = texts.map(coder.encode)
-            yield pd.DataFrame({"ids": ids, "decoded": ids.map(coder.decode)})
+            for start in range(0, len(texts), ROWS_HELD):
+                ids = texts.iloc[start:start + ROWS_HELD].map(coder.encode)
+                yield pd.DataFrame({"ids": ids, "decoded": ids.map(coder.decode)})
     return of_texts(whole_text(text))
 
 

@@ -57,6 +57,12 @@ def test_stored_ids_decode(spark, ranks):
     assert {r.doc_id: bytes(r.back).decode() for r in rows} == dict(enumerate(texts))
 
 
+def test_results_stay_with_their_rows(spark, ranks):
+    docs = spark.range(0, 2300, 1, 1).selectExpr("id as doc_id", "concat('text ', id) as text")
+    rows = tokenize(docs, ranks).collect()
+    assert {r.doc_id: bytes(r.decoded).decode() for r in rows} == {i: f"text {i}" for i in range(2300)}
+
+
 def test_odd_rows(odd, no_rows, ranks):
     rows = tokenize(odd, ranks).collect()
     assert sorted(bytes(r.decoded) for r in rows) == sorted((r.text or "").encode() for r in odd.collect())
