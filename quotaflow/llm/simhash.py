@@ -135,6 +135,20 @@ def near_links(prints: DataFrame, max_bits: int = 3) -> DataFrame:
             .distinct())
 
 
+def _rooted_prints(docs: DataFrame, shingle: int, max_bits: int, id_col: str,
+                   text_col: str) -> tuple[DataFrame, DataFrame]:
+    """Every row's doc_id and fingerprint; each distinct fingerprint's low_id and group root."""
+    spark = docs.sparkSession
+    path = scratch_path(spark, "fingerprints")
+    (docs.select(F.col(id_col).alias("doc_id"), fingerprint_column(text_col, shingle).alias("fingerprint"))
+     .write.parquet(path))
+    prints = spark.read.parquet(path)
+    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("low_id"))
+    roots = connected_components(near_links(distinct, max_bits))
+    return prints, (distinct.join(roots, distinct["fingerprint"] == roots["node"], "left")
+                    .select("fingerprint", "low_id", F.coalesce("root", "fingerprint").alias("root")))
+
+
 def near_copies(docs: DataFrame, shingle: int = 3, max_bits: int = 3, id_col: str = "doc_id",
                 text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: doc_id, fingerprint (bigint) and component_id.
@@ -144,15 +158,7 @@ def near_copies(docs: DataFrame, shingle: int = 3, max_bits: int = 3, id_col: st
     any other.  A missing id never names a group that has another id.  No rows give no
     rows; other columns are ignored.
     """
-    spark = docs.sparkSession
-    path = scratch_path(spark, "fingerprints")
-    (docs.select(F.col(id_col).alias("doc_id"), fingerprint_column(text_col, shingle).alias("fingerprint"))
-     .write.parquet(path))
-    prints = spark.read.parquet(path)
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("low_id"))
-    roots = connected_components(near_links(distinct, max_bits))
-    rooted = (distinct.join(roots, distinct["fingerprint"] == roots["node"], "left")
-              .select("fingerprint", "low_id", F.coalesce("root", "fingerprint").alias("root")))
+    prints, rooted = _rooted_prints(docs, shingle, max_bits, id_col, text_col)
     lowest = rooted.groupBy("root").agg(F.min("low_id").alias("component_id"))
     groups = with_group_value(rooted, lowest, "root").select("fingerprint", "component_id")
     return (with_group_value(prints, groups, "fingerprint")
@@ -161,10 +167,14 @@ def near_copies(docs: DataFrame, shingle: int = 3, max_bits: int = 3, id_col: st
 
 def drop_near_copies(docs: DataFrame, shingle: int = 3, max_bits: int = 3, id_col: str = "doc_id",
                      text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each group (the one with the smallest id), columns as given."""
-    kept = (near_copies(docs, shingle, max_bits, id_col, text_col)
-            .groupBy("component_id").agg(F.min(F.struct("doc_id", "fingerprint")).alias("kept"))
-            .select(F.col("kept.doc_id").alias("_keep_id"), F.col("kept.fingerprint").alias("_keep_print")))
+    """``docs`` with one document of each group (the one with the smallest id), columns as given.
+
+    Ids may be missing or shared by unlike texts: groups are told apart by their fingerprints.
+    """
+    _, rooted = _rooted_prints(docs, shingle, max_bits, id_col, text_col)
+    first = F.struct(F.col("low_id").isNull().alias("no_id"), "low_id", "fingerprint")
+    kept = (rooted.groupBy("root").agg(F.min(first).alias("kept"))
+            .select(F.col("kept.low_id").alias("_keep_id"), F.col("kept.fingerprint").alias("_keep_print")))
     own = spare_name(docs, "_fingerprint")
     tagged = docs.withColumn(own, fingerprint_column(text_col, shingle))
     same = tagged[id_col].eqNullSafe(kept["_keep_id"]) & (tagged[own] == kept["_keep_print"])

@@ -48,7 +48,16 @@ def test_odd_rows(odd, no_rows):
     check(odd, got)
     assert near_copies(no_rows).count() == 0 and drop_near_copies(no_rows).count() == 0
     kept = drop_near_copies(odd)
-    assert kept.columns == odd.columns and kept.count() == len({g for _, _, g in got})
+    groups = plain_groups([(i, int(p, 16)) for i, (_, p, _) in enumerate(got)])
+    assert kept.columns == odd.columns and kept.count() == len(set(groups))
+
+
+def test_unlike_texts_stay_whatever_their_ids(spark):
+    texts = ["one two three four", "red green blue yellow", "north east south west"]
+    rows = [(None, t) for t in texts * 2] + [(7, "iron copper silver gold"), (7, "oak ash elm birch"), (8, texts[0])]
+    kept = drop_near_copies(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert sorted(map(tuple, kept), key=repr) == sorted(
+        [(8, texts[0]), (None, texts[1]), (None, texts[2]), *rows[6:8]], key=repr)
 
 
 def test_long_text_blocks():
