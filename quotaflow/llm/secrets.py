@@ -3,11 +3,17 @@
 Two models give the chance of each character after the one before it: one learned from
 strings known to be secret, one from ordinary long words and identifiers.  A string whose
 log-likelihood under the first exceeds that under the second by a margin is reported.
+
+A key may stand in thousands of copied documents, so it must not vouch for itself.  Strings
+are dealt into folds by their own text, and each is judged by models that learned from the
+other folds only.  How often a string occurs counts by its logarithm, so no single one
+dominates a model.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +32,7 @@ CANDIDATE = r"[A-Za-z0-9+/_-]{16,}={0,2}"  # strings that the models judge
 CODES = 128     # the candidates' characters all lie below
 SMOOTHING = 20  # weight of the overall frequencies, in observed pairs
 MARGIN = 12.0   # natural logarithm of the least likelihood ratio that is reported
+FOLDS = 8
 
 
 def _codes(text: Column) -> Column:
@@ -35,35 +42,67 @@ def _codes(text: Column) -> Column:
     return F.filter(pairs, lambda p: p.isNotNull())
 
 
-def _chances(counts: dict[int, int]) -> list[float]:
+def _chances(counts: Counter[int]) -> list[float]:
     """Chance of each character after each other one, for all pair codes.
 
     Pairs are smoothed towards the characters' overall frequencies, and those by one for
     each of the 65 characters a candidate can have; without samples all are equally likely.
-    One occurrence of each pair is left out, since it may stem from the judged string itself.
     """
     singles, firsts = [1] * CODES, [0] * CODES
-    counts = {pair: n - 1 for pair, n in counts.items()}
     for pair, n in counts.items():
         firsts[pair // CODES] += n
         singles[pair % CODES] += n
     total = sum(singles) - CODES + 65
-    return [(counts.get(pair, 0) + SMOOTHING * singles[pair % CODES] / total)
+    return [(counts[pair] + SMOOTHING * singles[pair % CODES] / total)
             / (firsts[pair // CODES] + SMOOTHING) for pair in range(CODES ** 2)]
 
 
-def train_ratio(samples: DataFrame) -> list[float]:
-    """Log-likelihood ratio of each character pair, from samples (text, secret boolean)."""
-    counted = (samples.select("secret", F.explode(_codes(F.col("text"))).alias("pair"))
-               .groupBy("secret", "pair").count().collect())  # at most 2 * CODES ** 2 rows
-    secret, ordinary = (_chances({r.pair: r["count"] for r in counted if r.secret == kind})
-                        for kind in (True, False))
-    return [math.log(a / b) for a, b in zip(secret, ordinary)]
+def _fold(text: Column) -> Column:
+    return F.pmod(F.xxhash64(text), F.lit(FOLDS)).cast("int")
+
+
+def _fold_ratios(samples: DataFrame) -> tuple[Column, int]:
+    """Log-likelihood ratio of each character pair for each fold, from (text, secret, weight).
+
+    The number is how many weighted pairs the ordinary samples have.
+    """
+    counted = (samples.select(_fold(F.col("text")).alias("fold"), "secret", "weight",
+                              F.explode(_codes(F.col("text"))).alias("pair"))
+               .groupBy("fold", "secret", "pair").agg(F.sum("weight").alias("n"))
+               .collect())  # at most 2 * FOLDS * CODES ** 2 rows
+    own = {(fold, kind): Counter() for fold in range(FOLDS) for kind in (True, False)}
+    for r in counted:
+        own[r.fold, r.secret][r.pair] = r.n
+    ratios = []
+    for fold in range(FOLDS):
+        secret, ordinary = (_chances(sum((own[f, kind] for f in range(FOLDS) if f != fold), Counter()))
+                            for kind in (True, False))
+        ratios += [f"{math.log(a / b):.6f}" for a, b in zip(secret, ordinary)]
+    # One literal text, which is parsed once, instead of an expression for every number.
+    return (F.split(F.lit(",".join(ratios)), ",").cast("array<double>"),
+            sum(r.n for r in counted if not r.secret))
+
+
+def train_ratio(samples: DataFrame) -> Column:
+    """What likelihood_ratio needs, from distinct samples (text, secret boolean, weight).
+
+    Ordinary samples are only those not known to be secret, so those that look secret are
+    left out of the next training, until that no longer makes the ordinary ones fewer.
+    """
+    ratio, size = _fold_ratios(samples)
+    while size:
+        before = size
+        ratio, size = _fold_ratios(
+            samples.where(F.col("secret") | (likelihood_ratio(F.col("text"), ratio) <= 0)))
+        if size >= before:
+            break
+    return ratio
 
 
 def likelihood_ratio(text: Column, ratio: Column) -> Column:
     """How much likelier (natural logarithm) the text is as a secret than as an ordinary word."""
-    return F.aggregate(_codes(text), F.lit(0.0), lambda total, p: total + F.element_at(ratio, p + 1))
+    first = _fold(text) * CODES ** 2 + 1
+    return F.aggregate(_codes(text), F.lit(0.0), lambda total, p: total + F.element_at(ratio, first + p))
 
 
 def _findings(text: Column, rank: int, pattern: str, least: int) -> Column:
@@ -100,10 +139,12 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     def touched(c: Column) -> Column:
         return F.exists("fixed", lambda f: (f["start"] < c["end"]) & (f["end"] > c["start"]))
-    samples = (scanned.select(F.explode(F.transform("candidates", lambda c: F.struct(
-        c["text"].alias("text"), touched(c).alias("secret")))).alias("s")).select("s.*"))
-    # One literal text, which is parsed once, instead of an expression for every number.
-    ratio = F.split(F.lit(",".join(map(repr, train_ratio(samples)))), ",").cast("array<double>")
+    samples_path = scratch_path(spark, "secret-samples")
+    (scanned.select(F.explode(F.transform("candidates", lambda c: F.struct(
+        c["text"].alias("text"), touched(c).alias("secret")))).alias("s")).select("s.*")
+     .groupBy("text", "secret").agg((F.floor(F.log2(F.count("*"))) + 1).alias("weight"))
+     .write.parquet(samples_path))
+    ratio = train_ratio(spark.read.parquet(samples_path))
     added = F.filter("candidates", lambda c: ~touched(c) & (likelihood_ratio(c["text"], ratio) >= margin))
     return scanned.select("doc_id", F.array_sort(F.concat("fixed", F.transform(added, lambda c: F.struct(
         c["start"].alias("start"), F.lit(len(PATTERNS)).alias("rank"), c["end"].alias("end"))))).alias("findings"))
