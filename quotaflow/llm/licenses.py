@@ -60,6 +60,43 @@ FAMILIES = [
                         ("by nc sa", "attribution non ?commercial share ?alike"),
                         ("by nc nd", "attribution non ?commercial no ?deriv(?:ative)?s")]
 ]
+
+# Sentences of the licenses and notices themselves, which often do not name the license:
+# label, a rare word that each match contains, and the pattern over lower-case words.
+_COPY = "permission is hereby granted free of charge to any person "
+_USE = "permission to use copy modify and(?: or)? distribute this software "
+_GNU = "redistribute it and or modify it under the terms of the gnu {}general public license as published by the free software foundation (?:either )?version {}"
+SENTENCES = [
+    ("mit", "hereby", _COPY + "obtaining a copy(?: of this software(?: and associated documentation files)?)?"),
+    ("ofl-1.1", "hereby", _COPY + "obtaining a copy of the font software"),
+    ("bsl-1.0", "hereby", _COPY + "or organization obtaining a copy of the software"),
+    ("isc", "hereby", _USE + "for any purpose with or without fee is hereby granted(?: provided that)?"),
+    ("0bsd", "hereby", _USE + "for any purpose with or without fee is hereby granted the software is provided"),
+    ("hpnd", "hereby", _USE + "and its documentation for any purpose (?:and )?without fee is hereby granted"),
+    ("postgresql", "hereby", _USE + "and its documentation for any purpose without fee and without a written agreement is hereby granted"),
+    ("apache-2.0", "hereby", "each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable"),
+    ("epl", "hereby", "each contributor hereby grants recipient a non exclusive worldwide royalty free"),
+    ("psf", "hereby", "psf hereby grants licensee a nonexclusive royalty free world wide license"),
+    ("bsd", "redistribut", "redistribution and use in source and binary forms(?: with or without modification)?"),
+    ("bsd-3-clause", "endorse", "neither the names? of (?:[^ ]+ ){1,15}?may be used to endorse or promote products derived from this software"),
+    ("bsd-4-clause", "advertising", "all advertising materials mentioning features or use of this software must display the following acknowledge?ment"),
+    ("zlib", "liable", "in no event will the authors? be held liable for any damages arising from the use of this software"),
+    ("zlib", "misrepresented", "altered source versions must be plainly marked as such and must not be misrepresented as being the original software"),
+    ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
+    ("cc0", "dedicated", "has dedicated the work to the public domain"),
+    ("cc0-1.0", "jurisdictions", "the laws of most jurisdictions throughout the world automatically confer exclusive copyright and related rights"),
+    ("mpl-2.0", "licen", "covered software is provided under this license on an as is basis"),
+    ("gpl", "licen", "the licenses for most software(?: and other practical works)? are designed to take away your freedom to share and change"),
+    ("artistic-1.0", "package", "the intent of this document is to state the conditions under which a package may be copied"),
+    ("artistic-2.0", "licen", "this license establishes the terms under which a given free software package may be copied"),
+    ("wtfpl", "verbatim", "copy and distribute verbatim or modified copies of this license document and changing it is allowed"),
+    ("beerware", "retain", "as long as you retain this notice you can do whatever you want with this stuff"),
+] + [
+    (f"{label}-{version.replace(' ', '.')}", "redistribut", _GNU.format(kind, version))
+    for label, kind, versions in [("gpl", "", ["1", "2", "3"]), ("lgpl", "(?:lesser |library )", ["2", "2 1", "3"]),
+                                  ("agpl", "affero ", ["3"])]
+    for version in versions
+]
 GRANT = "(?:licen[cs]ed|released|distributed|available|published) under (?:the )?(?:terms of )?(?:the |an? )?"
 
 
@@ -73,8 +110,9 @@ class Rule(NamedTuple):
 
 
 def signature_rules() -> list[Rule]:
-    """All rules: the fixed phrases, then each family's names, grants, versions and identifiers."""
+    """All rules: the fixed phrases, then each family's names, grants, versions and identifiers, and the sentences."""
     rules = [Rule(label, phrase, phrase, 0, 0.7, True) for phrase, label in PHRASES.items()]
+    rules += [Rule(label, word, sentence, 5, 1.0) for label, word, sentence in SENTENCES]
     for label, names, versions in FAMILIES:
         for name in names:
             keyword = "licen" if "licen" in name else name
@@ -125,6 +163,8 @@ def scan_licenses(docs: DataFrame, rules: list[Rule] | None = None, id_col: str
             | F.contains("_low", F.lit("spdx")) | F.contains("_low", F.lit("cc0"))
             | (F.contains("_low", F.lit("cc"))
                & F.col("_low").rlike(r"cc[\x00-\x2F\x3A-\x60\x7B-\x7F]+by")))
+    for word in sorted({word for _, word, _ in SENTENCES}):
+        gate |= F.contains(F.col("_low"), F.lit(word))
     words = F.array_join(F.regexp_extract_all("_low", F.lit(WORD), F.lit(0)), " ")
     gated = low.select("doc_id", F.regexp_count("_low", F.lit(WORD)).cast("bigint").alias("n_words"),
                        F.when(gate, F.concat(F.lit(" "), words, F.lit(" "))).otherwise("").alias("_words"))

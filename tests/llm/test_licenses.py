@@ -40,6 +40,22 @@ def test_longest_detection_stays(spark):
         [(1, 3, "mit"), (3, 5, "mit"), (5, 7, "mit")], [(0, 8, "gpl-3")]]
 
 
+def test_license_texts_that_do_not_name_themselves(spark):
+    texts = {
+        "bsd": "Redistribution and use in source and binary forms, with or\n# without modification, are permitted",
+        "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy\n * of this software",
+        "isc": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without "
+               "fee is hereby granted, provided that the above copyright notice",
+        "bsd-3-clause": "Neither the name of the copyright holder nor the names of its contributors may be used to "
+                        "endorse or promote products derived from this software",
+        "zlib": "In no event will the authors be held liable for any damages arising from the use of this software.",
+        "unlicense": "This is free and unencumbered software released into the public domain.",
+        "lgpl-2.1": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License "
+                    "as published by the Free Software Foundation; either version 2.1 of the License",
+    }
+    assert [[label for *_, label in found] for found in detected(spark, *texts.values())] == [[t] for t in texts]
+
+
 def test_odd_rows(odd, no_rows):
     got = sorted((r.n_words, len(r.places or [])) for r in scan_licenses(odd).collect())
     assert got == sorted((n, len(p)) for n, p in (plain_places(r.text) for r in odd.collect()))
