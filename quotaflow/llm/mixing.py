@@ -5,7 +5,8 @@ number of epochs of its own text; what a capped source cannot take is shared amo
 others by weight until no source is above its cap (capped water-filling).  A source's
 target is then met with whole repetitions of all its documents plus one fractional
 repetition: the documents in a seeded random order, up to the word at which the target is
-reached, so at most one document per source is cut.
+reached.  The mixed corpus never cuts a text: the document at that word is taken whole or
+left out, whichever comes nearer to the target.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quotaflow.llm.texts import read_documents, spare_name, whole_text, word_count
+from quotaflow.llm.texts import read_documents, spare_name, word_count
 from quotaflow.session import scratch_path
 
 BUCKETS = 4096  # pieces of each source's random order that are added up separately
@@ -99,29 +100,20 @@ def mix_sources(docs: DataFrame, cycle: list[float], total_share: float = 1.5,
                 text_col: str = "text", source_col: str = "source") -> DataFrame:
     """The mixed corpus: each row of ``docs`` as often as the mix takes it, columns as given.
 
-    The one document per source at which the target is reached appears with its first
-    words only in its last repetition.  Documents without words are left out.  Rows that
-    repeat an id are taken equally often.
+    Texts stay whole, so a source may miss its target by up to half of the document at which
+    it is reached.  Documents without words are left out.  Rows that repeat an id are taken
+    equally often.
     """
     plan = (plan_mix(docs, cycle, total_share, max_epochs, seed, id_col, text_col, source_col)
             .groupBy(F.col("doc_id").alias("_mix_id"), F.col("source").alias("_mix_source"))
-            .agg(F.max("repeats").alias("_mix_repeats"), F.max("extra").alias("_mix_extra")))
+            .agg((F.max("repeats") + F.when(2 * F.sum("extra") >= F.sum("size"), 1).otherwise(0))
+                 .cast("int").alias("_mix_times")))
     joined = docs.join(plan, docs[id_col].eqNullSafe(plan["_mix_id"])
                        & docs[source_col].eqNullSafe(plan["_mix_source"]))
-    size = spare_name(docs, "_mix_size")
-    last = spare_name(docs, "_mix_last")
-    lengths = F.concat(
-        F.array_repeat(F.lit(False), F.col("_mix_repeats").cast("int")),
-        F.array_repeat(F.lit(True), F.when(F.col("_mix_extra") > 0, 1).otherwise(0)))
-    head = F.array_join(F.slice(F.regexp_extract_all(whole_text(text_col),
-                                                     F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"),
-                                                     F.lit(0)),
-                                F.lit(1), F.col("_mix_extra").cast("int")), "")
-    text = (F.when(F.col(last) & (F.col("_mix_extra") < F.col(size)), head)
-            .otherwise(F.col(text_col)))
-    return (joined.withColumn(size, word_count(text_col)).where(F.col(size) > 0)
-            .withColumn(last, F.explode(lengths))
-            .select(*[text.alias(c) if c == text_col else F.col(c) for c in docs.columns]))
+    time = spare_name(docs, "_mix_time")
+    return (joined.where(word_count(text_col) > 0)
+            .withColumn(time, F.explode(F.array_repeat(F.lit(True), F.col("_mix_times"))))
+            .select(*docs.columns))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

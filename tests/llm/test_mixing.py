@@ -46,11 +46,16 @@ def test_documents_meet_their_targets(spark, folders):
     assert sorted(rows) == sorted(source_mix(spark, folders["medium"]).collect())
 
 
-def test_mixed_rows_hold_the_planned_words(odd, no_rows):
-    planned = plan_mix(odd.where("doc_id is distinct from 10"), [3, 1, 2])
-    mixed = mix_sources(odd.where("doc_id is distinct from 10"), [3, 1, 2])
+def test_mixed_rows_are_whole_and_near_the_plan(odd, no_rows):
+    docs = odd.where("doc_id is distinct from 10")
+    planned, mixed = plan_mix(docs, [3, 1, 2]).collect(), mix_sources(docs, [3, 1, 2])
     assert mixed.columns == odd.columns
-    words = sum(len(r.text.encode().split()) for r in mixed.collect())
-    assert words == sum(r.taken for r in planned.collect())
+    rows = mixed.collect()
+    assert {r.text for r in rows} <= {r.text for r in docs.collect()}
+    for source in {r.source for r in planned}:
+        plan = [r for r in planned if r.source == source]
+        cut = {r.doc_id for r in plan if 0 < r.extra < r["size"]}
+        words = sum(len(r.text.encode().split()) for r in rows if r.source == source)
+        assert 2 * abs(words - sum(r.taken for r in plan)) <= sum(r["size"] for r in plan if r.doc_id in cut)
     assert mix_sources(odd, [1]).count() > 0
     assert mix_sources(no_rows, [1]).count() == 0 and plan_mix(no_rows, [1]).count() == 0
