@@ -47,3 +47,16 @@ def at_least_share(usage, limit, share) -> Column:
     """``usage >= limit * share`` compared exactly in decimal arithmetic; null usage fails."""
     share = as_decimal(share)
     return F.coalesce(_col(usage) >= _col(limit).cast("decimal(20,0)") * F.lit(share), F.lit(False))
+
+
+def pct_exact(part, whole) -> Column:
+    """``part * 100 / whole`` rounded half away from zero to 2 places, without a first rounding.
+
+    For amounts with 2 places of any size; null when ``whole`` is null, zero or negative.
+    """
+    p = (_col(part).cast("decimal(20,2)") * 100).cast("decimal(24,0)")
+    w = (_col(whole).cast("decimal(20,2)") * 100).cast("decimal(24,0)")
+    w = F.when(w > 0, w)
+    doubled = F.abs(p) * 20000 + w
+    hundredths = ((doubled - doubled % (w * 2)) / (w * 2)).cast("decimal(30,0)")
+    return F.when(p < 0, -hundredths).otherwise(hundredths) / 100

@@ -56,3 +56,14 @@ def flag_missing(subscribers: DataFrame, usage: DataFrame) -> DataFrame:
     return (subscribers.join(present, "customer_id", "left")
             .withColumn("is_missing", F.col("_has_usage").isNull())
             .drop("_has_usage"))
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """``rows`` joined to ``summary``, an aggregate with one row per ``keys``.
+
+    An aggregate on the same keys needs no shuffle for a join, and adaptive execution splits
+    a very frequent key only where both sides are shuffled.  A second, derived key brings that about.
+    """
+    part = F.xxhash64(*keys)
+    return (rows.withColumn("_part", part)
+            .join(summary.withColumn("_part", part), ["_part", *keys], how).drop("_part"))

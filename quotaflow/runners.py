@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quotaflow.operators import (approx, cohorts, dashboard, history, missing, payments,
-                                 quality, usage as quota)
+                                 quality, segments, usage as quota)
 from quotaflow.sources import feeds
 from quotaflow.sources.tables import read_feed, read_table, read_tables
 
@@ -299,6 +299,11 @@ def usage_feed_late_files(spark: SparkSession, folder: str) -> DataFrame:
     return history.usage_feed_late_files(read_feed(spark, folder, "usage_feed"))
 
 
+# Behaviour over closed months
+def usage_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return segments.usage_segments(read_table(spark, folder, "usage_history"))
+
+
 # Loads: each parses a feed from the folder and publishes into a new namespace
 def _load_namespace(spark: SparkSession) -> str:
     from quotaflow.plans.catalog import new_namespace

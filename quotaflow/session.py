@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on.  Adaptive execution re-plans joins at run time,
 # coalesces small shuffle partitions and splits skewed ones (the usage table has
@@ -63,3 +63,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique path below the checkpoint root for one job's state or output."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{name}-{os.getpid()}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written to a new path below the checkpoint root and read again.
+
+    Later steps start from the written rows, so they neither repeat the work nor see other ones.
+    """
+    path = scratch_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
