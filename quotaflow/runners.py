@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotaflow.operators import (approx, cohorts, dashboard, history, missing, payments,
-                                 quality, segments, usage as quota)
+from quotaflow.operators import (approx, cohorts, concentration, dashboard, history, missing,
+                                 payments, quality, segments, stays, transitions, usage as quota)
 from quotaflow.sources import feeds
 from quotaflow.sources.tables import read_feed, read_table, read_tables
 
@@ -304,6 +304,30 @@ def usage_segments(spark: SparkSession, folder: str) -> DataFrame:
     return segments.usage_segments(read_table(spark, folder, "usage_history"))
 
 
+def usage_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    return concentration.usage_concentration(read_table(spark, folder, "usage_history"))
+
+
+def payment_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    return transitions.payment_status_transitions(read_table(spark, folder, "usage_history"))
+
+
+def plan_headcount_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    return stays.plan_headcount_by_day(read_table(spark, folder, "subscribers"),
+                                       read_table(spark, folder, "subscriber_versions"))
+
+
+def plan_tenure_survival(spark: SparkSession, folder: str) -> DataFrame:
+    return stays.plan_tenure_survival(read_table(spark, folder, "subscribers"),
+                                      read_table(spark, folder, "subscriber_versions"))
+
+
+def billed_plan_check(spark: SparkSession, folder: str) -> DataFrame:
+    return stays.billed_plan_check(read_table(spark, folder, "usage_history"),
+                                   read_table(spark, folder, "subscriber_versions"),
+                                   read_table(spark, folder, "plans"))
+
+
 # Loads: each parses a feed from the folder and publishes into a new namespace
 def _load_namespace(spark: SparkSession) -> str:
     from quotaflow.plans.catalog import new_namespace
