@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from quotaflow import schema as S
 from quotaflow.plans.catalog import create_table
-from quotaflow.plans.loads import keep_rejects, stored
+from quotaflow.plans.loads import keep_rejects
 from quotaflow.plans.publish import publish
+from quotaflow.session import stored
 from quotaflow.sources import feeds
 
 _DELIVERY = ["received_at", "file_name", "line_no"]  # the later line of a record wins

@@ -72,4 +72,4 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     """
     path = scratch_path(rows.sparkSession, name)
     rows.write.parquet(path)
-    return rows.sparkSession.read.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
