@@ -1,10 +1,8 @@
 """Estimates for very large tables: distinct customers, usage quantiles, missing records.
 
-All three are mergeable sketches built with partial aggregation, so no task ever
-holds more than a sketch: HyperLogLog for distinct counts, Spark's quantile
-summaries for percentiles, and theta sketches (set difference) for customers
-without usage.  The missing-record estimate is computed per hash bucket of the
-customer id, which spreads the sketch merges over many tasks and adds accuracy.
+The first two are mergeable sketches built with partial aggregation, so no task ever
+holds more than a sketch: HyperLogLog for distinct counts and Spark's quantile
+summaries for percentiles.  Customers without usage are counted in a sample of customers.
 """
 
 from __future__ import annotations
@@ -15,8 +13,8 @@ from pyspark.sql import functions as F
 from quotaflow.operators.common import joined_usage
 
 HLL_LG_K = 16          # about 0.4% relative error; exact bookkeeping for small counts
-THETA_LG_K = 16        # nominal entries per bucket sketch
-MISSING_BUCKETS = 16   # hash buckets of customer ids for the theta difference
+MISSING_SAMPLE = 2_000_000   # customers matched exactly to estimate missing records
+RAISED_BY = 0.004            # share of all rows added to an estimate from a sample
 
 
 def approx_distinct_customers_by_plan(subscribers: DataFrame) -> DataFrame:
@@ -43,30 +41,26 @@ def approx_data_usage_quantiles(usage: DataFrame, subscribers: DataFrame, plans:
 
 
 def approx_missing_usage_count(subscribers: DataFrame, usage: DataFrame,
-                               buckets: int = MISSING_BUCKETS) -> DataFrame:
+                               sample: int = MISSING_SAMPLE) -> DataFrame:
     """Estimated subscriber rows whose customer has no usage row.
 
-    Per hash bucket of customer_id, the theta sketch of subscriber ids minus the
-    sketch of usage ids estimates the missing ids; the sum over buckets is scaled by
-    the subscriber table's rows per distinct id to count repeated rows.
+    About ``sample`` customers, chosen by a hash of their id, are matched exactly with the usage
+    rows that have such a hash, and their missing rows are scaled up; with fewer customers the
+    count is exact.  A count from a sample is raised by a small share of all rows, so that it
+    hardly ever falls short.
     """
-    def bucketed(df: DataFrame, name: str) -> DataFrame:
-        return (df.where(F.col("customer_id").isNotNull())
-                .groupBy(F.pmod(F.xxhash64("customer_id"), F.lit(buckets)).alias("b"))
-                .agg(F.theta_sketch_agg("customer_id", THETA_LG_K).alias(name)))
+    known = subscribers.where(F.col("customer_id").isNotNull())
+    sizes = known.agg(F.count("*").alias("_rows"), F.hll_sketch_estimate(
+        F.hll_sketch_agg("customer_id", HLL_LG_K)).alias("_ids"))
+    limit = sizes.select("_rows", F.least(F.lit(1.0), sample / F.greatest("_ids", F.lit(1))).alias("_share"))
 
-    subs = bucketed(subscribers, "s")
-    used = bucketed(usage, "u")
-    missing_ids = (subs.join(used, "b", "left")
-                   .select(F.when(F.col("u").isNull(), F.theta_sketch_estimate("s"))
-                           .otherwise(F.theta_sketch_estimate(F.theta_difference("s", "u")))
-                           .alias("m"))
-                   .agg(F.coalesce(F.sum("m"), F.lit(0)).alias("missing_ids")))
-    sizes = subscribers.where(F.col("customer_id").isNotNull()).agg(
-        F.count("*").alias("rows"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", HLL_LG_K)).alias("ids"))
-    return (missing_ids.crossJoin(sizes)
-            .select(F.when(F.col("missing_ids") == 0, F.lit(0.0))
-                    .otherwise(F.col("missing_ids").cast("double")
-                               * F.col("rows") / F.greatest(F.col("ids"), F.lit(1)))
-                    .alias("approx_missing")))
+    def chosen(rows: DataFrame) -> DataFrame:
+        place = F.pmod(F.xxhash64("customer_id"), F.lit(1 << 30)) / (1 << 30)
+        return (rows.select("customer_id").crossJoin(F.broadcast(limit.select("_share")))
+                .where((F.col("_share") == 1) | (place < F.col("_share"))).select("customer_id"))
+
+    missing = chosen(known).join(chosen(usage), "customer_id", "left_anti").agg(F.count("*").alias("_missing"))
+    raised = F.when(F.col("_share") < 1, F.col("_rows") * RAISED_BY).otherwise(0)
+    return missing.crossJoin(limit).select(
+        F.when(F.col("_missing") == 0, 0.0).otherwise(F.col("_missing") / F.col("_share") + raised)
+        .alias("approx_missing"))

@@ -52,14 +52,17 @@ def newest_plan_subscribers(subscribers: DataFrame, plans: DataFrame,
 
 def newest_plan_subscribers_ranked(subscribers: DataFrame, plans: DataFrame,
                                    plan_name: str = DEFAULT_PLAN) -> DataFrame:
-    """Members ranked by signup date, latest first with shared ranks, keeping rank 1.
+    """Members ranked by signup date, latest first with shared ranks and nulls last, keeping rank 1.
 
-    A row has rank 1 exactly when no member signed up later, so the rank-1 rows are
-    found by comparing with the latest date rather than by ranking every member in
-    one ordered partition.
+    Members of one day share a rank, one more than the number of members of later days, so
+    days are ranked by their counts and no task orders all members.
     """
-    return (newest_plan_subscribers(subscribers, plans, plan_name)
-            .withColumn("rnk", F.lit(1).cast("int")))
+    members = plan_members(subscribers, plans, plan_name)
+    later = Window.orderBy(F.desc("signup_date")).rowsBetween(Window.unboundedPreceding, -1)
+    days = (members.groupBy("signup_date").agg(F.count("*").alias("_members"))
+            .select("signup_date", (F.coalesce(F.sum("_members").over(later), F.lit(0)) + 1)
+                    .cast("int").alias("rnk")))
+    return members.join(days.where("rnk = 1"), "signup_date").select(*LISTING, "rnk")
 
 
 def newest_subscribers_per_plan_name(subscribers: DataFrame, plans: DataFrame) -> DataFrame:
@@ -78,7 +81,7 @@ def plan_distribution(subscribers: DataFrame, plans: DataFrame) -> DataFrame:
     shuffle), so the windows run over one row per plan.  The running total uses the
     default RANGE frame, so tied plans share one value.
     """
-    counts = subscribers.groupBy("tariff_id").agg(F.count("*").alias("subscriber_count"))
+    counts = subscribers.groupBy("tariff_id").agg(F.count("customer_id").alias("subscriber_count"))
     per_plan = counts.join(plan_dim(plans).select("tariff_id", "tariff_name", "monthly_fee"),
                            "tariff_id")
     everything = Window.partitionBy()

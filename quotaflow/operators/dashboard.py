@@ -2,23 +2,25 @@
 
 The dashboard keeps customers without usage.  Instead of an outer join whose usage
 side may be heavily skewed (a left outer join cannot split its right side), it is
-assembled from three aggregates joined on the plan name, each a handful of rows:
-customers per name, customers with usage per name, and row-level counts over the
-inner join of usage with subscribers (which adaptive execution can split).  Distinct
-customers are counted by grouping on (name, customer) first, so no Expand is needed.
+assembled from two aggregates joined on the plan name, each a handful of rows:
+customers per name, and counts over the inner join of usage with subscribers (which
+adaptive execution can split).  Distinct customers are counted by grouping on
+(name, customer) first, so no Expand is needed.
 """
 
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotaflow.operators.common import joined_usage, subscribers_on_plans
-from quotaflow.operators.missing import missing_usage_rows
+from quotaflow.operators.missing import customers_missing_usage
 from quotaflow.operators.payments import payment_status_by_plan
-from quotaflow.operators.usage import exhausted_condition, heavy_data_condition
+from quotaflow.operators.usage import (exhausted_all_limits, exhausted_condition, heavy_data_condition,
+                                       high_data_usage)
 
 DASHBOARD_COLUMNS = ["tariff_name", "total_customers", "customers_with_stats", "missing_stats",
                      "paid_count", "unpaid_count", "late_count", "at_75pct_data",
@@ -36,18 +38,16 @@ def plan_dashboard(plans: DataFrame, subscribers: DataFrame, usage: DataFrame) -
     members = subscribers_on_plans(subscribers.select("customer_id", "tariff_id"), plans)
     names = members.select("tariff_name").distinct()
     total = _distinct_customers(members, "total_customers")
-    rows = joined_usage(usage, subscribers, plans)
-    with_stats = _distinct_customers(rows, "customers_with_stats")
     status = F.col("payment_status")
-    counts = rows.groupBy("tariff_name").agg(
-        F.count_if(status == "PAID").alias("paid_count"),
-        F.count_if(status == "UNPAID").alias("unpaid_count"),
-        F.count_if(status == "LATE").alias("late_count"),
-        F.count_if(heavy_data_condition(Decimal("0.75"))).alias("at_75pct_data"),
-        F.count_if(exhausted_condition()).alias("all_limits_exhausted"))
-    out = (names.join(total, "tariff_name", "left")
-           .join(with_stats, "tariff_name", "left")
-           .join(counts, "tariff_name", "left"))
+    figures = {"paid_count": status == "PAID", "unpaid_count": status == "UNPAID",
+               "late_count": status == "LATE", "at_75pct_data": heavy_data_condition(Decimal("0.75")),
+               "all_limits_exhausted": exhausted_condition()}
+    # Counted per customer first: each one is then a row, and the join is read once.
+    counts = (joined_usage(usage, subscribers, plans).groupBy("tariff_name", "customer_id")
+              .agg(*(F.count_if(c).alias(name) for name, c in figures.items()))
+              .groupBy("tariff_name").agg(F.count("customer_id").alias("customers_with_stats"),
+                                          *(F.sum(name).alias(name) for name in figures)))
+    out = names.join(total, "tariff_name", "left").join(counts, "tariff_name", "left")
     zero = F.lit(0).cast("bigint")
     counted = [c for c in DASHBOARD_COLUMNS[1:] if c != "missing_stats"]
     return (out.select("tariff_name", *[F.coalesce(F.col(c), zero).alias(c) for c in counted])
@@ -56,39 +56,38 @@ def plan_dashboard(plans: DataFrame, subscribers: DataFrame, usage: DataFrame) -
             .orderBy("tariff_name"))
 
 
-def report_cross_check(plans: DataFrame, subscribers: DataFrame, usage: DataFrame) -> DataFrame:
-    """Every dashboard figure that disagrees with the report it summarises.
+def report_cross_check(plans: DataFrame, subscribers: DataFrame, usage: DataFrame,
+                       dash: DataFrame | None = None) -> DataFrame:
+    """Every figure of the dashboard ``dash`` that disagrees with the report it summarises.
 
-    For each plan name the dashboard's figures are recomputed from the single
-    reports: members of the plan name (distinct customers), customers without usage
-    (distinct ids among missing rows), rows per status from the status-by-plan
-    report, and the row counts of the heavy-data and exhausted-limits reports.
-    Output: tariff_name, figure, dashboard_value, report_value, one row per figure
-    that differs (including figures one side lacks).
+    The reports are those that users read: customers without usage, statuses by plan, heavy
+    data use and used-up allowances.  Output: tariff_name, figure, dashboard_value,
+    report_value, one row per figure that differs (including figures one side lacks).
     """
-    dash = plan_dashboard(plans, subscribers, usage)
-    members = subscribers_on_plans(subscribers, plans)
-    rows = joined_usage(usage, subscribers, plans)
-    missing = subscribers_on_plans(missing_usage_rows(subscribers, usage), plans)
+    def rows(report: DataFrame, alias: str) -> DataFrame:
+        return report.groupBy("tariff_name").agg(F.count("*").alias(alias))
+
     statuses = (payment_status_by_plan(usage, subscribers, plans)
                 .groupBy("tariff_name")
                 .agg(*[F.sum(F.when(F.col("payment_status") == s, F.col("status_count"))
                              .otherwise(0)).alias(f"{s.lower()}_count")
                        for s in ("PAID", "UNPAID", "LATE")]))
-    reports = (_distinct_customers(members, "total_customers")
-               .join(_distinct_customers(missing, "missing_stats"), "tariff_name", "full")
-               .join(statuses, "tariff_name", "full")
-               .join(rows.where(heavy_data_condition(Decimal("0.75"))).groupBy("tariff_name")
-                     .agg(F.count("*").alias("at_75pct_data")), "tariff_name", "full")
-               .join(rows.where(exhausted_condition()).groupBy("tariff_name")
-                     .agg(F.count("*").alias("all_limits_exhausted")), "tariff_name", "full"))
-    figures = ["total_customers", "missing_stats", "paid_count", "unpaid_count", "late_count",
-               "at_75pct_data", "all_limits_exhausted"]
+    parts = [
+        _distinct_customers(subscribers_on_plans(subscribers, plans), "total_customers"),
+        _distinct_customers(joined_usage(usage, subscribers, plans), "customers_with_stats"),
+        _distinct_customers(customers_missing_usage(subscribers, plans, usage), "missing_stats"),
+        statuses,
+        rows(high_data_usage(usage, subscribers, plans, Decimal("0.75")), "at_75pct_data"),
+        rows(exhausted_all_limits(usage, subscribers, plans), "all_limits_exhausted"),
+    ]
+    reports = reduce(lambda a, b: a.join(b, "tariff_name", "full"), parts)
+    figures = DASHBOARD_COLUMNS[1:]
 
     def long(df: DataFrame, value: str) -> DataFrame:
         pairs = ", ".join(f"'{f}', CAST(coalesce({f}, 0) AS BIGINT)" for f in figures)
         return df.selectExpr("tariff_name", f"stack({len(figures)}, {pairs}) AS (figure, {value})")
 
+    dash = plan_dashboard(plans, subscribers, usage) if dash is None else dash
     both = long(dash, "dashboard_value").join(long(reports, "report_value"),
                                               ["tariff_name", "figure"], "full")
     return (both.where(~F.col("dashboard_value").eqNullSafe(F.col("report_value")))

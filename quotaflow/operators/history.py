@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotaflow.functions.numeric import pct_exact
+
 OUTSTANDING = ("UNPAID", "LATE")  # payment statuses of a month that is still owed
 
 
@@ -69,8 +71,8 @@ def usage_trends_by_plan(history: DataFrame) -> DataFrame:
     by_plan = Window.partitionBy("tariff_id").orderBy("billing_month")
     follows = F.lag("billing_month").over(by_plan) == F.add_months("billing_month", -1)
     before = F.lag("data_used_mb").over(by_plan)
-    change = (F.col("data_used_mb") - before) * 100 / F.when(follows & (before > 0), before)
-    return months.withColumn("data_change_pct", F.round(change, 2).cast("decimal(24,2)"))
+    change = pct_exact(F.col("data_used_mb") - before, F.when(follows, before))
+    return months.withColumn("data_change_pct", change.cast("decimal(24,2)"))
 
 
 USAGE_TRENDS_BY_PLAN_SQL = """

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotaflow import schema as S
+from quotaflow.operators.common import join_summary
 
 VIOLATION = ["table_name", "rule", "column_name", "row_key"]
 
@@ -70,14 +71,26 @@ def check_primary_keys(plans: DataFrame, subscribers: DataFrame, usage: DataFram
                    for t, df in _tables(plans, subscribers, usage).items()])
 
 
-def _orphans(child: DataFrame, table: str, parent: DataFrame) -> DataFrame:
+def _missing_references(child: DataFrame, table: str, parent: DataFrame) -> DataFrame:
+    """References without a parent row, each with its number of ``rows``.
+
+    Rows are counted per reference first, so each value is looked up once, however many hold it.
+    """
     column, _, parent_key = S.FOREIGN_KEYS[table]
-    keys = (parent.select(F.col(parent_key).alias(column))
-            .where(F.col(column).isNotNull()).distinct())
-    # Each value is looked up once, however many rows hold it.
-    missing = (child.select(column).where(F.col(column).isNotNull()).distinct()
-               .join(keys, column, "left_anti"))
-    return (child.join(missing, column)
+    keys = parent.select(F.col(parent_key).alias(column))
+    return (child.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("rows"))
+            .join(keys, column, "left_anti"))
+
+
+def _count_orphans(child: DataFrame, table: str, parent: DataFrame) -> DataFrame:
+    return _missing_references(child, table, parent).agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("violations"))
+
+
+def _orphans(child: DataFrame, table: str, parent: DataFrame) -> DataFrame:
+    column = S.FOREIGN_KEYS[table][0]
+    missing = _missing_references(child, table, parent).select(column)
+    return (join_summary(child, missing, [column])
             .select(F.lit(table).alias("table_name"), F.lit("foreign_key").alias("rule"),
                     F.lit(column).alias("column_name"), _key_text(table).alias("row_key"),
                     F.col(column).cast("string").alias("missing_value")))
@@ -98,10 +111,9 @@ def count_violations(df: DataFrame, table: str, rules: list[str],
     """
     parts = [_row_rule_counts(df, table).select("rule", "violations")
              .where(F.col("rule").isin(rules))]
-    keyed = {"primary_key": lambda: _repeated_keys(df, table),
-             "foreign_key": lambda: _orphans(df, table, parent)}
-    parts += [found().agg(F.count("*").alias("violations"))
-              .select(F.lit(rule).alias("rule"), "violations")
+    keyed = {"primary_key": lambda: _repeated_keys(df, table).agg(F.count("*").alias("violations")),
+             "foreign_key": lambda: _count_orphans(df, table, parent)}
+    parts += [found().select(F.lit(rule).alias("rule"), "violations")
               for rule, found in keyed.items() if rule in rules]
     return _union(parts)
 
@@ -190,11 +202,12 @@ def validate_batch(plans: DataFrame, subscribers: DataFrame, usage: DataFrame) -
     per table; key rules are grouped counts and anti joins.
     """
     tables = _tables(plans, subscribers, usage)
-    keyed = _union([
-        check_primary_keys(plans, subscribers, usage).select("table_name", "rule"),
-        check_foreign_keys(plans, subscribers, usage).select("table_name", "rule"),
-    ]).groupBy("table_name", "rule").agg(F.count("*").alias("violations"))
-    found = _union([_row_rule_counts(df, t) for t, df in tables.items()] + [keyed])
+    repeated = (check_primary_keys(plans, subscribers, usage)
+                .groupBy("table_name", "rule").agg(F.count("*").alias("violations")))
+    orphans = [_count_orphans(tables[child], child, tables[parent])
+               .select(F.lit(child).alias("table_name"), F.lit("foreign_key").alias("rule"), "violations")
+               for child, (_, parent, _) in S.FOREIGN_KEYS.items()]
+    found = _union([_row_rule_counts(df, t) for t, df in tables.items()] + [repeated, *orphans])
     spark = plans.sparkSession
     rules = _rule_list(spark)
     return (rules.join(F.broadcast(found), ["table_name", "rule"], "left")

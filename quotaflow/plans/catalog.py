@@ -89,19 +89,14 @@ def layout_columns(spark: SparkSession, namespace: str, table: str) -> list[str]
 
 def table_inventory(spark: SparkSession, namespace: str) -> DataFrame:
     """Published tables with their row counts and layout columns."""
-    parts = []
+    out = spark.createDataFrame([], "table_name string, row_count bigint, layout_columns array<string>")
     for table in S.TABLES:
         if not table_exists(spark, namespace, table):
             continue
         layout = layout_columns(spark, namespace, table)
-        parts.append(spark.table(f"{namespace}.{table}")
-                     .agg(F.count("*").alias("row_count"))
-                     .select(F.lit(table).alias("table_name"), "row_count",
-                             F.array(*[F.lit(c) for c in layout]).cast("array<string>")
-                             .alias("layout_columns")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        out = out.union(spark.table(f"{namespace}.{table}").agg(F.count("*").alias("row_count"))
+                        .select(F.lit(table).alias("table_name"), "row_count",
+                                F.array(*[F.lit(c) for c in layout]).cast("array<string>")))
     return out
 
 

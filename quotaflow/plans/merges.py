@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotaflow import schema as S
+from quotaflow.operators.common import join_summary
 from quotaflow.plans.catalog import create_table
 from quotaflow.plans.loads import keep_rejects
 from quotaflow.plans.publish import publish
@@ -50,7 +51,8 @@ def publish_clean_usage(spark: SparkSession, namespace: str, usage_feed: DataFra
     known = subscribers.select("customer_id").distinct()
     unknown = (accepted.select("customer_id").distinct()
                .join(known, "customer_id", "left_anti").withColumn("_unknown", F.lit(True)))
-    usable = _quarantine(namespace, "usage_feed", accepted.join(unknown, "customer_id", "left"), {
+    checked = join_summary(accepted, unknown, ["customer_id"], "left")
+    usable = _quarantine(namespace, "usage_feed", checked, {
         "unknown_customer": F.col("_unknown"),
         "negative_usage": F.least("data_usage", "minute_usage", "sms_usage") < 0,
         "payment_status": ~F.col("payment_status").isin(*S.PAYMENT_STATUSES),

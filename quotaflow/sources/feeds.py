@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from quotaflow import schema as S
 from quotaflow.functions.csvtext import (csv_tokens, parse_day_first_date, parse_decimal,
                                          parse_integer, strip_cr, trim_space, unquote)
+from quotaflow.session import stored
 
 REJECT_COLUMNS = ["file_name", "line_no", "reason", "raw"]
 PLAN_COLUMNS = ["file_name", "line_no", "tariff_id", "name", "monthly_fee", "data_limit",
@@ -161,17 +162,16 @@ def usage_rejects(usage_feed: DataFrame) -> DataFrame:
 def ingest_summary(parsed: DataFrame, sample: int = 10) -> DataFrame:
     """Accepted and rejected counts, the first ``sample`` rejects and how many more there are.
 
-    The counts are one parallel aggregate; the sample is a bounded top-k over the
-    rejects (file_name, then line_no), never a collection of all of them.
+    The lines are parsed once, into a stored row for each stretch of a file with its counts and
+    first rejects; both results come from these few rows.
     """
-    counts = parsed.agg(
-        F.count_if(F.col("reason").isNull()).alias("accepted_count"),
-        F.count_if(F.col("reason").isNotNull()).alias("rejected_count"),
-    )
-    first = (parsed.where(F.col("reason").isNotNull())
-             .select("file_name", "line_no", "reason")
-             .orderBy("file_name", "line_no")
-             .limit(sample)
+    reject = F.when(F.col("reason").isNotNull(), F.struct("file_name", "line_no", "reason"))
+    stretches = stored(parsed.groupBy("file_name", F.expr("line_no div 1000").alias("stretch")).agg(
+        F.count_if(reject.isNull()).alias("accepted"), F.count_if(reject.isNotNull()).alias("rejected"),
+        F.slice(F.sort_array(F.collect_list(reject)), 1, sample).alias("rejects")), "ingest-summary")
+    counts = stretches.agg(F.coalesce(F.sum("accepted"), F.lit(0)).alias("accepted_count"),
+                           F.coalesce(F.sum("rejected"), F.lit(0)).alias("rejected_count"))
+    first = (stretches.select(F.inline("rejects")).orderBy("file_name", "line_no").limit(sample)
              .agg(F.sort_array(F.collect_list(F.struct("file_name", "line_no", "reason")))
                   .alias("first_rejects")))
     return (counts.crossJoin(first)

@@ -22,7 +22,7 @@ from quotaflow.functions.numeric import usage_pct
 from quotaflow.operators.common import subscribers_on_plans
 from quotaflow.operators.usage import heavy_data_condition
 from quotaflow.sources import feeds
-from quotaflow.sources.landing import lines_of_files
+from quotaflow.sources.landing import WHOLE_FILE_BYTES, lines_of_files
 
 
 FILES_PER_BATCH = 1000  # files read side by side in one micro-batch
@@ -30,7 +30,12 @@ FILES_PER_BATCH = 1000  # files read side by side in one micro-batch
 
 def landed_lines(spark: SparkSession, landing: str, files_per_trigger: int = FILES_PER_BATCH,
                  pattern: str = "*.csv") -> DataFrame:
-    """A streaming DataFrame of the lines (file_name, line_no, line, received_at) of CSV files."""
+    """A streaming DataFrame of the lines (file_name, line_no, line, received_at) of CSV files.
+
+    A file above WHOLE_FILE_BYTES stops the stream with an error that names it; load such
+    files with ``read_landed_files``.
+    """
+    too_large = F.raise_error(F.concat(F.col("_metadata.file_name"), F.lit(" is too large to be streamed")))
     files = (spark.readStream.format("text")
              .option("wholetext", "true")
              .option("pathGlobFilter", pattern)
@@ -39,7 +44,8 @@ def landed_lines(spark: SparkSession, landing: str, files_per_trigger: int = FIL
              .load(landing)
              .select(F.col("_metadata.file_name").alias("file_name"),
                      F.col("_metadata.file_modification_time").alias("received_at"),
-                     F.col("value")))
+                     F.when(F.col("_metadata.file_size") > WHOLE_FILE_BYTES, too_large)
+                     .otherwise(F.col("value")).alias("value")))
     return lines_of_files(files)
 
 

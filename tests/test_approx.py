@@ -2,6 +2,8 @@
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from quotaflow.operators import approx, missing
 from quotaflow.sources.tables import read_tables
 from tests.helpers import duck
@@ -58,3 +60,16 @@ def test_missing_estimate_is_zero_when_nothing_is_missing(spark, folders):
     everyone = t.subscribers.select("customer_id").where("customer_id IS NOT NULL")
     assert approx.approx_missing_usage_count(t.subscribers.where("customer_id IS NOT NULL"),
                                              everyone).first()[0] == 0
+
+
+@pytest.mark.parametrize("missing_rows,other_rows", [(1, 3), (3, 1)])
+def test_missing_estimate_from_a_sample(spark, missing_rows, other_rows):
+    """Customers without usage may have more or fewer subscriber rows than the others."""
+    ids = spark.range(40_000).withColumnRenamed("id", "customer_id")
+    used = ids.where("customer_id % 2 = 0")
+    rows = ids.select("customer_id", F.explode(F.expr(
+        f"sequence(1, if(customer_id % 2 = 0, {other_rows}, {missing_rows}))"))).drop("col")
+    exact = 20_000 * missing_rows
+    found = approx.approx_missing_usage_count(rows, used, sample=20_000).first()[0]
+    assert 0.97 * exact <= found <= exact + 0.01 * 20_000 * (missing_rows + other_rows)
+    assert found != exact

@@ -31,13 +31,30 @@ def test_landed_files_round_trip(spark, folders):
     landing = tempfile.mkdtemp(prefix="quotaflow-landing-")
     for feed in ("plan_feed", "customer_feed"):
         land(spark, folders["odd"], feed, landing)
-    back = read_landed_files(spark, landing).select("file_name", "line_no", "line")
+    large = read_landed_files(spark, landing, whole_file_bytes=400)
+    back = read_landed_files(spark, landing)
+    assert back.exceptAll(large).isEmpty() and large.exceptAll(back).isEmpty()
+    back = back.select("file_name", "line_no", "line")
     original = (read_feed(spark, folders["odd"], "plan_feed")
                 .unionByName(read_feed(spark, folders["odd"], "customer_feed"))
                 .select("file_name", "line_no", "line"))
     assert back.exceptAll(original).isEmpty() and original.exceptAll(back).isEmpty()
 
 
+def test_large_files_are_read_in_parts(spark):
+    landing = tempfile.mkdtemp(prefix="quotaflow-landing-")
+    lines = [f"line {i}" + "\r" * (i % 2) for i in range(20_000)]
+    with open(os.path.join(landing, "big.csv"), "w", encoding="utf-8", newline="") as out:
+        out.write("\n".join(lines))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20k")
+    try:
+        rows = read_landed_files(spark, landing, whole_file_bytes=1000).orderBy("line_no").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert [r.line for r in rows] == lines and [r.line_no for r in rows] == list(range(1, len(lines) + 1))
+
+
 def test_usage_stream_resumes_without_loss_or_repeats(spark, folders):
     folder = folders["small"]
     landing = tempfile.mkdtemp(prefix="quotaflow-landing-")
