@@ -17,6 +17,7 @@ SUBSCRIBER_VERSIONS = "subscriber_versions"
 USAGE_RECORDS = "usage_records"
 REJECTED_LINES = "rejected_lines"
 QUARANTINED_LINES = "quarantined_lines"
+QUARANTINED_SUBSCRIBERS = "quarantined_subscribers"
 TABLES = (PLANS, SUBSCRIBERS, USAGE_STATS)  # parents first
 
 PLANS_SCHEMA = T.StructType([
@@ -77,10 +78,15 @@ SET_ASIDE_SCHEMA = T.StructType([
     T.StructField("raw", T.StringType()),
 ])
 
+# Customers whose records cannot be published, with the reasons.
+QUARANTINED_SUBSCRIBERS_SCHEMA = T.StructType([
+    *SUBSCRIBERS_SCHEMA.fields, T.StructField("reason", T.StringType())])
+
 SCHEMAS = {PLANS: PLANS_SCHEMA, SUBSCRIBERS: SUBSCRIBERS_SCHEMA, USAGE_STATS: USAGE_SCHEMA,
            USAGE_HISTORY: USAGE_HISTORY_SCHEMA, SUBSCRIBER_VERSIONS: SUBSCRIBER_VERSIONS_SCHEMA,
            USAGE_RECORDS: USAGE_RECORDS_SCHEMA, REJECTED_LINES: SET_ASIDE_SCHEMA,
-           QUARANTINED_LINES: SET_ASIDE_SCHEMA}
+           QUARANTINED_LINES: SET_ASIDE_SCHEMA,
+           QUARANTINED_SUBSCRIBERS: QUARANTINED_SUBSCRIBERS_SCHEMA}
 
 # The first column of each table is its key.
 KEYS = {PLANS: "tariff_id", SUBSCRIBERS: "customer_id", USAGE_STATS: "stat_id"}
@@ -136,6 +142,7 @@ TABLE_DESCRIPTIONS = {
     USAGE_RECORDS: "Usage records from delivered files, one per record id.",
     REJECTED_LINES: "Feed lines that could not be parsed, kept after their files are gone.",
     QUARANTINED_LINES: "Feed lines that were parsed but break a rule of their table.",
+    QUARANTINED_SUBSCRIBERS: "Customers left out of subscribers because their record is unusable.",
 }
 
 COLUMN_DESCRIPTIONS = {
@@ -182,3 +189,5 @@ COLUMN_DESCRIPTIONS[REJECTED_LINES] = {
     "raw": "The line as it was delivered.",
 }
 COLUMN_DESCRIPTIONS[QUARANTINED_LINES] = COLUMN_DESCRIPTIONS[REJECTED_LINES]
+COLUMN_DESCRIPTIONS[QUARANTINED_SUBSCRIBERS] = {
+    **COLUMN_DESCRIPTIONS[SUBSCRIBERS], "reason": "Broken rules, comma-separated."}

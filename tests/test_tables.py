@@ -200,3 +200,53 @@ def test_closed_month_is_archived_once(spark, ns):
                                       replace=True).count() == 1
     assert merges.archive_usage_month(spark, ns, usage.limit(0), subscribers, month,
                                       replace=True).count() == 1
+
+
+def test_clean_subscribers_settles_and_sets_aside(spark, ns):
+    """Made-up customers: 1 differs only in spelling, 2 was changed, 3 disagrees, 4 has no city, 5 no such plan."""
+    day, later = datetime.date(2025, 1, 1), datetime.date(2025, 2, 1)
+    rows = [(1, " Ada ", "i̇zmir", day, 1), (1, "Ada", "İZMIR ", day, 1), (2, "Can", "VAN", day, 1),
+            (2, "Can", "VAN", day, 2), (3, "Ece", "VAN", day, 1), (3, "Ece", "VAN", later, 1),
+            (4, "Ali", " ", day, 1), (5, "Ege", "VAN", day, 99), (6, "x" * 51, "VAN", day, 1)]
+    subscribers = spark.createDataFrame(rows, S.SUBSCRIBERS_SCHEMA)
+    saved = [(1, 2, "Can", "muş", day, 2, datetime.datetime(2025, 3, 1)),
+             (2, 2, "Can", "van", day, 1, datetime.datetime(2025, 2, 1))]
+    versions = spark.createDataFrame(saved, S.SUBSCRIBER_VERSIONS_SCHEMA)
+    plans = spark.createDataFrame([(i, "P", Decimal(1), 1, 1, 1) for i in (1, 2)], S.PLANS_SCHEMA)
+    expected = [(1, "Ada", "İZMIR", day, 1), (2, "Can", "MUŞ", day, 2)]
+    found = merges.clean_subscribers(spark, ns, subscribers, versions, plans)
+    assert sorted(map(tuple, found.collect())) == expected
+    aside = {r.customer_id: r.reason for r in spark.table(f"{ns}.quarantined_subscribers").collect()}
+    assert aside == {3: "rows_disagree,missing_value", 4: "missing_value", 5: "unknown_plan", 6: "text_width"}
+    again = merges.clean_subscribers(spark, ns, found, versions, plans)
+    assert sorted(map(tuple, again.collect())) == expected
+
+
+def test_rollover_changes_both_tables_or_none(spark, ns, folders, monkeypatch):
+    feed, subscribers = (read_feed(spark, folders["small"], "usage_feed"),
+                         read_table(spark, folders["small"], "subscribers"))
+    august = datetime.date(2025, 8, 1)
+
+    def close(lines=feed):
+        done = merges.month_end_rollover(spark, ns, lines, subscribers, august)
+        return done, *(spark.table(f"{ns}.{t}").count() for t in ("usage_history", "usage_stats"))
+
+    assert close() == (False, 0, 0)
+    usage = read_table(spark, folders["small"], "usage_stats")
+    publish.publish(usage, ns, "usage_stats")
+    old = usage.count()
+    assert close(feed.limit(0)) == (False, 0, old)
+
+    def stop(*_):
+        raise RuntimeError("stopped between both tables")
+
+    with monkeypatch.context() as broken:
+        switched = []
+        broken.setattr(merges, "switch_to", lambda *a: stop() if switched else switched.append(publish.switch_to(*a)))
+        with pytest.raises(RuntimeError):
+            close()
+    clean = merges.publish_clean_usage(spark, catalog.new_namespace(spark), feed, subscribers)
+    assert close() == (False, old, clean.count())
+    records = spark.table(f"{ns}.usage_stats")
+    assert records.exceptAll(clean.select(*records.columns)).isEmpty()
+    assert close() == (False, old, clean.count())
