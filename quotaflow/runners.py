@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quotaflow.operators import (approx, cohorts, concentration, dashboard, history, missing,
-                                 payments, quality, segments, stays, transitions, usage as quota)
+                                 payments, quality, rollup, segments, stays, transitions, usage as quota)
 from quotaflow.sources import feeds
 from quotaflow.sources.tables import read_feed, read_table, read_tables
 
@@ -276,6 +276,10 @@ def usage_feed_resends(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.usage_feed_resends(read_feed(spark, folder, "usage_feed"))
 
 
+def usage_record_history(spark: SparkSession, folder: str) -> DataFrame:
+    return feeds.usage_record_history(read_feed(spark, folder, "usage_feed"))
+
+
 # Closed months, saved versions and file arrivals
 def receivables_ageing(spark: SparkSession, folder: str) -> DataFrame:
     return history.receivables_ageing(read_table(spark, folder, "usage_history"),
@@ -328,6 +332,17 @@ def billed_plan_check(spark: SparkSession, folder: str) -> DataFrame:
                                    read_table(spark, folder, "plans"))
 
 
+def revenue_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    return rollup.revenue_rollup(read_table(spark, folder, "usage_history"),
+                                 read_table(spark, folder, "subscribers"), read_table(spark, folder, "plans"))
+
+
+def customer_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return rollup.customer_profile(read_table(spark, folder, "subscribers"),
+                                   read_table(spark, folder, "subscriber_versions"),
+                                   read_table(spark, folder, "usage_history"), read_table(spark, folder, "plans"))
+
+
 # Loads: each parses a feed from the folder and publishes into a new namespace
 def _load_namespace(spark: SparkSession) -> str:
     from quotaflow.plans.catalog import new_namespace

@@ -15,7 +15,7 @@ in field 3 becomes a dot.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotaflow import schema as S
@@ -228,3 +228,17 @@ def usage_feed_resends(usage_feed: DataFrame) -> DataFrame:
         F.col("_last.file_name").alias("last_file"), F.col("_last.line_no").alias("last_line"),
         (~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("conflicting"),
     )
+
+
+def usage_record_history(usage_feed: DataFrame) -> DataFrame:
+    """Every delivered version of each usage record, with the fields that changed since the last one."""
+    values = ["customer_id", "data_usage", "minute_usage", "sms_usage", "payment_status"]
+    parsed = accepted(parse_usage_lines(usage_feed), USAGE_COLUMNS + ["received_at"])
+    delivered = Window.partitionBy("stat_id").orderBy("received_at", "file_name", "line_no")
+    before = F.lag(F.struct(*values)).over(delivered)
+    versions = parsed.select("*", F.row_number().over(delivered).alias("version"), before.alias("_before"))
+    changed = F.array_compact(F.array(*(
+        F.when(~F.col(c).eqNullSafe(F.col(f"_before.{c}")), F.lit(c)) for c in values)))
+    return versions.select(
+        "stat_id", "version", "file_name", "line_no", "received_at", *values,
+        F.when(F.col("version") > 1, changed).otherwise(F.array().cast("array<string>")).alias("changed_fields"))

@@ -183,3 +183,15 @@ def test_hard_quoting(spark):
     rows = feeds.parse_customer_lines(df).orderBy("line_no").collect()
     assert [r.reason for r in rows] == [None, None, "field_count", "bad_number", None, "bad_number"]
     assert rows[0].name == long and rows[1].name == '"' * 30_000
+
+
+def test_record_history_names_what_changed(spark):
+    """Made-up deliveries of one record: resent, changed twice, changed back, and one line that is broken."""
+    day = [datetime.datetime(2025, 9, d) for d in range(1, 5)]
+    lines = [("b.csv", 2, "7,1,512.5,1,1,paid", day[0]), ("a.csv", 9, "7,1,512.50,1,1,paid", day[1]),
+             ("a.csv", 10, "7,1,512.50,2,1,PAID", day[1]), ("b.csv", 3, "7,1,x,2,1,PAID", day[2]),
+             ("c.csv", 2, "7,2,512.50,1,1,PAID", day[2]), ("c.csv", 2, "8,2,1,1,1,PAID", day[3])]
+    found = feeds.usage_record_history(spark.createDataFrame(lines, S.FEED_SCHEMA)).collect()
+    assert sorted((r.stat_id, r.version, r.file_name, r.line_no, r.changed_fields) for r in found) == [
+        (7, 1, "b.csv", 2, []), (7, 2, "a.csv", 9, []), (7, 3, "a.csv", 10, ["minute_usage", "payment_status"]),
+        (7, 4, "c.csv", 2, ["customer_id", "minute_usage"]), (8, 1, "c.csv", 2, [])]

@@ -4,11 +4,11 @@ import pytest
 
 from quotaflow import runners
 from quotaflow.operators import (cohorts, concentration, dashboard, history, missing, payments,
-                                 quality, stays, transitions, usage)
+                                 quality, rollup, stays, transitions, usage)
 from tests.helpers import duck, rows, same_multiset
 
 MODULES = [cohorts, missing, usage, payments, dashboard, quality, history, stays,
-           concentration, transitions]
+           concentration, transitions, rollup]
 PAIRS = sorted(
     (name[:-4].lower(), getattr(mod, name))
     for mod in MODULES for name in dir(mod)
