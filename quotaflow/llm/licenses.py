@@ -26,7 +26,8 @@ PHRASES = {
     "mit license": "mit",
 }
 
-# Label, names as patterns over lower-case words, and the versions that exist.
+# Label, names as patterns over lower-case words, and the versions that exist.  A version follows
+# the name, or stands at {} inside it.
 FAMILIES = [
     ("gpl", ["gnu general public licen[cs]e", "gnu gpl", "gpl"], ["1", "2", "3"]),
     ("lgpl", ["gnu (?:lesser|library) general public licen[cs]e", "gnu lgpl", "lgpl"], ["2", "2 1", "3"]),
@@ -48,12 +49,12 @@ FAMILIES = [
     ("wtfpl", ["do what the fuck you want to public licen[cs]e"], []),
     ("unlicense", ["unlicense"], []),
     ("bsd", ["bsd licen[cs]e"], []),
-    ("bsd-2-clause", ["bsd 2 clause licen[cs]e", "simplified bsd licen[cs]e"], []),
-    ("bsd-3-clause", ["bsd 3 clause licen[cs]e", "(?:new|revised|modified) bsd licen[cs]e"], []),
+    ("bsd-2-clause", ["bsd 2 clause", "bsd 2 clause licen[cs]e", "simplified bsd licen[cs]e"], []),
+    ("bsd-3-clause", ["bsd 3 clause", "bsd 3 clause licen[cs]e", "(?:new|revised|modified) bsd licen[cs]e"], []),
     ("cc0", ["cc0", "cc zero licen[cs]e"], ["1 0"]),
 ] + [
     # Creative Commons: every combination of terms, by short and by long name.
-    (f"cc-{short}".replace(" ", "-"), [f"cc {short}", f"creative commons {long}(?: international| unported)? licen[cs]e"],
+    (f"cc-{short}".replace(" ", "-"), [f"cc {short}", f"creative commons {long}{{}}(?: international| unported| generic)?(?: public)? licen[cs]e"],
      ["1 0", "2 0", "2 5", "3 0", "4 0"])
     for short, long in [("by", "attribution"), ("by sa", "attribution share ?alike"),
                         ("by nc", "attribution non ?commercial"), ("by nd", "attribution no ?deriv(?:ative)?s"),
@@ -116,12 +117,17 @@ def signature_rules() -> list[Rule]:
     for label, names, versions in FAMILIES:
         for name in names:
             keyword = "licen" if "licen" in name else name
-            rules.append(Rule(label, keyword, name, 1, 0.7))
-            rules.append(Rule(label, keyword, GRANT + name, 2, 0.9))
+            plain = name.format("")
+            rules.append(Rule(label, keyword, plain, 1, 0.7))
+            rules.append(Rule(label, keyword, GRANT + plain, 2, 0.9))
             for version in versions:
-                number = version.removesuffix(" 0")
-                form = f"(?:{GRANT})?{name} (?:version |v ?)?{number}(?: 0)?(?: only| or (?:any )?later(?: version)?)?"
+                number = f"(?: ?(?:version|v))? ?{version.removesuffix(' 0')}(?: 0)?"
+                form = f"{plain}{number}" + (f"|{name.format(number)}" if "{}" in name else "")
+                form = f"(?:{GRANT})?(?:{form})(?: only| or (?:any )?later(?: version)?)?"
                 rules.append(Rule(f"{label}-{version.replace(' ', '.')}", keyword, form, 3, 1.0))
+        for version in versions:
+            form = f"{label.replace('-', ' ')} {version.removesuffix(' 0')}(?: 0)?(?: only| or later)?"
+            rules.append(Rule(f"{label}-{version.replace(' ', '.')}", "spdx", f"spdx licen[cs]e identifier {form}", 6, 1.0))
         rules.append(Rule(label, "spdx", f"spdx licen[cs]e identifier {label.replace('-', ' ')}(?: [0-9]+)*", 4, 1.0))
     return rules
 
@@ -155,12 +161,12 @@ def scan_licenses(docs: DataFrame, rules: list[Rule] | None = None, id_col: str
 
     ``places`` lists where the fixed phrases stand (start in words from 0, label), however
     they overlap; ``detections`` lists what is left of all rules' matches (start, end,
-    label, confidence).  Null texts count as empty.  Nothing is shuffled; other columns are
-    ignored.
+    label, confidence).  Null texts count as empty, long ones are scanned whole, repeated rows
+    each give a row and an empty table none.  Nothing is shuffled; other columns are ignored.
     """
     low = docs.select(F.col(id_col).alias("doc_id"), lower_ascii(text_col).alias("_low"))
     gate = (F.contains("_low", F.lit("licen")) | F.contains("_low", F.lit("gpl"))
-            | F.contains("_low", F.lit("spdx")) | F.contains("_low", F.lit("cc0"))
+            | F.contains("_low", F.lit("spdx")) | F.contains("_low", F.lit("cc0")) | F.contains("_low", F.lit("bsd"))
             | (F.contains("_low", F.lit("cc"))
                & F.col("_low").rlike(r"cc[\x00-\x2F\x3A-\x60\x7B-\x7F]+by")))
     for word in sorted({word for _, word, _ in SENTENCES}):
@@ -196,7 +202,7 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
     base = F.coalesce(F.col("places.label"), none)
     starts = F.col("places.start")
     return scan_licenses(read_documents(spark, folder)).select(
-        "doc_id", "n_words", F.coalesce(F.size("places"), F.lit(0)).cast("bigint").alias("n_base"),
+        "doc_id", "n_words", F.size(base).cast("bigint").alias("n_base"),
         F.array_min(starts).cast("bigint").alias("first_word"),
         F.array_max(starts).cast("bigint").alias("last_word"),
         joined(base).alias("base_labels"),

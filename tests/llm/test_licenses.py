@@ -56,6 +56,23 @@ def test_license_texts_that_do_not_name_themselves(spark):
     assert [[label for *_, label in found] for found in detected(spark, *texts.values())] == [[t] for t in texts]
 
 
+def test_short_names_and_versions_in_the_middle(spark):
+    texts = {"Released under the GPLv3.": "gpl-3", "GPLv2+": "gpl-2", "LGPLv2.1": "lgpl-2.1", "BSD-3-Clause": "bsd-3-clause",
+             "Creative Commons Attribution 4.0 International License": "cc-by-4.0",
+             "Creative Commons Attribution License": "cc-by", "Apache License 2.0": "apache-2.0",
+             "SPDX-License-Identifier: Apache-2.0": "apache-2.0", "SPDX-License-Identifier: GPL-3.0-or-later": "gpl-3"}
+    assert [[label for *_, label in found] for found in detected(spark, *texts)] == [[t] for t in texts.values()]
+
+
+def test_counts_do_not_depend_on_the_ansi_setting(spark, folders):
+    expected = sorted(map(repr, license_labels(spark, folders["small"]).collect()))
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        assert sorted(map(repr, license_labels(spark, folders["small"]).collect())) == expected
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+
+
 def test_odd_rows(odd, no_rows):
     got = sorted((r.n_words, len(r.places or [])) for r in scan_licenses(odd).collect())
     assert got == sorted((n, len(p)) for n, p in (plain_places(r.text) for r in odd.collect()))
