@@ -104,15 +104,15 @@ def mix_sources(docs: DataFrame, cycle: list[float], total_share: float = 1.5,
     it is reached.  Documents without words are left out.  Rows that repeat an id are taken
     equally often.
     """
+    doc_id, source, times, time = (spare_name(docs, f"_mix_{c}") for c in ("id", "source", "times", "time"))
     plan = (plan_mix(docs, cycle, total_share, max_epochs, seed, id_col, text_col, source_col)
-            .groupBy(F.col("doc_id").alias("_mix_id"), F.col("source").alias("_mix_source"))
+            .groupBy(F.col("doc_id").alias(doc_id), F.col("source").alias(source))
             .agg((F.max("repeats") + F.when(2 * F.sum("extra") >= F.sum("size"), 1).otherwise(0))
-                 .cast("int").alias("_mix_times")))
-    joined = docs.join(plan, docs[id_col].eqNullSafe(plan["_mix_id"])
-                       & docs[source_col].eqNullSafe(plan["_mix_source"]))
-    time = spare_name(docs, "_mix_time")
+                 .cast("int").alias(times)))
+    joined = docs.join(plan, docs[id_col].eqNullSafe(plan[doc_id])
+                       & docs[source_col].eqNullSafe(plan[source]))
     return (joined.where(word_count(text_col) > 0)
-            .withColumn(time, F.explode(F.array_repeat(F.lit(True), F.col("_mix_times"))))
+            .withColumn(time, F.explode(F.array_repeat(F.lit(True), F.col(times))))
             .select(*docs.columns))
 
 

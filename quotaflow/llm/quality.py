@@ -97,7 +97,7 @@ def labelled_samples(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
               .select(F.col("doc_id").alias("_label_id"), F.col("label").alias("_label")))
     # At most max_samples short rows, so they are sent to the texts and not the texts to them.
     return (docs.join(F.broadcast(chosen), docs[id_col] == chosen["_label_id"])
-            .select(docs[text_col].alias("text"), F.col("_label").alias("label")))
+            .select(docs[text_col].alias("text"), chosen["_label"].alias("label")))
 
 
 def score_column(weights: np.ndarray, text) -> Column:
@@ -130,7 +130,11 @@ def training_weights(spark: SparkSession, docs: DataFrame, folder: str) -> np.nd
 
 def keep_good(docs: DataFrame, weights: np.ndarray, threshold: float = 0.3,
               text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that score at least ``threshold``, columns as given."""
+    """The rows of ``docs`` that score at least ``threshold``, columns as given.
+
+    Repeated rows share their score, null and empty texts have that of a text without features,
+    long ones are scored whole, and an empty table stays empty.
+    """
     score = spare_name(docs, "_score")
     return docs.withColumn(score, score_column(weights, text_col)).where(F.col(score) >= threshold).drop(score)
 

@@ -3,7 +3,8 @@ import pytest
 # Rows made up for the tests: odd ids, nulls, empty and repeated texts, and columns whose
 # names clash with those the operators return.
 ODD_SCHEMA = ("doc_id bigint, text string, lang string, source string, n_chars bigint, "
-              "score double, _text_sha256 string, size int")
+              "score double, _text_sha256 string, size int, "
+              "_mix_times int, _mix_id int, _mix_source string, _label int, _label_id int")
 LONG = " ".join(f"word{i * 7919 % 1009}" for i in range(30_000))
 ODD_ROWS = [
     (1, "Some plain text about nothing in particular.", "en", "a"),
@@ -18,7 +19,7 @@ ODD_ROWS = [
 
 @pytest.fixture(scope="session")
 def odd(spark):
-    return spark.createDataFrame([(*r, 0, 0.5, "x", 1) for r in ODD_ROWS], ODD_SCHEMA).repartition(3)
+    return spark.createDataFrame([(*r, 0, 0.5, "x", 1, 3, 4, "y", 5, 6) for r in ODD_ROWS], ODD_SCHEMA).repartition(3)
 
 
 @pytest.fixture(scope="session")
