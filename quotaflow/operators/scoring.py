@@ -2,7 +2,7 @@
 
 A logistic regression is fitted with Spark ML on the joined usage rows whose
 recorded status is known (PAID versus UNPAID or LATE, compared after trimming and
-upper-casing).  Features are the shares of each allowance used (capped at 5x), the
+upper-casing).  Features are the logarithms of the shares of each allowance used, the
 flags for going over an allowance, whether a service is included at all, and the
 plan fee.  Training and scoring are distributed; every joined row is scored and
 the scores are averaged per customer.
