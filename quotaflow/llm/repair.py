@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 
 from quotaflow.llm.texts import whole_text
 from quotaflow.llm.trie import EMPTY_SHA256
-from quotaflow.llm.turns import joined_sha256, numbered, stored
+from quotaflow.llm.turns import joined_sha256, numbered
+from quotaflow.session import stored
 
 CHUNK = 256
 BLANKS = " \t\n\x0b\x0c\r"

@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotaflow.llm.texts import whole_text, word_count
-from quotaflow.llm.turns import joined_sha256, numbered, stored
+from quotaflow.llm.turns import joined_sha256, numbered
+from quotaflow.session import stored
 
 PIECE = 256             # turns of a conversation handled together
 SHARD_TURNS = 500_000   # turns in a shard
