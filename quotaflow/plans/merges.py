@@ -79,7 +79,11 @@ def merge_subscribers(spark: SparkSession, namespace: str, customer_feed: DataFr
     Lines that cannot be parsed go to ``rejected_lines``; lines without a name or city, with
     too long ones or on an unknown plan go to ``quarantined_lines``.
     """
-    create_table(spark, namespace, S.SUBSCRIBERS)
+    return replace_customers(spark, namespace, delivered_customers(namespace, customer_feed, plans))
+
+
+def delivered_customers(namespace: str, customer_feed: DataFrame, plans: DataFrame) -> DataFrame:
+    """The latest usable line of each customer; the other lines are set aside with their reasons."""
     offered = plans.select("tariff_id").distinct().withColumn("_offered", F.lit(True))
     widths = S.TEXT_WIDTHS[S.SUBSCRIBERS]
     parsed = stored(feeds.parse_customer_lines(customer_feed), "parsed-customers")
@@ -91,7 +95,12 @@ def merge_subscribers(spark: SparkSession, namespace: str, customer_feed: DataFr
                        | (F.char_length("city") > widths["city"])),
         "unknown_plan": F.col("_offered").isNull(),
     })
-    delivered = _latest(usable, "customer_id", ["name", "city", "signup_date", "tariff_id"])
+    return _latest(usable, "customer_id", ["name", "city", "signup_date", "tariff_id"])
+
+
+def replace_customers(spark: SparkSession, namespace: str, delivered: DataFrame) -> DataFrame:
+    """Publish ``subscribers`` with the delivered row of each customer in place of its old rows."""
+    create_table(spark, namespace, S.SUBSCRIBERS)
     current = spark.table(f"{namespace}.{S.SUBSCRIBERS}")
     merged = (current.join(delivered.select("customer_id"), "customer_id", "left_anti")
               .unionByName(delivered))

@@ -18,6 +18,7 @@ USAGE_RECORDS = "usage_records"
 REJECTED_LINES = "rejected_lines"
 QUARANTINED_LINES = "quarantined_lines"
 QUARANTINED_SUBSCRIBERS = "quarantined_subscribers"
+PLAN_COUNTS = "plan_counts"
 TABLES = (PLANS, SUBSCRIBERS, USAGE_STATS)  # parents first
 
 PLANS_SCHEMA = T.StructType([
@@ -82,11 +83,16 @@ SET_ASIDE_SCHEMA = T.StructType([
 QUARANTINED_SUBSCRIBERS_SCHEMA = T.StructType([
     *SUBSCRIBERS_SCHEMA.fields, T.StructField("reason", T.StringType())])
 
+PLAN_COUNTS_SCHEMA = T.StructType([
+    T.StructField("tariff_id", T.IntegerType()),
+    T.StructField("customer_count", T.LongType()),
+])
+
 SCHEMAS = {PLANS: PLANS_SCHEMA, SUBSCRIBERS: SUBSCRIBERS_SCHEMA, USAGE_STATS: USAGE_SCHEMA,
            USAGE_HISTORY: USAGE_HISTORY_SCHEMA, SUBSCRIBER_VERSIONS: SUBSCRIBER_VERSIONS_SCHEMA,
            USAGE_RECORDS: USAGE_RECORDS_SCHEMA, REJECTED_LINES: SET_ASIDE_SCHEMA,
            QUARANTINED_LINES: SET_ASIDE_SCHEMA,
-           QUARANTINED_SUBSCRIBERS: QUARANTINED_SUBSCRIBERS_SCHEMA}
+           QUARANTINED_SUBSCRIBERS: QUARANTINED_SUBSCRIBERS_SCHEMA, PLAN_COUNTS: PLAN_COUNTS_SCHEMA}
 
 # The first column of each table is its key.
 KEYS = {PLANS: "tariff_id", SUBSCRIBERS: "customer_id", USAGE_STATS: "stat_id"}
@@ -143,6 +149,7 @@ TABLE_DESCRIPTIONS = {
     REJECTED_LINES: "Feed lines that could not be parsed, kept after their files are gone.",
     QUARANTINED_LINES: "Feed lines that were parsed but break a rule of their table.",
     QUARANTINED_SUBSCRIBERS: "Customers left out of subscribers because their record is unusable.",
+    PLAN_COUNTS: "Customers per plan, kept in step with subscribers.",
 }
 
 COLUMN_DESCRIPTIONS = {
@@ -191,3 +198,6 @@ COLUMN_DESCRIPTIONS[REJECTED_LINES] = {
 COLUMN_DESCRIPTIONS[QUARANTINED_LINES] = COLUMN_DESCRIPTIONS[REJECTED_LINES]
 COLUMN_DESCRIPTIONS[QUARANTINED_SUBSCRIBERS] = {
     **COLUMN_DESCRIPTIONS[SUBSCRIBERS], "reason": "Broken rules, comma-separated."}
+COLUMN_DESCRIPTIONS[PLAN_COUNTS] = {
+    "tariff_id": "Plan key; null for customers without a plan.",
+    "customer_count": "Customers with a record on the plan."}
