@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from quotaflow.llm.components import connected_components, with_group_value
 from quotaflow.llm.texts import read_documents, spare_name, utf8
-from quotaflow.session import scratch_path
+from quotaflow.session import stored
 
 SEED = 42
 BITS = 64
@@ -135,18 +135,11 @@ def near_links(prints: DataFrame, max_bits: int = 3) -> DataFrame:
             .distinct())
 
 
-def _rooted_prints(docs: DataFrame, shingle: int, max_bits: int, id_col: str,
-                   text_col: str) -> tuple[DataFrame, DataFrame]:
-    """Every row's doc_id and fingerprint; each distinct fingerprint's low_id and group root."""
-    spark = docs.sparkSession
-    path = scratch_path(spark, "fingerprints")
-    (docs.select(F.col(id_col).alias("doc_id"), fingerprint_column(text_col, shingle).alias("fingerprint"))
-     .write.parquet(path))
-    prints = spark.read.parquet(path)
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("low_id"))
+def _group_roots(distinct: DataFrame, max_bits: int) -> DataFrame:
+    """``distinct`` (one row per fingerprint) with the root that all fingerprints of a group share."""
     roots = connected_components(near_links(distinct, max_bits))
-    return prints, (distinct.join(roots, distinct["fingerprint"] == roots["node"], "left")
-                    .select("fingerprint", "low_id", F.coalesce("root", "fingerprint").alias("root")))
+    return (distinct.join(roots, distinct["fingerprint"] == roots["node"], "left")
+            .select(*distinct.columns, F.coalesce("root", "fingerprint").alias("root")))
 
 
 def near_copies(docs: DataFrame, shingle: int = 3, max_bits: int = 3, id_col: str = "doc_id",
@@ -158,7 +151,9 @@ def near_copies(docs: DataFrame, shingle: int = 3, max_bits: int = 3, id_col: st
     any other.  A missing id never names a group that has another id.  No rows give no
     rows; other columns are ignored.
     """
-    prints, rooted = _rooted_prints(docs, shingle, max_bits, id_col, text_col)
+    prints = stored(docs.select(F.col(id_col).alias("doc_id"),
+                                fingerprint_column(text_col, shingle).alias("fingerprint")), "fingerprints")
+    rooted = _group_roots(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("low_id")), max_bits)
     lowest = rooted.groupBy("root").agg(F.min("low_id").alias("component_id"))
     groups = with_group_value(rooted, lowest, "root").select("fingerprint", "component_id")
     return (with_group_value(prints, groups, "fingerprint")
@@ -170,15 +165,19 @@ def drop_near_copies(docs: DataFrame, shingle: int = 3, max_bits: int = 3, id_co
     """``docs`` with one document of each group (the one with the smallest id), columns as given.
 
     Ids may be missing or shared by unlike texts: groups are told apart by their fingerprints.
+    Documents are stored once with their fingerprint and a row number, and groups are settled on
+    those short columns.  Texts move again only if too many rows go to be sent to every task.
     """
-    _, rooted = _rooted_prints(docs, shingle, max_bits, id_col, text_col)
-    first = F.struct(F.col("low_id").isNull().alias("no_id"), "low_id", "fingerprint")
-    kept = (rooted.groupBy("root").agg(F.min(first).alias("kept"))
-            .select(F.col("kept.low_id").alias("_keep_id"), F.col("kept.fingerprint").alias("_keep_print")))
-    own = spare_name(docs, "_fingerprint")
-    tagged = docs.withColumn(own, fingerprint_column(text_col, shingle))
-    same = tagged[id_col].eqNullSafe(kept["_keep_id"]) & (tagged[own] == kept["_keep_print"])
-    return tagged.join(kept, same, "left_semi").dropDuplicates([id_col, own]).drop(own)
+    own, row = spare_name(docs, "_fingerprint"), spare_name(docs, "_row")
+    tagged = stored(docs.withColumns({own: fingerprint_column(text_col, shingle),
+                                      row: F.monotonically_increasing_id()}), "fingerprinted")
+    prints = tagged.select(F.col(own).alias("fingerprint"), F.col(id_col).alias("doc_id"), F.col(row).alias("row"))
+    first = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
+    rooted = _group_roots(prints.groupBy("fingerprint").agg(F.min(first).alias("first")), max_bits)
+    best = F.min(F.struct("first.no_id", "first.doc_id", "fingerprint", "first.row"))
+    kept = rooted.groupBy("root").agg(best.alias("kept")).select("kept.row")
+    gone = prints.select("row").join(kept, "row", "left_anti").withColumnRenamed("row", row)
+    return tagged.join(gone, row, "left_anti").drop(own, row)
 
 
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
