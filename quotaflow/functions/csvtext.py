@@ -25,18 +25,18 @@ _EDGE_SPACE = r"(?U)^\s+|\s+$"
 def strip_cr(line) -> Column:
     """The line without one trailing carriage return."""
     line = F.col(line) if isinstance(line, str) else line
-    return F.regexp_replace(line, r"\r\z", "")
+    return F.when(F.endswith(line, F.lit("\r")), F.substr(line, F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
-def csv_tokens(line: Column) -> Column:
-    """array<string> of the line's raw CSV fields, quotes still in place (empty line: []).
+def csv_fields(line: Column) -> Column:
+    """array<string> of the line's CSV fields without their enclosing quotes (empty line: []).
 
     Lines without a quote character, nearly all of them, are cut with a plain split;
     only lines holding a quote go through the field pattern.
     """
     return (F.when(line == "", F.array().cast("array<string>"))
             .when(F.instr(line, '"') == 0, F.split(line, ",", -1))
-            .otherwise(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)))
+            .otherwise(F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1), unquote)))
 
 
 def unquote(token: Column) -> Column:

@@ -15,12 +15,14 @@ in field 3 becomes a dot.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotaflow import schema as S
-from quotaflow.functions.csvtext import (csv_tokens, parse_day_first_date, parse_decimal,
-                                         parse_integer, strip_cr, trim_space, unquote)
+from quotaflow.functions.csvtext import (csv_fields, parse_day_first_date, parse_decimal,
+                                         parse_integer, strip_cr, trim_space)
 from quotaflow.session import stored
 
 REJECT_COLUMNS = ["file_name", "line_no", "reason", "raw"]
@@ -32,32 +34,22 @@ USAGE_COLUMNS = ["file_name", "line_no", "stat_id", "customer_id", "data_usage",
                  "sms_usage", "payment_status"]
 
 
-def _token(i: int) -> Column:
-    return F.try_element_at(F.col("_f"), F.lit(i + 1))
-
-
-def _fields(lines: DataFrame, texts: dict[str, Column]) -> DataFrame:
-    """Project the unquoted text of the fields a feed uses, once per line."""
-    return lines.select("file_name", "line_no", "received_at", "raw", "_n",
-                        *[unquote(c).alias(name) for name, c in texts.items()])
-
-
-def _field(name: str) -> Column:
-    return F.col(name)
-
+def _parsed(feed: DataFrame, fields: Callable[[Callable[[int], Column], Column], dict[str, Column]]) -> DataFrame:
+    """Data lines with their field count ``_n`` and the typed ``fields``.
 
-def _data_lines(feed: DataFrame) -> DataFrame:
-    """Data lines with their raw CSV tokens ``_f`` and field count ``_n``.
-
-    The tokens come out of a one-row generator, so the optimizer keeps them as one
-    computed column: filters on the parse result (accepted or rejected) stop here
-    instead of copying the tokenizer into every field expression.
+    ``fields`` gets a function from a field's number to its text, and the field count.  All of it
+    comes out of a one-row generator of lambda functions.  So the optimizer never copies it into
+    filters on the result (accepted or rejected), and Spark doesn't build one generated method from
+    it, which would be too long for the JVM to compile.
     """
-    tokens = F.struct(csv_tokens(strip_cr(F.col("line"))).alias("_f"))
+    def typed(texts: Column) -> Column:
+        columns = fields(lambda i: F.try_element_at(texts, F.lit(i + 1)), F.size(texts))
+        return F.struct(F.size(texts).alias("_n"), *(c.alias(name) for name, c in columns.items()))
+
+    texts = F.transform(F.array(strip_cr("line")), csv_fields)
     return (feed.where(F.col("line_no") > 1)
             .select("file_name", "line_no", "received_at", F.col("line").alias("raw"),
-                    F.inline(F.array(tokens)))
-            .withColumn("_n", F.size("_f")))
+                    F.inline(F.transform(texts, typed))))
 
 
 def _empty_to_null(c: Column) -> Column:
@@ -67,16 +59,14 @@ def _empty_to_null(c: Column) -> Column:
 
 def parse_plan_lines(feed: DataFrame) -> DataFrame:
     """Every data line of a plan feed with its typed fields and ``reason`` (null if accepted)."""
-    lines = _fields(_data_lines(feed), {f"_t{i}": _token(i) for i in range(6)})
-    typed = lines.select(
-        "file_name", "line_no", "received_at", "raw", "_n",
-        parse_integer(_field("_t0"), "int").alias("tariff_id"),
-        trim_space(_field("_t1")).alias("name"),
-        parse_decimal(_field("_t2"), "decimal(8,2)", marks=".,").alias("monthly_fee"),
-        parse_integer(_field("_t3"), "bigint").alias("data_limit"),
-        parse_integer(_field("_t4"), "int").alias("minute_limit"),
-        parse_integer(_field("_t5"), "int").alias("sms_limit"),
-    )
+    typed = _parsed(feed, lambda text, count: {
+        "tariff_id": parse_integer(text(0), "int"),
+        "name": trim_space(text(1)),
+        "monthly_fee": parse_decimal(text(2), "decimal(8,2)", marks=".,"),
+        "data_limit": parse_integer(text(3), "bigint"),
+        "minute_limit": parse_integer(text(4), "int"),
+        "sms_limit": parse_integer(text(5), "int"),
+    })
     numbers = ["tariff_id", "monthly_fee", "data_limit", "minute_limit", "sms_limit"]
     reason = (F.when(F.col("_n") != 6, "field_count")
               .when(_any_null(numbers), "bad_number"))
@@ -85,15 +75,13 @@ def parse_plan_lines(feed: DataFrame) -> DataFrame:
 
 def parse_customer_lines(feed: DataFrame) -> DataFrame:
     """Every data line of a customer feed with its typed fields and ``reason``."""
-    lines = _fields(_data_lines(feed), {f"_t{i}": _token(i) for i in range(5)})
-    typed = lines.select(
-        "file_name", "line_no", "received_at", "raw", "_n",
-        parse_integer(_field("_t0"), "bigint").alias("customer_id"),
-        _empty_to_null(_field("_t1")).alias("name"),
-        _empty_to_null(_field("_t2")).alias("city"),
-        parse_day_first_date(_field("_t3")).alias("signup_date"),
-        parse_integer(_field("_t4"), "int").alias("tariff_id"),
-    )
+    typed = _parsed(feed, lambda text, count: {
+        "customer_id": parse_integer(text(0), "bigint"),
+        "name": _empty_to_null(text(1)),
+        "city": _empty_to_null(text(2)),
+        "signup_date": parse_day_first_date(text(3)),
+        "tariff_id": parse_integer(text(4), "int"),
+    })
     reason = (F.when(F.col("_n") != 5, "field_count")
               .when(_any_null(["customer_id", "tariff_id"]), "bad_number")
               .when(F.col("signup_date").isNull(), "bad_date"))
@@ -102,25 +90,22 @@ def parse_customer_lines(feed: DataFrame) -> DataFrame:
 
 def parse_usage_lines(feed: DataFrame) -> DataFrame:
     """Every data line of a usage feed, repaired and typed, with ``reason``."""
-    seven = F.col("_n") == 7
-
-    def shifted(i: int) -> Column:
-        return F.when(seven, _token(i + 1)).otherwise(_token(i))
-
-    lines = _fields(_data_lines(feed), {
-        "_t0": _token(0), "_t1": _token(1), "_t2": _token(2), "_t3": _token(3),
-        "_t4": shifted(3), "_t5": shifted(4), "_t6": shifted(5)})
-    usage_text = F.when(seven, F.concat(_field("_t2"), F.lit("."), _field("_t3"))).otherwise(
-        F.translate(_field("_t2"), ",", "."))
-    typed = lines.select(
-        "file_name", "line_no", "received_at", "raw", "_n",
-        parse_integer(_field("_t0"), "bigint").alias("stat_id"),
-        parse_integer(_field("_t1"), "bigint").alias("customer_id"),
-        parse_decimal(usage_text, "decimal(10,2)").alias("data_usage"),
-        parse_integer(_field("_t4"), "int").alias("minute_usage"),
-        parse_integer(_field("_t5"), "int").alias("sms_usage"),
-        F.regexp_replace(_field("_t6"), r"^[ \t]+|[ \t]+$", "").alias("payment_status"),
-    )
+    def fields(text: Callable[[int], Column], count: Column) -> dict[str, Column]:
+        seven = count == 7
+
+        def shifted(i: int) -> Column:
+            return F.when(seven, text(i + 1)).otherwise(text(i))
+
+        used = F.when(seven, F.concat(text(2), F.lit("."), text(3))).otherwise(F.translate(text(2), ",", "."))
+        return {
+            "stat_id": parse_integer(text(0), "bigint"),
+            "customer_id": parse_integer(text(1), "bigint"),
+            "data_usage": parse_decimal(used, "decimal(10,2)"),
+            "minute_usage": parse_integer(shifted(3), "int"),
+            "sms_usage": parse_integer(shifted(4), "int"),
+            "payment_status": F.regexp_replace(shifted(5), r"^[ \t]+|[ \t]+$", ""),
+        }
+    typed = _parsed(feed, fields)
     numbers = ["stat_id", "customer_id", "data_usage", "minute_usage", "sms_usage"]
     reason = (F.when(~F.col("_n").isin(6, 7), "field_count")
               .when(_any_null(numbers), "bad_number"))

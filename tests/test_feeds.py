@@ -195,3 +195,11 @@ def test_record_history_names_what_changed(spark):
     assert sorted((r.stat_id, r.version, r.file_name, r.line_no, r.changed_fields) for r in found) == [
         (7, 1, "b.csv", 2, []), (7, 2, "a.csv", 9, []), (7, 3, "a.csv", 10, ["minute_usage", "payment_status"]),
         (7, 4, "c.csv", 2, ["customer_id", "minute_usage"]), (8, 1, "c.csv", 2, [])]
+
+
+def test_lines_are_typed_once_whatever_is_filtered(spark, folders):
+    lines = read_feed(spark, folders["small"], "usage_feed")
+    for found in (feeds.accepted(feeds.parse_usage_lines(lines), feeds.USAGE_COLUMNS),
+                  feeds.rejects(feeds.parse_usage_lines(lines))):
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("regexp_extract(") == 5   # the numbers of a line
