@@ -7,8 +7,11 @@ rounded and summed as decimals, so the order in which rows arrive never changes
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from decimal import Decimal
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -79,28 +82,52 @@ def _farthest(profiles: DataFrame, centres: list[Centre]) -> Centre:
     return tuple(profiles.agg(F.max(F.struct(_least_distance(centres), *SCALED)).alias("p")).first().p)[1:]
 
 
+def _distances(points: list[np.ndarray], centres: list[Centre]) -> np.ndarray:
+    """Squared distances [centre, customer]."""
+    return np.stack([sum((p - c) * (p - c) for p, c in zip(points, centre)) for centre in centres])
+
+
+def _count_moves(profiles: DataFrame, centres: list[Centre], before: list[Centre] | None) -> DataFrame:
+    """Customers by their nearest centre now (segment) and ``before`` (own, 0 without any).
+
+    Each row has their number ``n``, how many of them are too far from their own centre
+    (``moved``), and the sums of their scaled measures in millionths, which are whole numbers.
+    """
+    names, k = ["n", "moved", *SCALED], len(centres)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((len(names), k * k), np.int64)
+        for batch in batches:
+            points = [c.to_numpy() for c in batch.columns]
+            far, rows = _distances(points, centres), np.arange(batch.num_rows)
+            own = np.argmin(_distances(points, before), axis=0) if before else np.zeros_like(rows)
+            moved = far[own, rows] > far.min(axis=0) * SLACK ** 2 + 1e-12
+            place = np.argmin(far, axis=0) * k + own
+            for sums, values in zip(total, [np.ones_like(rows), moved, *(np.rint(p * 1e6) for p in points)]):
+                np.add.at(sums, place, values.astype(np.int64))
+        met = np.flatnonzero(total[0])
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (met // k, met % k, *total[:, met])],
+                                         names=["segment", "own", *names])
+    return (profiles.select(*SCALED).mapInArrow(run, ", ".join(f"{c} bigint" for c in ("segment", "own", *names)))
+            .groupBy("segment", "own").agg(*(F.sum(c).alias(c) for c in names)))
+
+
 def _settled_centres(profiles: DataFrame, centres: list[Centre]) -> tuple[list[Centre], list[int]]:
     """Centres whose nearest customers have, within SLACK, their segment's average as nearest centre;
     and the segments in ascending order of data use."""
     before = None
     while True:
-        own = F.lit(0) if before is None else _nearest(before)
-        to_own = F.element_at(F.array(*map(_squared_distance, centres)), own + 1)
-        moved = to_own > _least_distance(centres) * SLACK ** 2 + 1e-12
-        found = (profiles.select(_nearest(centres).alias("segment"), own.alias("own"), moved.alias("moved"),
-                                 *SCALED, F.col("data_mb").cast("decimal(20,6)").alias("data_mb"))
-                 .groupBy("segment", "own").agg(
-                     F.count("*").alias("n"), F.sum("data_mb").alias("data_mb"), F.count_if("moved").alias("moved"),
-                     *(F.sum(F.col(s).cast("decimal(16,6)")).alias(s) for s in SCALED)).collect())
+        found = _count_moves(profiles, centres, before).collect()
         if before is not None and not any(r.moved for r in found):
-            data = {i: [r for r in found if r.own == i] for i in range(len(before))}
-            mean = {i: sum(r.data_mb for r in rows) / sum(r.n for r in rows) for i, rows in data.items()}
+            use = (profiles.groupBy(_nearest(before).alias("own"))
+                   .agg(F.count("*").alias("n"), F.sum(F.col("data_mb").cast("decimal(20,6)")).alias("data_mb")))
+            mean = {r.own: r.data_mb / r.n for r in use.collect()}
             return before, sorted(mean, key=lambda i: (mean[i], centres[i]))
         means = []
         for i in range(len(centres)):
             rows = [r for r in found if r.segment == i]
             n = sum(r.n for r in rows)
-            means.append(tuple(float(sum(r[s] for r in rows) / n) for s in SCALED) if n else None)
+            means.append(tuple(float(Decimal(sum(r[s] for r in rows)).scaleb(-6) / n) for s in SCALED) if n else None)
         if None in means:   # a segment lost all its customers: it starts again far from the others
             rest = [m for m in means if m]
             centres, before = [m or _farthest(profiles, rest) for m in means], None
@@ -114,8 +141,8 @@ def segment_customers(profiles: DataFrame, k: int = 5, seed: int = 1) -> DataFra
     A customer's own segment centre is the nearest one, or farther by less than 1%.  With fewer
     than ``k`` different profiles there are as many segments as profiles.
     """
-    scaled = stored(scale_profiles(profiles), "usage-profiles")
     columns = profiles.columns
+    scaled = stored(scale_profiles(stored(profiles, "usage-profiles")), "scaled-profiles")
     centres = _first_centres(scaled, k, seed)
     if not centres:
         return scaled.select(*columns, F.lit(0).alias("segment"))
