@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotaflow.functions.spelling import city_spelling
-from quotaflow.operators.common import join_summary
 from quotaflow.operators.history import OUTSTANDING, receivables_ageing, repeat_late_payers
 
 
@@ -23,22 +22,36 @@ def revenue_rollup(history: DataFrame, subscribers: DataFrame, plans: DataFrame)
     """
     cities = (subscribers.withColumn("city", city_spelling("city")).groupBy("customer_id")
               .agg(_shared("city").alias("city")))
-    fees = plans.select("tariff_id", "monthly_fee")
-    records = join_summary(history.distinct(), cities, ["customer_id"], "left").join(fees, "tariff_id", "left")
-    fee, status = F.coalesce("monthly_fee", F.lit(0)), F.col("payment_status")
-    sums = {"billed": fee, "paid": F.when(status == "PAID", fee),
-            "outstanding": F.when(status.isin(*OUTSTANDING), fee), "data_used_mb": F.col("data_usage")}
-    # One row per customer, month, plan and city first: then a customer with very many records is
-    # a few rows, and customers are counted from them.
+    status = F.col("payment_status")
+    counts = {"billed": F.count("*"), "paid": F.count_if(status == "PAID"),
+              "outstanding": F.count_if(status.isin(*OUTSTANDING))}
+    # One row per customer, month and plan first: then a customer with very many records is a few rows.
+    short = (history.distinct().withColumn("billing_month", F.trunc("billing_month", "month"))
+             .groupBy("customer_id", "billing_month", "tariff_id")
+             .agg(F.count("*").alias("records"), F.sum("data_usage").alias("data_used_mb"),
+                  *(n.alias(name) for name, n in counts.items())))
+    # A customer has one city, so it counts once per month and plan, in its first row of each month
+    # for the months, and in its first row of all for the grand total.
+    in_order = Window.partitionBy("customer_id").orderBy("billing_month", "tariff_id")
+    first, known = F.col("_before").isNull(), F.col("customer_id").isNotNull()
+    other_month = ~F.col("_before.billing_month").eqNullSafe(F.col("billing_month"))
+    short = (short.withColumn("_before", F.lag(F.struct("billing_month")).over(in_order))
+             .withColumns({"_ever": known & first, "_in_month": known & (first | other_month)}))
     keys = ["billing_month", "tariff_id", "city"]
-    short = (records.withColumn("billing_month", F.trunc("billing_month", "month")).groupBy(*keys, "customer_id")
-             .agg(F.count("*").alias("records"), *(F.sum(v).alias(name) for name, v in sums.items())))
+    parts = (short.join(cities, "customer_id", "left").groupBy(*keys).agg(
+        F.count("customer_id").alias("_on_plan"), F.count_if("_in_month").alias("_in_month"),
+        F.count_if("_ever").alias("_ever"), *(F.sum(c).alias(c) for c in ("records", "data_used_mb", *counts))))
+    fee = F.coalesce("monthly_fee", F.lit(0))
+    parts = parts.join(plans.select("tariff_id", "monthly_fee"), "tariff_id", "left").withColumns(
+        {name: F.col(name).cast("decimal(18,0)") * fee for name in counts})
     level = F.lit(3) - F.expr("grouping(billing_month) + grouping(tariff_id) + grouping(city)")
-    totals = short.groupingSets([keys, keys[:2], keys[:1], []], *keys).agg(
-        level.cast("int").alias("level"), F.countDistinct("customer_id").alias("customers"),
-        F.sum("records").alias("records"),
-        *(F.coalesce(F.sum(name), F.lit(0)).cast("decimal(20,2)").alias(name) for name in sums))
-    return totals.where("records > 0").select("level", *keys, "customers", "records", *sums)
+    totals = parts.groupingSets([keys, keys[:2], keys[:1], []], *keys).agg(
+        level.cast("int").alias("level"), F.sum("records").alias("records"),
+        *(F.sum(c).alias(c) for c in ("_on_plan", "_in_month", "_ever")),
+        *(F.coalesce(F.sum(name), F.lit(0)).cast("decimal(20,2)").alias(name) for name in (*counts, "data_used_mb")))
+    customers = F.when(F.col("level") >= 2, F.col("_on_plan")).when(F.col("level") == 1, F.col("_in_month"))
+    return totals.where("records > 0").select(
+        "level", *keys, customers.otherwise(F.col("_ever")).alias("customers"), "records", *counts, "data_used_mb")
 
 
 REVENUE_ROLLUP_SQL = """
