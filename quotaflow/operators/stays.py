@@ -31,20 +31,23 @@ def plan_stays(subscribers: DataFrame, versions: DataFrame) -> DataFrame:
     Customers without versions stay, from their earliest signup date on, on the plan that all their
     rows share, or on a null plan when the rows disagree.
     """
-    unchanged = (subscribers.join(versions.select("customer_id").distinct(), "customer_id", "left_anti")
-                 .groupBy("customer_id").agg(
+    saved = versions.where("customer_id IS NOT NULL").select("customer_id", F.lit(True).alias("_saved"))
+    unchanged = (subscribers.select("customer_id", "signup_date", "tariff_id", F.lit(False).alias("_saved"))
+                 .unionByName(saved, allowMissingColumns=True).groupBy("customer_id").agg(
                      F.min("signup_date").alias("start"),
                      F.when((F.min("tariff_id") == F.max("tariff_id"))
-                            & (F.count("tariff_id") == F.count("*")), F.min("tariff_id")).alias("tariff_id"))
-                 .where("start IS NOT NULL").select("customer_id", "start", "tariff_id"))
+                            & (F.count("tariff_id") == F.count("*")), F.min("tariff_id")).alias("tariff_id"),
+                     F.max("_saved").alias("_saved"))
+                 .where("start IS NOT NULL AND NOT _saved").drop("_saved"))
     in_order = Window.partitionBy("customer_id").orderBy("start")
     before = F.lag(F.struct("tariff_id")).over(in_order)
-    return (_last_version(versions, _day("recorded_at")).union(unchanged)
-            .withColumn("_before", before)
+    changing = (_last_version(versions, _day("recorded_at")).withColumn("_before", before)
             .where(F.col("_before").isNull() | ~F.col("_before.tariff_id").eqNullSafe(F.col("tariff_id")))
             .select("customer_id", "tariff_id", "start", F.lead("start").over(in_order).alias("next_start"),
                     F.lead("tariff_id").over(in_order).alias("next_tariff_id"),
                     F.col("_before").isNull().alias("is_first")))
+    # One stay each: these customers, usually most of them, need no sorting.
+    return changing.unionByName(unchanged.withColumn("is_first", F.lit(True)), allowMissingColumns=True)
 
 
 def plan_headcount_by_day(subscribers: DataFrame, versions: DataFrame) -> DataFrame:
