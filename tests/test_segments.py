@@ -5,6 +5,7 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from quotaflow import runners
 from quotaflow.operators.segments import segment_customers
@@ -56,3 +57,15 @@ def test_few_or_equal_profiles(spark):
     assert {(r.minutes, r.segment) for r in found} in ({(0.0, 0), (1.0, 1)}, {(0.0, 1), (1.0, 0)})
     assert {r.segment for r in segment_customers(same.where("minutes = 0"), 5).collect()} == {0}
     assert segment_customers(same.limit(0), 5).count() == 0
+
+
+def test_profiles_are_worked_out_once(spark):
+    worked_out = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(value):
+        worked_out.add(1)
+        return value
+    rows = spark.createDataFrame([(i, float(i % 7), float(i % 5), 1.0) for i in range(50)], PROFILE)
+    assert segment_customers(rows.withColumn("data_mb", counted("data_mb")), 3).count() == 50
+    assert worked_out.value == 50
