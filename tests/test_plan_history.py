@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 
 from quotaflow import schema as S
 from quotaflow.operators.concentration import usage_concentration
-from quotaflow.operators.stays import billed_plan_check, plan_headcount_by_day, plan_tenure_survival
+from quotaflow.operators.rollup import revenue_rollup
+from quotaflow.operators.stays import (billed_plan_check, plan_headcount_by_day, plan_stays,
+                                       plan_tenure_survival)
 from quotaflow.operators.transitions import payment_status_transitions
+from quotaflow.sources.tables import read_table, read_tables
 
 
 def records(spark, rows):
@@ -96,3 +99,16 @@ def test_worst_status_of_a_month_counts(spark):
                            (1, 1, 6, "1", "paid"), (1, 1, 7, "1", "PAID")])
     found = payment_status_transitions(rows).where(F.col("transitions") > 0).collect()
     assert [(r.from_status, r.to_status, r.share) for r in found] == [("LATE", "UNPAID", 1.0)]
+
+
+def test_subtotals_do_not_copy_the_customers(spark, folders):
+    t = read_tables(spark, folders["small"])
+    found = revenue_rollup(read_table(spark, folders["small"], "usage_history"), t.subscribers, t.plans)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    copied = [line for line in plan.splitlines() if "Expand" in line]
+    assert copied and not any("customer_id" in line for line in copied)
+
+
+def test_customers_on_one_plan_are_found_without_a_join(spark, folders):
+    subscribers, versions = (read_table(spark, folders["small"], t) for t in ("subscribers", "subscriber_versions"))
+    assert "Join" not in plan_stays(subscribers, versions)._jdf.queryExecution().optimizedPlan().toString()
