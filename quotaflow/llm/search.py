@@ -2,9 +2,11 @@
 
 Every task indexes its own documents in shards of bounded size.  A shard's postings are cut
 into blocks of neighbouring documents, and each block knows its terms' highest impacts.
-For a query these add up to what any document of the block can reach at most; blocks are
-taken from the highest such bound down, and the search of the shard ends when the next
-bound is below the k-th best score found (block-max WAND, a block of documents at a time).
+A query's rare terms have few postings and are added up first.  With the highest impacts of the
+common terms they bound what any document of a block can reach, and a block is left out when
+that is below the k-th best score found (block-max WAND, a block of documents at a time).
+The common terms of the other blocks are multiplied out for many queries at once, in single
+precision; what comes near the k-th best score is then scored exactly.
 A task goes on with the best scores of its shards before, and returns k documents for a query.
 Document frequencies and lengths are those of the whole corpus, so merging the shards'
 best gives exactly the best of all.
@@ -33,6 +35,10 @@ K1, B = 1.2, 0.75
 SHARD_DOCS = 4096
 SHARD_POSTINGS = 4_000_000  # a shard with very long documents ends earlier
 BLOCK = 64                  # documents per block
+COMMON = 256                # terms whose impacts are held for every document of a shard
+TOGETHER = 64               # queries that search a shard side by side
+PAIRS = 1024                # queries with documents that are scored exactly at a time
+ROUGH = 1e-4                # how far single precision may be off, at most
 QUERY_TERMS = 2_000_000     # distinct terms of the queries that are sent out together, about
 PARTS = ["ids", "lengths", "terms", "ends", "docs", "counts"]
 TYPES = ["<i8", "<i4", "<u8", "<i8", "<i4", "<i4"]
@@ -89,6 +95,32 @@ def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) + np.repeat(starts - before, sizes)
 
 
+@dataclass
+class Weights:
+    """Queries as weighted terms, given by their places in ``distinct``.
+
+    Those of query q are ``terms[ends[q]:ends[q + 1]]``.  ``common`` are the terms that most
+    documents hold, ``columns`` their numbers (-1 for all other terms).
+    """
+    distinct: np.ndarray
+    common: np.ndarray
+    columns: np.ndarray
+    terms: np.ndarray
+    weights: np.ndarray
+    ends: np.ndarray
+
+    @classmethod
+    def of(cls, block: QueryBlock, frequency: np.ndarray, n_docs: int) -> Weights:
+        distinct = block.distinct()
+        terms = np.searchsorted(distinct, np.concatenate(block.terms))
+        rarity = np.log(1 + (n_docs - frequency + 0.5) / (frequency + 0.5))
+        common = np.sort(np.argsort(-frequency, kind="stable")[:COMMON])
+        columns = np.full(len(distinct), -1)
+        columns[common] = np.arange(len(common))
+        return cls(distinct, common, columns, terms, np.concatenate(block.counts) * rarity[terms],
+                   np.cumsum([0, *map(len, block.terms)]))
+
+
 def best_of(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The k highest scores with their ids, ties by smaller id."""
     order = np.lexsort((ids, -scores))[:k]
@@ -98,47 +130,69 @@ def best_of(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np
 class Shard:
     """One shard, ready for searching; ``mean`` is the mean length of all documents."""
 
-    def __init__(self, row: dict, mean: float) -> None:
-        self.ids, lengths, self.terms, ends, self.docs, counts = (
+    def __init__(self, row: dict, mean: float, queries: Weights) -> None:
+        self.ids, lengths, terms, ends, self.docs, counts = (
             np.frombuffer(row[p], t) for p, t in zip(PARTS, TYPES))
         norm = K1 * (1 - B + B * lengths / max(mean, 1e-9))
         self.impacts = counts * (K1 + 1) / (counts + norm[self.docs])
-        term = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
-        place = term * (len(self.ids) // BLOCK + 1) + self.docs // BLOCK
-        # One entry for each term and block: its postings and their highest impact.
-        self.starts = np.flatnonzero(np.diff(place, prepend=-1))
-        self.sizes = np.diff(self.starts, append=len(place))
-        self.blocks = self.docs[self.starts] // BLOCK
-        self.tops = np.maximum.reduceat(self.impacts, self.starts) if len(place) else self.impacts
-        self.entries = np.searchsorted(term[self.starts], np.arange(len(ends) + 1))
-
-    def search(self, terms: np.ndarray, weights: np.ndarray, k: int,
-               least: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the shard's best k documents that reach ``least``, ties by smaller id."""
-        at = np.minimum(np.searchsorted(self.terms, terms), max(len(self.terms) - 1, 0))
-        known = self.terms[at] == terms if len(self.terms) else np.zeros(len(terms), bool)
-        at, weights = at[known], weights[known]
-        sizes = self.entries[at + 1] - self.entries[at]
-        entries, weight = _ranges(self.entries[at], sizes), np.repeat(weights, sizes)
-        blocks = self.blocks[entries]
-        bounds = np.bincount(blocks, weight * self.tops[entries], len(self.ids) // BLOCK + 1)
-        order = np.argsort(-bounds, kind="stable")
-        scores = np.zeros(len(self.ids))
-        done, step = 0, 4
-        # Bounds and scores are added up in different orders, hence the small allowance.
-        while done < len(order) and bounds[order[done]] > 0 and bounds[order[done]] >= least * (1 - 1e-9):
-            taken = np.zeros(len(bounds), bool)
-            taken[order[done:done + step]] = True
-            own = taken[blocks]
-            chosen = entries[own]
-            postings = _ranges(self.starts[chosen], self.sizes[chosen])
-            scores += np.bincount(self.docs[postings], np.repeat(weight[own], self.sizes[chosen])
-                                  * self.impacts[postings], len(scores))
-            done, step = done + step, step * 4
-            if len(scores) > k:
-                least = max(least, np.partition(scores, -k)[-k])
-        best = np.flatnonzero((scores >= least) & (scores > 0))
-        return best_of(self.ids[best], scores[best], k)
+        sizes = np.diff(ends, prepend=0)
+        # Copies share a row: the sum of their terms' hashes, each times an odd number for its count.
+        content = np.zeros(len(self.ids), np.uint64)
+        np.add.at(content, self.docs, np.repeat(terms, sizes) * (2 * counts.astype(np.uint64) + np.uint64(1)))
+        _, first, group = np.unique(content, return_index=True, return_inverse=True)
+        self.alike = first[group]
+        # Where the postings of the queries' terms start, and how many there are.
+        at = np.searchsorted(terms, queries.distinct)
+        terms, sizes, ends = (np.append(a, a.dtype.type(0)) for a in (terms, sizes, ends))
+        self.sizes = np.where(terms[at] == queries.distinct, sizes[at], 0)
+        self.starts = ends[at] - self.sizes
+        columns = np.repeat(np.arange(len(queries.common)), self.sizes[queries.common])
+        postings = _ranges(self.starts[queries.common], self.sizes[queries.common])
+        self.common = np.zeros((len(self.ids), len(queries.common)))
+        self.common[self.docs[postings], columns] = self.impacts[postings]
+        self.rough = self.common.astype(np.float32)
+        self.tops = np.maximum.reduceat(self.rough, np.arange(0, len(self.ids), BLOCK), axis=0)
+
+    def search(self, queries: Weights, start: int, end: int, k: int,
+               least: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query, document id and score of all that may be among the best k of queries start to end.
+
+        ``least`` is the score that each query's documents have to reach.
+        """
+        n, size = end - start, len(self.ids)
+        own = slice(queries.ends[start], queries.ends[end])
+        terms, weight = queries.terms[own], queries.weights[own]
+        query, column = np.repeat(np.arange(n), np.diff(queries.ends[start:end + 1])), queries.columns[terms]
+        weights = np.zeros((n, len(queries.common)))
+        weights[query[column >= 0], column[column >= 0]] = weight[column >= 0]
+        sizes = np.where(column < 0, self.sizes[terms], 0)
+        postings = _ranges(self.starts[terms], sizes)
+        places = np.repeat(query * size, sizes) + self.docs[postings]
+        rare = np.bincount(places, np.repeat(weight, sizes) * self.impacts[postings], n * size)
+        rare = rare.astype(float, copy=False).reshape(n, size)  # without postings they are integers
+        rough = weights.astype(np.float32)
+        # Bounds and rough scores are in single precision, hence the allowance.
+        least = least * (1 - ROUGH)
+        edges = np.arange(0, size, BLOCK)
+        bounds = np.maximum.reduceat(rare, edges, axis=1) + rough @ self.tops.T
+        scores = np.zeros((n, size), np.float32)
+        for block, edge in enumerate(edges):
+            able = np.flatnonzero(bounds[:, block] >= least)
+            if len(able):
+                docs = slice(edge, edge + BLOCK)
+                scores[able, docs] = rare[able, docs] + rough[able] @ self.rough[docs].T
+        able = (scores >= least[:, None]) & (scores > 0)
+        many = np.flatnonzero(able.sum(axis=1) > k)
+        if len(many):
+            able[many] &= scores[many] >= np.partition(scores[many], -k, axis=1)[:, -k, None] * (1 - ROUGH)
+        query, docs = np.nonzero(able)
+        # Copies get one exact score, always added up in the same order, so that equal texts tie.
+        pairs, group = np.unique(query * size + self.alike[docs], return_inverse=True)
+        exact = rare.ravel()[pairs]
+        for part in range(0, len(pairs), PAIRS):
+            row, doc = np.divmod(pairs[part:part + PAIRS], size)
+            exact[part:part + PAIRS] += (weights[row] * self.common[doc]).sum(axis=1)
+        return query, self.ids[docs], exact[group]
 
 
 @dataclass
@@ -184,23 +238,27 @@ def _document_frequencies(index: DataFrame, block: QueryBlock) -> np.ndarray:
 
 
 def _search_block(index: DataFrame, block: QueryBlock, n_docs: int, mean: float, k: int) -> DataFrame:
-    frequency = _document_frequencies(index, block)
-    rarity = np.log(1 + (n_docs - frequency + 0.5) / (frequency + 0.5))
-    distinct = block.distinct()
-    shared = index.sparkSession.sparkContext.broadcast(
-        [(i, t, c * rarity[np.searchsorted(distinct, t)]) for i, t, c in zip(block.ids, block.terms, block.counts)])
+    weights = Weights.of(block, _document_frequencies(index, block), n_docs)
+    shared = index.sparkSession.sparkContext.broadcast((block.ids, weights))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The best so far for each query; the k-th of them is what the next shard has to reach.
-        best = [(np.empty(0, np.int64), np.empty(0))] * len(shared.value)
+        numbers, queries = shared.value
+        best, least = [(np.empty(0, np.int64), np.empty(0))] * len(numbers), np.zeros(len(numbers))
         for batch in batches:
             for row in range(batch.num_rows):
-                shard = Shard({p: batch.column(p)[row].as_py() for p in PARTS}, mean)
-                for n, (_, terms, weights) in enumerate(shared.value):
-                    ids, scores = best[n]
-                    found = shard.search(terms, weights, k, scores[-1] if len(scores) == k else 0.0)
-                    best[n] = best_of(np.append(ids, found[0]), np.append(scores, found[1]), k)
-        queries = np.repeat([i for i, *_ in shared.value], [len(ids) for ids, _ in best])
+                shard = Shard({p: batch.column(p)[row].as_py() for p in PARTS}, mean, queries)
+                for start in range(0, len(numbers), TOGETHER):
+                    end = min(start + TOGETHER, len(numbers))
+                    query, ids, scores = shard.search(queries, start, end, k, least[start:end])
+                    edges = np.searchsorted(query, np.arange(end - start + 1))
+                    for n in np.flatnonzero(np.diff(edges)):
+                        found = slice(edges[n], edges[n + 1])
+                        known = best[start + n]
+                        best[start + n] = best_of(np.append(known[0], ids[found]), np.append(known[1], scores[found]), k)
+                        if len(best[start + n][0]) == k:
+                            least[start + n] = best[start + n][1][-1]
+        queries = np.repeat(numbers, [len(ids) for ids, _ in best])
         yield pa.RecordBatch.from_arrays(
             [pa.array(queries, pa.int64()), pa.array(np.concatenate([ids for ids, _ in best])),
              pa.array(np.concatenate([scores for _, scores in best]))], names=["query_id", "doc_id", "score"])

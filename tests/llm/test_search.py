@@ -2,6 +2,7 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from quotaflow.llm import search as S
@@ -54,6 +55,25 @@ def test_short_queries_and_many_blocks(spark):
             plain_search(docs, queries))
 
 
+def test_a_shard_is_searched_by_many_queries_at_once(spark, monkeypatch):
+    monkeypatch.setattr(S, "COMMON", 3)  # so that both ways of adding up are used
+    docs = [(i, " ".join(f"w{i % 50 * p % 97}" for p in range(1, 4 + i % 25))) for i in range(400)]  # eight copies each
+    row = S.build_index(spark.createDataFrame(docs, "doc_id long, text string").coalesce(1)
+                        .selectExpr("doc_id", "cast(text as binary) text")).first().asDict()
+    found = [S.text_terms(t.encode()) for _, t in docs]
+    block = S.QueryBlock([i for i, _ in docs[:60]], [t for t, *_ in found[:60]], [c for _, c, _ in found[:60]])
+    frequency = np.array([sum(term in t for t, *_ in found) for term in block.distinct()])
+    shard_queries = S.Weights.of(block, frequency, len(docs))
+    shard = S.Shard(row, np.mean([n for *_, n in found]), shard_queries)
+    query, ids, scores = shard.search(shard_queries, 0, 60, 10, np.zeros(60))
+    want = plain_search(docs, docs[:60])
+    for q in range(60):
+        best = S.best_of(ids[query == q], scores[query == q], 10)
+        assert best[0].tolist() == [i for i, _ in want[q]]  # copies tie exactly: the smaller ids stay
+        assert best[1] == pytest.approx([s for _, s in want[q]])
+    assert len(shard.search(shard_queries, 0, 60, 10, np.full(60, 1e6))[0]) == 0
+
+
 def test_odd_rows(spark, odd, no_rows):
     queries = spark.createDataFrame([(1, "plain text about"), (2, "row"), (None, "row")], "query_id int, text string")
     docs = [(r.doc_id, r.text) for r in odd.collect()]
