@@ -47,25 +47,26 @@ def crossings(records: DataFrame, sums: DataFrame, limits: DataFrame) -> DataFra
                .rowsBetween(Window.unboundedPreceding, -1))
     files = files.join(sums.select("customer_id", *(F.col(u).alias(f"_{u}") for u in USED)), "customer_id", "left")
 
-    def by_service(rows: DataFrame, used: dict[str, dict[str, Column]], *more: str) -> DataFrame:
-        return rows.select("customer_id", "received_at", "file_name", *more, F.inline(F.array(*(
-            F.struct(F.lit(name).alias("service"), *(c.cast("decimal(20,2)").alias(k) for k, c in columns.items()))
-            for name, columns in used.items()))))
+    def of_service(columns: dict[str, Column]) -> Column:
+        """The value that belongs to the row's service."""
+        return F.coalesce(*(F.when(F.col("service") == name, c) for name, c in columns.items())).cast("decimal(20,2)")
 
+    # Rows take the services of the other side, so none is repeated before it is joined.
     zero = F.lit(0)
-    files = files.withColumns({
-        f"_{u}": F.coalesce(F.col(f"_{u}"), zero) + F.coalesce(F.sum(u).over(earlier), zero) for u in USED})
-    files = by_service(files, {name: {"before": F.col(f"_{u}"), "in_file": F.col(u)}
-                               for name, (u, _) in SERVICES.items()})
-    reached = files.join(limits, ["customer_id", "service"]).where(
-        "before < allowance AND before + in_file >= allowance").drop("in_file")
-    lines = by_service(records, {name: {"amount": F.col(u)} for name, (u, _) in SERVICES.items()},
-                       "stat_id", "line_no")
+    before = {name: F.coalesce(F.col(f"_{u}"), zero) + F.coalesce(F.sum(u).over(earlier), zero)
+              for name, (u, _) in SERVICES.items()}
+    files = files.select("*", *(c.alias(f"before_{name}") for name, c in before.items()))
+    reached = (files.join(limits, "customer_id")
+               .select("customer_id", "received_at", "file_name", "tariff_id", "service", "allowance",
+                       of_service({name: F.col(f"before_{name}") for name in SERVICES}).alias("before"),
+                       of_service({name: F.col(u) for name, (u, _) in SERVICES.items()}).alias("in_file"))
+               .where("before < allowance AND before + in_file >= allowance").drop("in_file"))
+    lines = (records.join(reached, ["customer_id", "received_at", "file_name"])
+             .withColumn("amount", of_service({name: F.col(u) for name, (u, _) in SERVICES.items()})))
     so_far = (Window.partitionBy("customer_id", "tariff_id", "service").orderBy("line_no")
               .rowsBetween(Window.unboundedPreceding, 0))
     used = (F.col("before") + F.sum("amount").over(so_far)).cast("decimal(20,2)")
-    return (lines.join(reached, ["customer_id", "received_at", "file_name", "service"])
-            .withColumn("used", used).where("used >= allowance AND used - amount < allowance")
+    return (lines.withColumn("used", used).where("used >= allowance AND used - amount < allowance")
             .select("customer_id", "tariff_id", "service", "stat_id", "file_name", "line_no", "received_at",
                     "used", "allowance"))
 

@@ -2,6 +2,7 @@
 
 import tempfile
 from datetime import datetime, timedelta
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -70,3 +71,18 @@ def test_repeats_are_dropped_within_the_time_and_state_stays_small(spark):
     assert kept == [(1, "f0.csv"), (2, "f0.csv"), (2, "f1.csv"), (3, "f0.csv"), (3, "f31.csv"),
                     (4, "f30.csv"), (5, "f62.csv")]
     assert queries[0].lastProgress["stateOperators"][0]["numRowsTotal"] <= 2
+
+
+def test_lines_are_joined_before_they_are_repeated_per_service(spark):
+    day = datetime(2025, 9, 1)
+    records = spark.createDataFrame(
+        [(n, 7, Decimal(3), 1, 2, day, "f.csv", n) for n in range(1, 5)],
+        "stat_id long, customer_id long, data_usage decimal(10,2), minute_usage int, sms_usage int, "
+        "received_at timestamp, file_name string, line_no long")
+    limits = spark.createDataFrame([(7, 1, "data", 6), (7, 1, "minutes", 50), (7, 2, "sms", 7)],
+                                   "customer_id long, tariff_id int, service string, allowance long")
+    sums = records.where("stat_id = 1").select("customer_id", *crossings.USED)
+    found = crossings.crossings(records.where("stat_id > 1"), sums, limits)
+    assert sorted((r.tariff_id, r.service, r.stat_id, r.used) for r in found.collect()) == [
+        (1, "data", 2, 6), (2, "sms", 4, 8)]
+    assert "Generate" not in found._jdf.queryExecution().optimizedPlan().toString()
