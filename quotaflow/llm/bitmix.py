@@ -1,96 +1,77 @@
-"""A bit-by-bit text predictor: hashed contexts mixed by gated logistic weights.
+"""A bit-by-bit text predictor: byte contexts mixed by gated logistic weights.
 
-Every predictor counts which bit followed its own context.  The counts give log-odds, which
-are added up with weights.  How often the longest context was seen decides which set of weights
-is used.  A last table corrects the mixed probability by what really followed such predictions.
+Each byte of a text is predicted as eight bits, from the last one to five bytes before it, which
+reach back across words.  Every predictor counts which bit followed its own context.  The counts
+give log-odds, which are added up with weights.  How often the longest context was seen decides
+which set of weights is used.  A last table corrects the mixed probability by what really followed
+such predictions.
 
-Two things are predicted this way.  ``code_chances`` predicts the code of the next token, a
-hash of a few bits, from the code of the token before it.  ``BitModel`` spells tokens that the
-corpus does not hold: their bytes and a closing blank, each byte as eight bits, from the last one
-to four bytes and from all that is written of the token.
+A prediction depends on nothing but the byte and the five before it, together a gram.  So counts
+are kept, and bits predicted, once per distinct gram, and no two contexts share a count.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from zlib import crc32
 
 import numpy as np
 
-TABLE_BITS = 21   # slots per predictor, as a power of two
-PREDICTORS = 5
+PREDICTORS = 5    # one for each length of context
+SHARED = 2        # up to this length, contexts are few enough to be sent to every task
 GATES = 12
 STEPS = 49        # points of the correcting table
 REACH = 12        # its highest log-odds; the lowest are as far below 0
-MIX = np.uint64(0x9E3779B97F4A7C15)
-BATCH_BYTES = 1 << 17
-CODE_BITS = 9
-CODES = 1 << CODE_BITS
-
-
-def token_codes(tokens: list[bytes]) -> np.ndarray:
-    """The tokens' codes, the last bits of their CRC-32."""
-    return np.fromiter(map(crc32, tokens), dtype=np.int64, count=len(tokens)) & (CODES - 1)
-
-
-def token_batches(tokens: list[bytes]) -> Iterator[list[bytes]]:
-    """Tokens in pieces of bounded length (a longer single token is one piece)."""
-    sizes = np.cumsum([len(t) + 1 for t in tokens])
-    start = 0
-    while start < len(tokens):
-        done = sizes[start - 1] if start else 0
-        end = max(start + 1, int(np.searchsorted(sizes, done + BATCH_BYTES, side="right")))
-        yield tokens[start:end]
-        start = end
-
-
-class Contexts:
-    """Hashed contexts of every byte of some tokens."""
-
-    def __init__(self, tokens: list[bytes]) -> None:
-        self.data = np.frombuffer(b" ".join(tokens) + b" ", dtype=np.uint8)
-        self.lengths = np.fromiter(map(len, tokens), dtype=np.int64, count=len(tokens)) + 1
-        self.starts = np.cumsum(self.lengths) - self.lengths
-        within = np.arange(len(self.data)) - np.repeat(self.starts, self.lengths)
-        value = self.data.astype(np.uint64) + np.uint64(1)
-        context, rows = np.zeros(len(value), np.uint64), []
-        for order in range(1, PREDICTORS):
-            before = np.concatenate((np.zeros(order, np.uint64), value[:-order]))[:len(value)]
-            context = (context + np.where(within >= order, before, np.uint64(0))) * MIX
-            rows.append(context)
-        powers = np.cumprod(np.full(int(within.max()) + 1, MIX, dtype=np.uint64))
-        terms = value * powers[within]
-        sums = np.cumsum(terms) - terms
-        rows.append(sums - np.repeat(sums[self.starts], self.lengths))
-        self.rows = np.stack(rows)
-
-    def bits(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each of the eight bits: slots [predictor, byte] and the bit that follows."""
-        for bit in range(8):
-            node = ((self.data.astype(np.uint64) | np.uint64(256)) >> np.uint64(8 - bit)) * np.uint64(0xC2B2AE3D27D4EB4F)
-            mixed = (self.rows ^ node) * MIX
-            mixed = (mixed ^ (mixed >> np.uint64(31))) * MIX
-            yield (mixed >> np.uint64(64 - TABLE_BITS)).astype(np.int64), (self.data >> (7 - bit)) & 1
-
-
-def new_table() -> np.ndarray:
-    """An empty table of occurrences [predictor, slot, bit]."""
-    return np.zeros((PREDICTORS, 1 << TABLE_BITS, 2), np.float32)
-
-
-def count_bits(table: np.ndarray, tokens: list[bytes]) -> None:
-    """Add the tokens' bits to ``table``."""
-    flat = table.reshape(PREDICTORS, -1)
-    for part in token_batches(tokens):
-        for slots, ones in Contexts(part).bits():
-            for k in range(PREDICTORS):
-                np.add.at(flat[k], 2 * slots[k] + ones, np.float32(1))
-
-
-def _entries(slots: np.ndarray) -> np.ndarray:
-    """Places of the slots in a table of all predictors laid out in one row."""
-    return slots + (np.arange(PREDICTORS) << TABLE_BITS)[:, None]
+PLACES = 1 << 14  # predictions after which the weights move
+START = b"\t" * 7  # before a text; neither this nor the end occurs in a word
+END = b"\n"
+
+
+def context_mask(length: int) -> int:
+    """The bits of a gram that hold its last byte and ``length`` bytes before."""
+    return (1 << 8 * (length + 1)) - 1
+
+
+def text_grams(words: list[bytes]) -> np.ndarray:
+    """One gram for each byte of a text, its end included; single blanks part the words."""
+    text = START + b" ".join(words) + END
+    eight = np.ndarray(len(text) - 7, ">u8", text, strides=(1,))
+    return (eight & np.uint64(context_mask(PREDICTORS))).astype(np.int64)
+
+
+def _totals(groups: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each place the sum of ``counts`` over its group; equal groups stand side by side."""
+    starts = np.flatnonzero(np.diff(groups, prepend=-1))
+    return np.repeat(np.add.reduceat(counts, starts), np.diff(starts, append=len(groups)))
+
+
+def _bit_counts(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """How often 0 and 1 followed at each bit of sorted contexts with their byte [bit, key, 0 or 1]."""
+    found = np.empty((8, len(keys), 2), np.float32)
+    both = _totals(keys >> 8, counts)
+    for bit in range(8):
+        same = _totals(keys >> (7 - bit), counts)
+        ones = (keys >> (7 - bit)) & 1 == 1
+        found[bit] = np.stack([np.where(ones, both - same, same), np.where(ones, same, both - same)], axis=-1)
+        both = same
+    return found
+
+
+def gram_bits(grams: np.ndarray, counts: np.ndarray,
+              shared: tuple[np.ndarray, np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each of the eight bits: what followed [predictor, gram, 0 or 1] and the gram's own bit.
+
+    ``grams`` must hold all that have the same SHARED + 1 bytes before the last.  ``shared`` are the
+    shorter contexts of all grams, with their counts.
+    """
+    tables = []
+    for length in range(1, PREDICTORS + 1):
+        mask = context_mask(length)
+        all_keys, times = shared if length <= SHARED else (grams, counts)
+        keys, places = np.unique(all_keys & mask, return_inverse=True)
+        tables.append((_bit_counts(keys, np.bincount(places, times)), np.searchsorted(keys, grams & mask)))
+    for bit in range(8):
+        yield np.stack([table[bit][places] for table, places in tables]), (grams >> (7 - bit)) & 1
 
 
 def _odds(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
@@ -133,9 +114,9 @@ class Mixer:
     hits: np.ndarray
 
     @classmethod
-    def new(cls, predictors: int = PREDICTORS) -> Mixer:
-        curve = np.tile(np.eye(predictors), (GATES, 1, 1))
-        return cls(curve, curve @ np.full(predictors, 1 / predictors), np.zeros((GATES, STEPS, 2)))
+    def new(cls) -> Mixer:
+        curve = np.tile(np.eye(PREDICTORS), (GATES, 1, 1))
+        return cls(curve, curve @ np.full(PREDICTORS, 1 / PREDICTORS), np.zeros((GATES, STEPS, 2)))
 
     def weights(self) -> np.ndarray:
         return np.linalg.solve(self.curve, self.pull[..., None])[..., 0]
@@ -144,7 +125,7 @@ class Mixer:
         steps = _sigmoid(np.linspace(-REACH, REACH, STEPS))
         return Blend(self.weights(), (self.hits[..., 1] + 20 * steps) / (self.hits.sum(axis=-1) + 20))
 
-    def update(self, counts: np.ndarray, ones: np.ndarray, times: np.ndarray | None = None) -> None:
+    def update(self, counts: np.ndarray, ones: np.ndarray, times: np.ndarray) -> None:
         """Predict bits, then move the weights towards what followed (an online Newton step).
 
         ``counts`` [predictor, place, bit] already holds these bits, so each is first taken out:
@@ -158,9 +139,7 @@ class Mixer:
         met = (gates * STEPS + _place(total)) * 2 + ones.astype(np.int64)
         self.hits += np.bincount(met, times, self.hits.size).reshape(self.hits.shape)
         chance = _sigmoid(total)
-        miss, bend = ones - chance, np.maximum(chance * (1 - chance), 1e-4)
-        if times is not None:
-            miss, bend = miss * times, bend * times
+        miss, bend = (ones - chance) * times, np.maximum(chance * (1 - chance), 1e-4) * times
         order = np.argsort(gates.astype(np.int8), kind="stable")
         ends = np.cumsum(np.bincount(gates, minlength=GATES))
         odds, miss, bend = odds[:, order], miss[order], bend[order]
@@ -171,60 +150,20 @@ class Mixer:
             self.curve[gate] += (x * bend[start:end]) @ x.T
         self.pull = (self.curve @ w[..., None])[..., 0] + slope
 
-    def learn(self, table: np.ndarray, tokens: list[bytes]) -> None:
-        """Learn from the spelling of tokens that ``table`` counts."""
-        flat = table.reshape(-1, 2)
-        for part in token_batches(tokens):
-            for slots, ones in Contexts(part).bits():
-                self.update(flat[_entries(slots)], ones.astype(np.float32))
-
-
-@dataclass
-class BitModel:
-    """What spelling needs: log-odds and gate per slot, and how to blend them."""
-    odds: np.ndarray
-    gates: np.ndarray
-    blend: Blend
-
-    @classmethod
-    def build(cls, table: np.ndarray, mixer: Mixer) -> BitModel:
-        odds = np.empty(table.shape[:2], np.float32)
-        for k, counts in enumerate(table):  # one predictor at a time keeps the memory low
-            odds[k] = _odds(counts[:, 0], counts[:, 1])
-        return cls(odds, _gate(table[-1].sum(axis=-1)).astype(np.int8), mixer.blend())
-
-    def log10(self, tokens: list[bytes]) -> np.ndarray:
-        """log10 probability of each token's spelling, its closing blank included."""
-        found, odds = [np.empty(0)], self.odds.ravel()
-        for part in token_batches(tokens):
-            contexts = Contexts(part)
-            logs = np.zeros(len(contexts.data))
-            for slots, ones in contexts.bits():
-                chance = self.blend.chance(odds[_entries(slots)], self.gates[slots[-1]])
-                logs += np.log10(np.where(ones == 1, chance, 1 - chance))
-            found.append(np.add.reduceat(logs, contexts.starts))
-        return np.concatenate(found)
-
-
-def code_chances(pairs: np.ndarray) -> np.ndarray:
-    """log10 probability of each code after each other, from how often they met [before, code].
-
-    One predictor knows the bits of the code so far, the other the code before as well.  Both
-    count exactly, and the chances of all codes after the same one add up to 1.
-    """
-    mixer, levels = Mixer.new(2), []
-    for bit in range(CODE_BITS):
-        after = pairs.reshape(CODES, 1 << bit, 2, -1).sum(axis=-1).astype(float)
-        levels.append(np.stack([np.broadcast_to(after.sum(axis=0), after.shape), after]))
-    for start in range(0, CODES, 64):
-        for level in levels:
-            counts = level[:, start:start + 64].reshape(2, -1, 2)
-            for one in (0, 1):
-                mixer.update(counts, np.full(counts.shape[1], one, np.float32), counts[1, :, one])
-    blend, logs = mixer.blend(), np.zeros((CODES, CODES))
-    for level in levels:
-        counts = level.reshape(2, -1, 2)
-        chance = blend.chance(_odds(counts[..., 0], counts[..., 1]), _gate(counts[1].sum(axis=-1)))
-        both = np.log10(np.stack([1 - chance, chance], axis=-1)).reshape(CODES, -1)
-        logs += np.repeat(both, CODES // both.shape[1], axis=1)
+    def learn(self, grams: np.ndarray, counts: np.ndarray, shared: tuple[np.ndarray, np.ndarray]) -> None:
+        """Learn from every occurrence of ``grams``, taken as ``gram_bits`` takes them."""
+        known = np.flatnonzero(counts)
+        for followed, ones in gram_bits(grams, counts, shared):
+            for start in range(0, len(known), PLACES):
+                at = known[start:start + PLACES]
+                self.update(followed[:, at], ones[at].astype(np.float32), counts[at])
+
+
+def gram_log10(grams: np.ndarray, counts: np.ndarray, shared: tuple[np.ndarray, np.ndarray],
+               blend: Blend) -> np.ndarray:
+    """log10 probability of each gram's last byte after the bytes before it."""
+    logs = np.zeros(len(grams))
+    for followed, ones in gram_bits(grams, counts, shared):
+        chance = blend.chance(_odds(followed[..., 0], followed[..., 1]), _gate(followed[-1].sum(axis=-1)))
+        logs += np.log10(np.where(ones == 1, chance, 1 - chance))
     return logs

@@ -1,13 +1,11 @@
 """How likely documents are under a language model learned from the corpus itself.
 
-A token's probability has three parts.  The token before it says how likely each code is (a few
-hashed bits, see ``bitmix``).  Within its code, a token of the corpus counts by how often it
-occurs there, so what the model knows grows with the corpus.  Tokens that the corpus does not
-hold share what the discounted counts leave over and are spelled out byte by byte.
-
-The second and third part are found once per distinct token.  Documents are then summed up in two
-steps: the most frequent tokens, a bounded number, are sent to the texts; every other token
-travels to its score in a join that has no frequent keys left.
+The model predicts every byte of a text, bit by bit, from the bytes before it (see ``bitmix``).
+A prediction depends on a gram: the byte and the few before it.  Grams are counted in Spark, so
+what the model knows grows with the corpus, and each distinct gram is predicted once.
+
+Documents are then summed up in two steps: the most frequent tokens and grams, a bounded number,
+are sent to the texts; all others travel to their scores in joins that have no frequent keys left.
 """
 
 from __future__ import annotations
@@ -26,172 +24,147 @@ from quotaflow.llm import bitmix
 from quotaflow.llm.texts import read_documents, utf8
 from quotaflow.session import scratch_path
 
-FREQUENT = 100_000  # tokens sent to every task
-PIECE = 1 << 13     # table entries per row while tables are added up
-HELD = 1 << 20      # tokens whose codes are held before they are counted
-END = b""           # the token that closes a text; no word is empty
+FREQUENT = 100_000         # tokens sent to every task
+FREQUENT_GRAMS = 1 << 21   # grams sent to every task, at most
+HELD = 1 << 23             # bytes whose grams are held before they are counted
+BLOCK = 100_000            # grams predicted together, about
+MIX = np.uint64(0x9E3779B97F4A7C15)
+END = b""                  # the token that closes a text; no word is empty
 
 
 def text_tokens(text: bytes) -> list[bytes]:
     return [*text.lower().split(), END]
 
 
-def code_pairs(codes: np.ndarray) -> np.ndarray:
-    """Places of (code before, code) in a table of all pairs; a text follows another one's end."""
-    before = np.concatenate((bitmix.token_codes([END]), codes[:-1]))
-    return before * bitmix.CODES + codes
-
-
 def count_tokens(docs: DataFrame) -> DataFrame:
-    """(token, pair, trained, met): how often each token and each pair of codes occurs.
+    """(token, trained, met): how often each token occurs in training texts and in all texts.
 
-    ``trained`` counts training texts, ``met`` all texts; pairs are counted in training texts
-    only.  Rows hold a token or a pair.  docs: text, held_out.
+    docs: text, held_out.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs, held, size = np.zeros(bitmix.CODES ** 2, np.int64), [], 0
         for batch in batches:
             trained, met = Counter(), Counter()
             for text, held_out in zip(batch.column(0), batch.column(1).to_pylist()):
-                tokens = text_tokens(text.as_py())
-                (met if held_out else trained).update(tokens)
-                if not held_out:
-                    held.append(code_pairs(bitmix.token_codes(tokens)))
-                    size += len(tokens)
-                if size > HELD:
-                    pairs += np.bincount(np.concatenate(held), minlength=len(pairs))
-                    held, size = [], 0
+                (met if held_out else trained).update(text_tokens(text.as_py()))
             tokens = list(trained.keys() | met.keys())
             counts = [trained[t] for t in tokens]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(tokens, pa.binary()), pa.nulls(len(tokens), pa.int32()), pa.array(counts, pa.int64()),
+                [pa.array(tokens, pa.binary()), pa.array(counts, pa.int64()),
                  pa.array([n + met[t] for n, t in zip(counts, tokens)], pa.int64())],
-                names=["token", "pair", "trained", "met"])
-        if held:
-            pairs += np.bincount(np.concatenate(held), minlength=len(pairs))
-        found = np.flatnonzero(pairs)
-        counts = pa.array(pairs[found])
-        yield pa.RecordBatch.from_arrays(
-            [pa.nulls(len(found), pa.binary()), pa.array(found, pa.int32()), counts, counts],
-            names=["token", "pair", "trained", "met"])
-    return (docs.select("text", "held_out")
-            .mapInArrow(run, "token binary, pair int, trained bigint, met bigint")
-            .groupBy("token", "pair").agg(F.sum("trained").alias("trained"), F.sum("met").alias("met")))
+                names=["token", "trained", "met"])
+    return (docs.select("text", "held_out").mapInArrow(run, "token binary, trained bigint, met bigint")
+            .groupBy("token").agg(F.sum("trained").alias("trained"), F.sum("met").alias("met")))
 
 
-def _bit_table(tokens: DataFrame) -> np.ndarray:
-    """The spelling predictors' counts over distinct tokens; their size is fixed by TABLE_BITS."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = None
-        for batch in batches:
-            table = bitmix.new_table() if table is None else table
-            bitmix.count_bits(table, batch.column(0).to_pylist())
-        if table is not None:
-            pieces = table.reshape(-1, PIECE)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(range(len(pieces)), pa.int32()), pa.array([p.astype("<f4").tobytes() for p in pieces])],
-                names=["piece", "counts"])
+def count_grams(docs: DataFrame) -> DataFrame:
+    """(gram, trained, met): how often each gram occurs in training texts and in all texts.
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, piece = np.zeros(PIECE), None
-        for batch in batches:
-            piece = batch.column("piece")[:1]
-            for counts in batch.column("counts"):
-                total += np.frombuffer(counts.as_py(), "<f4")
-        yield pa.RecordBatch.from_arrays([piece, pa.array([total.astype("<f4").tobytes()])],
-                                         names=["piece", "counts"])
-    schema = "piece int, counts binary"
-    table = np.zeros((bitmix.PREDICTORS * (2 << bitmix.TABLE_BITS) // PIECE, PIECE), np.float32)
-    pieces = tokens.mapInArrow(run, schema).groupBy("piece").applyInArrow(add, schema)
-    for row in pieces.toLocalIterator():  # never two whole tables in the driver
-        table[row.piece] = np.frombuffer(row.counts, "<f4")
-    return table.reshape(bitmix.PREDICTORS, 1 << bitmix.TABLE_BITS, 2)
-
-
-def train_spelling(tokens: DataFrame) -> bitmix.BitModel:
-    """The spelling model of a table of distinct tokens (token)."""
-    table = _bit_table(tokens)
-    shared = tokens.sparkSession.sparkContext.broadcast(table)
+    docs: text, held_out.
+    """
+    def counted(held: list[np.ndarray], held_out: bool) -> pa.RecordBatch:
+        grams, met = np.unique(np.concatenate(held), return_counts=True)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(grams), pa.array(np.zeros_like(met) if held_out else met), pa.array(met)],
+            names=["gram", "trained", "met"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mixer = bitmix.Mixer.new()
+        held, sizes = ([], []), [0, 0]
         for batch in batches:
-            mixer.learn(shared.value, batch.column(0).to_pylist())
+            for text, held_out in zip(batch.column(0), batch.column(1).to_pylist()):
+                held[held_out].append(bitmix.text_grams(text_tokens(text.as_py())[:-1]))
+                sizes[held_out] += len(held[held_out][-1])
+                if sizes[held_out] > HELD:
+                    yield counted(held[held_out], held_out)
+                    held[held_out].clear()
+                    sizes[held_out] = 0
+        for held_out in (False, True):
+            if held[held_out]:
+                yield counted(held[held_out], held_out)
+    return (docs.select("text", "held_out").mapInArrow(run, "gram bigint, trained bigint, met bigint")
+            .groupBy("gram").agg(F.sum("trained").alias("trained"), F.sum("met").alias("met")))
+
+
+def _arrays(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A block's grams in order, with both counts."""
+    table = pa.Table.from_batches(batches)
+    grams, trained, met = (table[c].to_numpy() for c in ("gram", "trained", "met"))
+    order = np.argsort(grams)
+    return grams[order], trained[order], met[order]
+
+
+def score_grams(grams: DataFrame) -> DataFrame:
+    """(gram, met, model): log10 probability of each gram's last byte after those before it.
+
+    grams: gram, trained, met.  They are dealt into blocks by their last few bytes before the last
+    one, so that a block holds all that its longer contexts were followed by.
+    """
+    spark = grams.sparkSession
+    blocks = grams.count() // BLOCK + 1
+    context = F.shiftright("gram", 8).bitwiseAND(F.lit(bitmix.context_mask(bitmix.SHARED)))
+    dealt = (grams.withColumn("block", F.pmod(F.hash(context), F.lit(blocks)))
+             .repartition(blocks, "block").groupBy("block"))
+    short = (grams.groupBy(F.col("gram").bitwiseAND(F.lit(bitmix.context_mask(bitmix.SHARED))).alias("gram"))
+             .agg(F.sum("trained").alias("trained")).toArrow())  # their number is bounded by SHARED
+    shared = spark.sparkContext.broadcast((short["gram"].to_numpy(), short["trained"].to_numpy()))
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, trained, _ = _arrays(batches)
+        mixer = bitmix.Mixer.new()
+        mixer.learn(found, trained, shared.value)
         sums = np.concatenate([x.ravel() for x in (mixer.curve, mixer.pull, mixer.hits)])
         yield pa.RecordBatch.from_arrays([pa.array(range(len(sums)), pa.int32()), pa.array(sums)],
                                          names=["place", "value"])
-    # A few hundred numbers, whatever the size of the corpus.
-    sums = (tokens.mapInArrow(run, "place int, value double").groupBy("place")
+    # About a thousand numbers, whatever the size of the corpus.
+    sums = (dealt.applyInArrow(learn, "place int, value double").groupBy("place")
             .agg(F.sum("value").alias("value")).orderBy("place").collect())
-    shared.destroy()
     mixer = bitmix.Mixer.new()
     if sums:
         ends = np.cumsum([mixer.curve.size, mixer.pull.size])
         parts = np.split(np.array([r.value for r in sums]), ends)
         mixer = bitmix.Mixer(*(p.reshape(x.shape) for p, x in zip(parts, (mixer.curve, mixer.pull, mixer.hits))))
-    return bitmix.BitModel.build(table, mixer)
+    blend = mixer.blend()
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, trained, met = _arrays(batches)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(found), pa.array(met), pa.array(bitmix.gram_log10(found, trained, shared.value, blend))],
+            names=["gram", "met", "model"])
+    return dealt.applyInArrow(score, "gram bigint, met bigint, model double")
 
 
 @dataclass
-class CodeCounts:
-    """Occurrences and distinct tokens per code in training texts, and the discount of each count."""
-    total: np.ndarray
-    distinct: np.ndarray
-    discount: float
+class GramScores:
+    """Scores of frequent grams, found by hash; of grams that share a slot, the most frequent stays."""
+    grams: np.ndarray
+    scores: np.ndarray
 
     @classmethod
-    def of(cls, trained: DataFrame) -> CodeCounts:
-        rows = (trained.groupBy((F.crc32("token") % bitmix.CODES).alias("code"))
-                .agg(F.sum("trained").alias("total"), F.count("*").alias("distinct"),
-                     F.count_if(F.col("trained") == 1).alias("once"),
-                     F.count_if(F.col("trained") == 2).alias("twice")).collect())  # at most one row per code
-        total, distinct = np.zeros((2, bitmix.CODES), np.int64)
-        for r in rows:
-            total[r.code], distinct[r.code] = r.total, r.distinct
-        once, twice = sum(r.once for r in rows), sum(r.twice for r in rows)
-        return cls(total, distinct, min(max(once / max(once + 2 * twice, 1), 0.1), 0.9))
-
-    def log10(self, tokens: list[bytes], counts: np.ndarray, spelling: bitmix.BitModel) -> np.ndarray:
-        """log10 probability of each token among those of its code; ``counts`` 0: not in training texts.
-
-        New tokens are taken to fall evenly on all codes.
-        """
-        codes = bitmix.token_codes(tokens)
-        share, new = counts - self.discount, np.flatnonzero(counts == 0)
-        share[new] = self.discount * self.distinct[codes[new]] + 1
-        logs = np.log10(share / (self.total[codes] + 1))
-        logs[new] += np.minimum(spelling.log10([tokens[k] for k in new]) + np.log10(bitmix.CODES), 0)
-        return logs
-
-
-def _score_tokens(tokens: DataFrame, spelling: bitmix.BitModel, codes: CodeCounts, path: str) -> DataFrame:
-    """(token, met, known, base, model): log10 probabilities of every distinct token.
-
-    ``model`` is the probability among the tokens of the same code.  The scores are stored at
-    ``path``, after which no task needs the model any more.
-    """
-    shared = tokens.sparkSession.sparkContext.broadcast(spelling)
-    below = codes.total.sum() + 0.1 * (codes.distinct.sum() + 1)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts = batch.column(1).to_numpy()
-            scores = codes.log10(batch.column(0).to_pylist(), counts, shared.value)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(2), pa.array((counts > 0).astype(np.int64)),
-                 pa.array(np.log10((counts + 0.1) / below)), pa.array(scores)],
-                names=["token", "met", "known", "base", "model"])
-    (tokens.select("token", "trained", "met")
-     .mapInArrow(run, "token binary, met bigint, known bigint, base double, model double").write.parquet(path))
-    shared.destroy()
-    return tokens.sparkSession.read.parquet(path)
-
-
-def _pair_counts(pairs: DataFrame) -> np.ndarray:
-    """Occurrences [code before, code]; their number is fixed by CODE_BITS."""
-    rows, counts = pairs.toArrow(), np.zeros(bitmix.CODES ** 2)
-    counts[rows["pair"].to_numpy()] = rows["trained"].to_numpy()
-    return counts.reshape(bitmix.CODES, bitmix.CODES)
+    def of(cls, scores: DataFrame) -> GramScores:
+        """The most frequent of ``scores`` (gram, met, model), up to FREQUENT_GRAMS."""
+        level = F.floor(F.log2("met") * 16)
+        sizes = scores.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect()  # about a thousand
+        kept = np.flatnonzero(np.cumsum([r["count"] for r in sizes]) <= FREQUENT_GRAMS)
+        least = sizes[kept[-1]].level if len(kept) else 1 << 20
+        top = scores.where(level >= least).toArrow()
+        order = np.argsort(top["met"].to_numpy(), kind="stable")
+        slots = 2 << len(order).bit_length()
+        found = cls(np.full(slots, -1), np.zeros(slots))
+        grams = top["gram"].to_numpy()[order]
+        places = found.places(grams)
+        found.grams[places] = grams
+        stays = found.grams[places] == grams
+        found.scores[places[stays]] = top["model"].to_numpy()[order][stays]
+        return found
+
+    def places(self, grams: np.ndarray) -> np.ndarray:
+        bits = len(self.grams).bit_length() - 1
+        return ((grams.astype(np.uint64) * MIX) >> np.uint64(64 - bits)).astype(np.int64)
+
+    def total(self, grams: np.ndarray) -> tuple[float, np.ndarray]:
+        """The summed scores of the grams that are found, and the other grams."""
+        places = self.places(grams)
+        found = self.grams[places] == grams
+        return float(self.scores[places[found]].sum()), grams[~found]
 
 
 def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id",
@@ -200,7 +173,7 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id",
 
     Tokens are the words with A-Z lower-cased and one end per text, which also counts as a byte.
     ``base`` adds up smoothed log10 frequencies in the texts that are not held out, ``model`` the
-    log10 probabilities of each token after the one before it, learned from the same texts.  Null
+    log10 probabilities of each byte after those before it, learned from the same texts.  Null
     and empty texts consist of their end alone.  Repeated rows are scored one by one.  No rows
     give no rows; other columns are ignored.  A task holds the tokens of one text at a time.
     """
@@ -209,51 +182,57 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id",
     path = scratch_path(spark, "tokens")
     count_tokens(texts).write.parquet(f"{path}/counts")
     counts = spark.read.parquet(f"{path}/counts")
-    tokens = counts.where("token is not null")
-    trained = tokens.where("trained > 0").select("token", "trained")
-    codes = CodeCounts.of(trained)
-    scores = _score_tokens(tokens, train_spelling(trained.select("token")), codes, f"{path}/scores")
-    top = scores.orderBy(F.desc("met"), "token").limit(FREQUENT).toArrow()
-    values = np.stack([top[c].to_numpy().astype(float) for c in ("known", "base", "model")], axis=1)
-    follows = bitmix.code_chances(_pair_counts(counts.where("pair is not null").select("pair", "trained")))
+    size = counts.agg(F.coalesce(F.sum("trained"), F.lit(0)).alias("total"),
+                      F.count_if(F.col("trained") > 0).alias("distinct")).first()
+    tokens = counts.select("token", "met", (F.col("trained") > 0).cast("bigint").alias("known"), F.log10(
+        (F.col("trained") + F.lit(0.1)) / F.lit(size.total + 0.1 * (size.distinct + 1))).alias("base"))
+    count_grams(texts).write.parquet(f"{path}/grams")
+    score_grams(spark.read.parquet(f"{path}/grams")).write.parquet(f"{path}/scores")
+    grams = spark.read.parquet(f"{path}/scores")
+    top = tokens.orderBy(F.desc("met"), "token").limit(FREQUENT).toArrow()
+    values = np.stack([top[c].to_numpy().astype(float) for c in ("known", "base")], axis=1)
     shared = spark.sparkContext.broadcast(
-        ({token.as_py(): k for k, token in enumerate(top["token"])}, values, follows.ravel()))
+        ({token.as_py(): k for k, token in enumerate(top["token"])}, values, GramScores.of(grams)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places, values, follows = shared.value
+        places, values, scores = shared.value
         for batch in batches:
             rows = []
             for text in batch.column(3):
                 text = text.as_py()
                 tokens = text_tokens(text)
                 found = np.fromiter(map(places.get, tokens, repeat(-1)), dtype=np.int64, count=len(tokens))
-                known, base, model = values[found[found >= 0]].sum(axis=0).tolist()
-                model += float(follows[code_pairs(bitmix.token_codes(tokens))].sum())
+                known, base = values[found[found >= 0]].sum(axis=0).tolist()
+                model, rare_grams = scores.total(bitmix.text_grams(tokens[:-1]))
                 rows.append((len(text) + 1, len(tokens), int(known), base, model,
-                             [tokens[k] for k in np.flatnonzero(found < 0)]))
+                             [tokens[k] for k in np.flatnonzero(found < 0)], rare_grams))
             if rows:
-                size, n, known, base, model, rare = zip(*rows)
+                size, n, known, base, model, rare, rare_grams = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
                     [*batch.columns[:3], pa.array(size, pa.int64()), pa.array(n, pa.int64()),
                      pa.array(known, pa.int64()), pa.array(base), pa.array(model),
-                     pa.array(rare, pa.list_(pa.binary()))],
-                    names=["row", "doc_id", "held_out", "n_bytes", "n_tokens", "known", "base", "model", "rare"])
+                     pa.array(rare, pa.list_(pa.binary())), pa.array(rare_grams, pa.list_(pa.int64()))],
+                    names=["row", "doc_id", "held_out", "n_bytes", "n_tokens", "known", "base", "model", "rare",
+                           "rare_grams"])
     id_type = texts.schema["doc_id"].dataType.simpleString()
     (texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", "held_out", "text")
-     .mapInArrow(run, f"row bigint, doc_id {id_type}, held_out boolean, n_bytes bigint, n_tokens bigint, "
-                      "known bigint, base double, model double, rare array<binary>")
+     .mapInArrow(run, f"row bigint, doc_id {id_type}, held_out boolean, n_bytes bigint, n_tokens bigint, known bigint, "
+                      "base double, model double, rare array<binary>, rare_grams array<bigint>")
      .write.parquet(f"{path}/documents"))
     shared.destroy()
     summed = spark.read.parquet(f"{path}/documents")
-    rest = (summed.select("row", F.explode("rare").alias("token")).join(scores, "token")
-            .groupBy(F.col("row").alias("_row"))
+    rare = (summed.select("row", F.explode("rare").alias("token")).join(tokens, "token")
+            .select("row", "known", "base", F.lit(0.0).alias("model")))
+    rare_grams = (summed.select("row", F.explode("rare_grams").alias("gram")).join(grams, "gram")
+                  .select("row", F.lit(0).cast("bigint").alias("known"), F.lit(0.0).alias("base"), "model"))
+    rest = (rare.union(rare_grams).groupBy(F.col("row").alias("_row"))
             .agg(*[F.sum(c).alias(f"_{c}") for c in ("known", "base", "model")]))
 
     def total(column: str) -> Column:
         return F.col(column) + F.coalesce(F.col(f"_{column}"), F.lit(0))
     return (summed.join(rest, F.col("row") == F.col("_row"), "left")
             .select("doc_id", "held_out", "n_bytes", "n_tokens", total("known").alias("n_known"),
-                    F.lit(int(codes.total.sum())).cast("bigint").alias("train_tokens"),
+                    F.lit(int(size.total)).cast("bigint").alias("train_tokens"),
                     total("base").alias("base"), total("model").alias("model")))
 
 

@@ -35,58 +35,81 @@ def test_documents_match_brute_force(spark, folders, monkeypatch):
     assert sum(r.total_bits for r in held) / sum(sizes[r.doc_id] for r in held) < 3.5
 
 
+def counted(texts, trained):
+    """All different grams of both, how often ``trained`` holds each, and the same as shared contexts."""
+    known = Counter(g for t in trained for g in bitmix.text_grams(t).tolist())
+    grams = np.unique(np.concatenate([bitmix.text_grams(t) for t in [*texts, *trained]]))
+    times = np.array([known[g] for g in grams.tolist()])
+    return grams, times, (grams & bitmix.context_mask(bitmix.SHARED), times)
+
+
 def plain_scores(texts, trained):
-    """log10 probability of texts whose tokens all occur in ``trained``, counted one by one."""
-    def tokens(text):
-        return [*text.lower().encode().split(), b""]
-
-    def code(token):
-        return zlib.crc32(token) % 512
-    counts = Counter(w for t in trained for w in tokens(t))
-    in_code, words_in_code = Counter(), Counter()
-    for w, n in counts.items():
-        in_code[code(w)] += n
-        words_in_code[code(w)] += 1
-    once, twice = (sum(c == n for c in counts.values()) for n in (1, 2))
-    discount = min(max(once / (once + 2 * twice), 0.1), 0.9)
-    pairs = np.zeros((512, 512))
+    """log10 probability of texts after ``trained``, bit by bit from contexts counted one by one."""
+    def bits(text):
+        data = b"\t" * 7 + b" ".join(text.lower().encode().split()) + b"\n"
+        for i in range(7, len(data)):
+            for bit in range(8):
+                contexts = [(data[i - n:i], bit, data[i] >> (8 - bit)) for n in range(1, 6)]
+                yield contexts, data[i] >> (7 - bit) & 1
+    mixer = bitmix.Mixer.new()
+    mixer.learn(*counted([], [t.lower().encode().split() for t in trained]))
+    blend, followed = mixer.blend(), Counter()
     for t in trained:
-        for before, w in zip([b"", *tokens(t)], tokens(t)):
-            pairs[code(before), code(w)] += 1
-    follows = bitmix.code_chances(pairs)
-    return [sum(follows[code(before), code(w)] + math.log10((counts[w] - discount) / (in_code[code(w)] + 1))
-                for before, w in zip([b"", *tokens(t)], tokens(t))) for t in texts]
+        followed.update((c, one) for contexts, one in bits(t) for c in contexts)
 
+    def chance(contexts):
+        counts = [(followed[c, 0], followed[c, 1]) for c in contexts]
+        odds = np.array([[math.log((one + 0.4) / (zero + 0.4))] for zero, one in counts])
+        return blend.chance(odds, np.array([min(int(math.log2(sum(counts[-1]) + 1)), 11)]))[0]
+    return [sum(math.log10(chance(c) if one else 1 - chance(c)) for c, one in bits(t)) for t in texts]
 
-def test_scores_match_a_plain_count_and_depend_on_word_order(spark):
-    trained = ["the cat sat on the mat", "a dog sat on the cat", "On the mat a dog", "on the hill"] * 20 + ["once a hill"]
-    asked = ["a dog sat on the mat", "mat the on sat dog a", "once on the hill"]
+
+def model_scores(spark, trained, asked):
     rows = [(k, t, False) for k, t in enumerate(trained)] + [(1000 + k, t, True) for k, t in enumerate(asked)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, held boolean").repartition(4)
-    got = {r.doc_id: r.model for r in likelihood.score_documents(docs, F.col("held")).collect()}
-    assert [got[1000 + k] for k in range(3)] == pytest.approx(plain_scores(asked, trained))
+    return {r.doc_id: r.model for r in likelihood.score_documents(docs, F.col("held")).collect()}
+
+
+def test_scores_match_a_plain_count_and_depend_on_word_order(spark, monkeypatch):
+    monkeypatch.setattr(likelihood, "FREQUENT_GRAMS", 40)  # so that both ways of adding up are used
+    trained = ["the cat sat on the mat", "a dog sat on the cat", "On the mat a dog", "on the hill"] * 20 + ["once a hill"]
+    asked = ["a dog sat on the mat", "mat the on sat dog a", "once on the hill"]
+    got = model_scores(spark, trained, asked)
+    assert [got[1000 + k] for k in range(3)] == pytest.approx(plain_scores(asked, trained), rel=1e-5)
     assert got[1000] > got[1001] + 2  # the same words, but nothing like them follows one another
 
 
+def test_words_depend_on_more_than_the_word_before(spark):
+    got = model_scores(spark, ["x a b", "y a c"] * 50, ["x a b", "x a c"])
+    assert got[1000] > got[1001] + 0.5
+
+
 def test_chances_of_the_next_code_add_up():
-    pairs = np.random.default_rng(3).poisson(0.2, (bitmix.CODES, bitmix.CODES)).astype(float)
+    pairs = np.random.default_rng(3).poisson(0.2, (64, 256))
     pairs[5, 7] = 1000
-    chances = 10 ** bitmix.code_chances(pairs)
-    assert chances.sum(axis=1) == pytest.approx(np.ones(bitmix.CODES))
-    assert chances[5, 7] > 10 * chances[6, 7]
-    assert 10 ** bitmix.code_chances(np.zeros_like(pairs)) == pytest.approx(np.full_like(pairs, 1 / bitmix.CODES))
+    grams = np.arange(pairs.size)  # 64 bytes before, each with every byte after it
+
+    def chances(counts, mixer):
+        return 10 ** bitmix.gram_log10(grams, counts, (grams, counts), mixer.blend()).reshape(pairs.shape)
+    mixer = bitmix.Mixer.new()
+    mixer.learn(grams, pairs.ravel(), (grams, pairs.ravel()))
+    found = chances(pairs.ravel(), mixer)
+    assert found.sum(axis=1) == pytest.approx(np.ones(64))
+    assert found[5, 7] > 10 * found[6, 7]
+    assert chances(np.zeros(pairs.size, int), bitmix.Mixer.new()) == pytest.approx(np.full(pairs.shape, 1 / 256))
 
 
 def test_spelling_chances_add_up():
     """The chances of all spellings that share a beginning stay below one."""
-    tokens = [b"alpha", b"alpine", b"beta", b""]
-    table, mixer = bitmix.new_table(), bitmix.Mixer.new()
-    bitmix.count_bits(table, tokens)
-    mixer.learn(table, tokens)
-    model = bitmix.BitModel.build(table, mixer)
-    closed = model.log10([b"alp" + bytes([b]) for b in range(256) if b != 32] + [b"alp"])
-    assert np.isfinite(closed).all() and (10 ** closed).sum() < 1
-    assert model.log10([b"alpha"]) > model.log10([b"alphq"])
+    tokens = [[b"alpha"], [b"alpine"], [b"beta"], []]
+    asked = [[b"alp" + bytes([b])] for b in range(256) if b != 32] + [[b"alp"], [b"alpha"], [b"alphq"]]
+    grams, times, shared = counted(asked, tokens)
+    mixer = bitmix.Mixer.new()
+    mixer.learn(grams, times, shared)
+    logs = bitmix.gram_log10(grams, times, shared, mixer.blend())
+    *closed, right, wrong = (logs[np.searchsorted(grams, bitmix.text_grams(t))].sum() for t in asked)
+    assert np.isfinite(closed).all() and (10 ** np.array(closed)).sum() < 1
+    assert right > wrong
 
 
 def test_odd_rows(odd, no_rows):
