@@ -12,7 +12,7 @@ are kept, and bits predicted, once per distinct gram, and no two contexts share
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +22,8 @@ SHARED = 2        # up to this length, contexts are few enough to be sent to eve
 GATES = 12
 STEPS = 49        # points of the correcting table
 REACH = 12        # its highest log-odds; the lowest are as far below 0
-PLACES = 1 << 14  # predictions after which the weights move
+ROUNDS = 4        # in which the weights are fitted
+PLACES = 1 << 14  # predictions made at once
 START = b"\t" * 7  # before a text; neither this nor the end occurs in a word
 END = b"\n"
 
@@ -103,60 +104,60 @@ def _sigmoid(odds: np.ndarray) -> np.ndarray:
 
 
 @dataclass
-class Mixer:
-    """Sums from which the weights follow; the sums of several mixers may be added.
+class Misses:
+    """How predictions with some weights differ from what followed; those of several blocks may be added.
 
-    ``curve`` [gate, predictor, predictor] holds the curvature met so far and ``pull`` its
-    product with the weights; ``hits`` [gate, step, bit] counts what followed a prediction.
+    ``curve`` [gate, predictor, predictor] and ``slope`` [gate, predictor] tell where better weights
+    lie; ``hits`` [gate, step, bit] counts what followed a prediction.
     """
     curve: np.ndarray
-    pull: np.ndarray
+    slope: np.ndarray
     hits: np.ndarray
 
     @classmethod
-    def new(cls) -> Mixer:
-        curve = np.tile(np.eye(PREDICTORS), (GATES, 1, 1))
-        return cls(curve, curve @ np.full(PREDICTORS, 1 / PREDICTORS), np.zeros((GATES, STEPS, 2)))
+    def none(cls) -> Misses:
+        return cls(np.zeros((GATES, PREDICTORS, PREDICTORS)), np.zeros((GATES, PREDICTORS)), np.zeros((GATES, STEPS, 2)))
 
-    def weights(self) -> np.ndarray:
-        return np.linalg.solve(self.curve, self.pull[..., None])[..., 0]
-
-    def blend(self) -> Blend:
-        steps = _sigmoid(np.linspace(-REACH, REACH, STEPS))
-        return Blend(self.weights(), (self.hits[..., 1] + 20 * steps) / (self.hits.sum(axis=-1) + 20))
-
-    def update(self, counts: np.ndarray, ones: np.ndarray, times: np.ndarray) -> None:
-        """Predict bits, then move the weights towards what followed (an online Newton step).
+    def add(self, weights: np.ndarray, counts: np.ndarray, ones: np.ndarray, times: np.ndarray) -> None:
+        """Predict bits and add what was missed.
 
         ``counts`` [predictor, place, bit] already holds these bits, so each is first taken out:
-        the mixer must learn how far counts can be trusted for text they do not hold.  The last
+        the weights must tell how far counts can be trusted for text they do not hold.  The last
         predictor has the longest context.  ``times`` says how often each bit occurred.
         """
         zero, one = np.maximum(counts[..., 0] - (1 - ones), 0), np.maximum(counts[..., 1] - ones, 0)
         odds, gates = _odds(zero, one), _gate(zero[-1] + one[-1])
-        w = self.weights()
-        total = (odds * w.T.astype(np.float32)[:, gates]).sum(axis=0)
+        total = (odds * weights.T.astype(np.float32)[:, gates]).sum(axis=0)
         met = (gates * STEPS + _place(total)) * 2 + ones.astype(np.int64)
         self.hits += np.bincount(met, times, self.hits.size).reshape(self.hits.shape)
         chance = _sigmoid(total)
         miss, bend = (ones - chance) * times, np.maximum(chance * (1 - chance), 1e-4) * times
-        order = np.argsort(gates.astype(np.int8), kind="stable")
-        ends = np.cumsum(np.bincount(gates, minlength=GATES))
-        odds, miss, bend = odds[:, order], miss[order], bend[order]
-        slope = np.zeros_like(self.pull)
-        for gate, (start, end) in enumerate(zip([0, *ends], ends)):
-            x = odds[:, start:end]
-            slope[gate] = x @ miss[start:end]
-            self.curve[gate] += (x * bend[start:end]) @ x.T
-        self.pull = (self.curve @ w[..., None])[..., 0] + slope
-
-    def learn(self, grams: np.ndarray, counts: np.ndarray, shared: tuple[np.ndarray, np.ndarray]) -> None:
-        """Learn from every occurrence of ``grams``, taken as ``gram_bits`` takes them."""
-        known = np.flatnonzero(counts)
-        for followed, ones in gram_bits(grams, counts, shared):
-            for start in range(0, len(known), PLACES):
-                at = known[start:start + PLACES]
-                self.update(followed[:, at], ones[at].astype(np.float32), counts[at])
+        for gate in np.unique(gates):
+            at = gates == gate
+            self.slope[gate] += odds[:, at] @ miss[at]
+            self.curve[gate] += (odds[:, at] * bend[at]) @ odds[:, at].T
+
+
+def find_misses(weights: np.ndarray, grams: np.ndarray, counts: np.ndarray,
+                shared: tuple[np.ndarray, np.ndarray]) -> Misses:
+    """What ``weights`` miss over every occurrence of ``grams``, taken as ``gram_bits`` takes them."""
+    known, misses = np.flatnonzero(counts), Misses.none()
+    for followed, ones in gram_bits(grams, counts, shared):
+        for start in range(0, len(known), PLACES):
+            at = known[start:start + PLACES]
+            misses.add(weights, followed[:, at], ones[at].astype(np.float32), counts[at])
+    return misses
+
+
+def fit(missed: Callable[[np.ndarray], Misses]) -> Blend:
+    """Weights found by Newton's method; ``missed`` gives what weights miss over all grams."""
+    weights = np.full((GATES, PREDICTORS), 1 / PREDICTORS)
+    for left in reversed(range(ROUNDS)):
+        misses = missed(weights)
+        if left:
+            weights = weights + np.linalg.solve(misses.curve + np.eye(PREDICTORS), misses.slope[..., None])[..., 0]
+    steps = _sigmoid(np.linspace(-REACH, REACH, STEPS))
+    return Blend(weights, (misses.hits[..., 1] + 20 * steps) / (misses.hits.sum(axis=-1) + 20))
 
 
 def gram_log10(grams: np.ndarray, counts: np.ndarray, shared: tuple[np.ndarray, np.ndarray],

@@ -107,22 +107,23 @@ def score_grams(grams: DataFrame) -> DataFrame:
              .agg(F.sum("trained").alias("trained")).toArrow())  # their number is bounded by SHARED
     shared = spark.sparkContext.broadcast((short["gram"].to_numpy(), short["trained"].to_numpy()))
 
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, trained, _ = _arrays(batches)
-        mixer = bitmix.Mixer.new()
-        mixer.learn(found, trained, shared.value)
-        sums = np.concatenate([x.ravel() for x in (mixer.curve, mixer.pull, mixer.hits)])
-        yield pa.RecordBatch.from_arrays([pa.array(range(len(sums)), pa.int32()), pa.array(sums)],
-                                         names=["place", "value"])
-    # About a thousand numbers, whatever the size of the corpus.
-    sums = (dealt.applyInArrow(learn, "place int, value double").groupBy("place")
-            .agg(F.sum("value").alias("value")).orderBy("place").collect())
-    mixer = bitmix.Mixer.new()
-    if sums:
-        ends = np.cumsum([mixer.curve.size, mixer.pull.size])
-        parts = np.split(np.array([r.value for r in sums]), ends)
-        mixer = bitmix.Mixer(*(p.reshape(x.shape) for p, x in zip(parts, (mixer.curve, mixer.pull, mixer.hits))))
-    blend = mixer.blend()
+    def missed(weights: np.ndarray) -> bitmix.Misses:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            found, trained, _ = _arrays(batches)
+            misses = bitmix.find_misses(weights, found, trained, shared.value)
+            sums = np.concatenate([x.ravel() for x in (misses.curve, misses.slope, misses.hits)])
+            yield pa.RecordBatch.from_arrays([pa.array(range(len(sums)), pa.int32()), pa.array(sums)],
+                                             names=["place", "value"])
+        # About a thousand numbers, whatever the size of the corpus.
+        sums = (dealt.applyInArrow(run, "place int, value double").groupBy("place")
+                .agg(F.sum("value").alias("value")).collect())
+        misses = bitmix.Misses.none()
+        flat = np.zeros(misses.curve.size + misses.slope.size + misses.hits.size)
+        for r in sums:
+            flat[r.place] = r.value
+        parts = np.split(flat, np.cumsum([misses.curve.size, misses.slope.size]))
+        return bitmix.Misses(*(p.reshape(x.shape) for p, x in zip(parts, (misses.curve, misses.slope, misses.hits))))
+    blend = bitmix.fit(missed)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, trained, met = _arrays(batches)

@@ -43,6 +43,10 @@ def counted(texts, trained):
     return grams, times, (grams & bitmix.context_mask(bitmix.SHARED), times)
 
 
+def fitted(grams, times, shared):
+    return bitmix.fit(lambda weights: bitmix.find_misses(weights, grams, times, shared))
+
+
 def plain_scores(texts, trained):
     """log10 probability of texts after ``trained``, bit by bit from contexts counted one by one."""
     def bits(text):
@@ -51,9 +55,7 @@ def plain_scores(texts, trained):
             for bit in range(8):
                 contexts = [(data[i - n:i], bit, data[i] >> (8 - bit)) for n in range(1, 6)]
                 yield contexts, data[i] >> (7 - bit) & 1
-    mixer = bitmix.Mixer.new()
-    mixer.learn(*counted([], [t.lower().encode().split() for t in trained]))
-    blend, followed = mixer.blend(), Counter()
+    blend, followed = fitted(*counted([], [t.lower().encode().split() for t in trained])), Counter()
     for t in trained:
         followed.update((c, one) for contexts, one in bits(t) for c in contexts)
 
@@ -79,6 +81,17 @@ def test_scores_match_a_plain_count_and_depend_on_word_order(spark, monkeypatch)
     assert got[1000] > got[1001] + 2  # the same words, but nothing like them follows one another
 
 
+def test_scores_do_not_depend_on_how_grams_are_dealt(spark, folders, monkeypatch):
+    docs = read_documents(spark, folders["medium"]).select("text", F.lit(False).alias("held_out"))
+    grams = likelihood.count_grams(docs.select(F.encode("text", "utf-8").alias("text"), "held_out")
+                                   .where("text is not null")).localCheckpoint()
+    found = []
+    for block in (1 << 40, 5000):
+        monkeypatch.setattr(likelihood, "BLOCK", block)
+        found.append({r.gram: r.model for r in likelihood.score_grams(grams).collect()})
+    assert found[0] == pytest.approx(found[1], abs=1e-3)
+
+
 def test_words_depend_on_more_than_the_word_before(spark):
     got = model_scores(spark, ["x a b", "y a c"] * 50, ["x a b", "x a c"])
     assert got[1000] > got[1001] + 0.5
@@ -89,14 +102,13 @@ def test_chances_of_the_next_code_add_up():
     pairs[5, 7] = 1000
     grams = np.arange(pairs.size)  # 64 bytes before, each with every byte after it
 
-    def chances(counts, mixer):
-        return 10 ** bitmix.gram_log10(grams, counts, (grams, counts), mixer.blend()).reshape(pairs.shape)
-    mixer = bitmix.Mixer.new()
-    mixer.learn(grams, pairs.ravel(), (grams, pairs.ravel()))
-    found = chances(pairs.ravel(), mixer)
+    def chances(counts):
+        shared = grams, counts
+        return 10 ** bitmix.gram_log10(grams, counts, shared, fitted(grams, counts, shared)).reshape(pairs.shape)
+    found = chances(pairs.ravel())
     assert found.sum(axis=1) == pytest.approx(np.ones(64))
     assert found[5, 7] > 10 * found[6, 7]
-    assert chances(np.zeros(pairs.size, int), bitmix.Mixer.new()) == pytest.approx(np.full(pairs.shape, 1 / 256))
+    assert chances(np.zeros(pairs.size, int)) == pytest.approx(np.full(pairs.shape, 1 / 256))
 
 
 def test_spelling_chances_add_up():
@@ -104,9 +116,7 @@ def test_spelling_chances_add_up():
     tokens = [[b"alpha"], [b"alpine"], [b"beta"], []]
     asked = [[b"alp" + bytes([b])] for b in range(256) if b != 32] + [[b"alp"], [b"alpha"], [b"alphq"]]
     grams, times, shared = counted(asked, tokens)
-    mixer = bitmix.Mixer.new()
-    mixer.learn(grams, times, shared)
-    logs = bitmix.gram_log10(grams, times, shared, mixer.blend())
+    logs = bitmix.gram_log10(grams, times, shared, fitted(grams, times, shared))
     *closed, right, wrong = (logs[np.searchsorted(grams, bitmix.text_grams(t))].sum() for t in asked)
     assert np.isfinite(closed).all() and (10 ** np.array(closed)).sum() < 1
     assert right > wrong
