@@ -50,6 +50,12 @@ def trim_space(c: Column) -> Column:
     return F.regexp_replace(c, _EDGE_SPACE, "")
 
 
+def trim_blanks(c: Column) -> Column:
+    """Remove surrounding spaces and tabs.  Text without any, nearly all, skips the slow pattern."""
+    trimmed = F.regexp_replace(c, r"^[ \t]+|[ \t]+$", "")
+    return F.when(c.contains(" ") | c.contains("\t"), trimmed).otherwise(c)
+
+
 def parse_integer(c: Column, type_name: str) -> Column:
     """Optionally signed digits that fit ``type_name`` (int or bigint), else null.
 

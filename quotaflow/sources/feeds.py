@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from quotaflow import schema as S
 from quotaflow.functions.csvtext import (csv_fields, parse_day_first_date, parse_decimal,
-                                         parse_integer, strip_cr, trim_space)
+                                         parse_integer, strip_cr, trim_blanks, trim_space)
 from quotaflow.session import stored
 
 REJECT_COLUMNS = ["file_name", "line_no", "reason", "raw"]
@@ -96,14 +96,14 @@ def parse_usage_lines(feed: DataFrame) -> DataFrame:
         def shifted(i: int) -> Column:
             return F.when(seven, text(i + 1)).otherwise(text(i))
 
-        used = F.when(seven, F.concat(text(2), F.lit("."), text(3))).otherwise(F.translate(text(2), ",", "."))
+        used = F.when(seven, F.concat(text(2), F.lit("."), text(3))).otherwise(F.replace(text(2), F.lit(","), F.lit(".")))
         return {
             "stat_id": parse_integer(text(0), "bigint"),
             "customer_id": parse_integer(text(1), "bigint"),
             "data_usage": parse_decimal(used, "decimal(10,2)"),
             "minute_usage": parse_integer(shifted(3), "int"),
             "sms_usage": parse_integer(shifted(4), "int"),
-            "payment_status": F.regexp_replace(shifted(5), r"^[ \t]+|[ \t]+$", ""),
+            "payment_status": trim_blanks(shifted(5)),
         }
     typed = _parsed(feed, fields)
     numbers = ["stat_id", "customer_id", "data_usage", "minute_usage", "sms_usage"]

@@ -6,8 +6,10 @@ import re
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from quotaflow import schema as S
+from quotaflow.functions.csvtext import trim_blanks
 from quotaflow.sources import feeds
 from quotaflow.sources.tables import read_feed
 from tests.helpers import rows
@@ -203,3 +205,9 @@ def test_lines_are_typed_once_whatever_is_filtered(spark, folders):
                   feeds.rejects(feeds.parse_usage_lines(lines))):
         plan = found._jdf.queryExecution().optimizedPlan().toString()
         assert plan.count("regexp_extract(") == 5   # the numbers of a line
+
+
+def test_only_surrounding_spaces_and_tabs_are_trimmed(spark):
+    texts = ["PAID", " PAID", "\tPAID \t", "PA ID", "PA\tID ", "", " \t", "\u00a0PAID", None]
+    trimmed = spark.createDataFrame([(t,) for t in texts], "text string").select(trim_blanks(F.col("text"))).collect()
+    assert [r[0] for r in trimmed] == [t and t.strip(" \t") for t in texts]
