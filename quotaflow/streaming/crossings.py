@@ -31,7 +31,8 @@ def allowances(subscribers: DataFrame, plans: DataFrame) -> DataFrame:
     """Each customer's included services: customer_id, tariff_id, service and allowance."""
     services = F.inline(F.array(*(F.struct(F.lit(name).alias("service"), F.col(limit).cast("bigint").alias("allowance"))
                                   for name, (_, limit) in SERVICES.items())))
-    held = subscribers.select("customer_id", "tariff_id").distinct()
+    # Dealt by customer, as the joins with usage need them, before each row becomes one per service.
+    held = subscribers.select("customer_id", "tariff_id").distinct().repartition("customer_id")
     return held.join(plans.select("tariff_id", services).where("allowance > 0"), "tariff_id")
 
 
@@ -63,7 +64,8 @@ def crossings(records: DataFrame, sums: DataFrame, limits: DataFrame) -> DataFra
                .where("before < allowance AND before + in_file >= allowance").drop("in_file"))
     lines = (records.join(reached, ["customer_id", "received_at", "file_name"])
              .withColumn("amount", of_service({name: F.col(u) for name, (u, _) in SERVICES.items()})))
-    so_far = (Window.partitionBy("customer_id", "tariff_id", "service").orderBy("line_no")
+    # A limit is reached in one file, so the lines can stay where the join has brought them.
+    so_far = (Window.partitionBy("customer_id", "received_at", "file_name", "tariff_id", "service").orderBy("line_no")
               .rowsBetween(Window.unboundedPreceding, 0))
     used = (F.col("before") + F.sum("amount").over(so_far)).cast("decimal(20,2)")
     return (lines.withColumn("used", used).where("used >= allowance AND used - amount < allowance")

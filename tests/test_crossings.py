@@ -86,3 +86,27 @@ def test_lines_are_joined_before_they_are_repeated_per_service(spark):
     assert sorted((r.tariff_id, r.service, r.stat_id, r.used) for r in found.collect()) == [
         (1, "data", 2, 6), (2, "sms", 4, 8)]
     assert "Generate" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_joined_lines_and_allowances_are_not_dealt_again(spark):
+    """Made-up records; customer 7 has a repeated row, a second plan, an unknown plan and none."""
+    day = datetime(2025, 9, 1)
+    records = spark.createDataFrame(
+        [(n, 7, Decimal(3), 1, 0, day, f"f{n // 3}.csv", n) for n in range(1, 7)] + [(9, 8, Decimal(9), 9, 9, day, "f0.csv", 9)],
+        "stat_id long, customer_id long, data_usage decimal(10,2), minute_usage int, sms_usage int, "
+        "received_at timestamp, file_name string, line_no long")
+    subscribers = spark.createDataFrame([(7, 1), (7, 1), (7, 2), (7, 3), (7, None), (None, 1)], "customer_id long, tariff_id int")
+    plans = spark.createDataFrame([(1, 6, 4, 0), (2, 15, 99, 5)],
+                                  "tariff_id int, data_limit long, minute_limit int, sms_limit int")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        limits = crossings.allowances(subscribers, plans.hint("broadcast"))
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        found = crossings.crossings(records, records.select("customer_id", *crossings.USED).limit(0), limits)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert sorted((r.tariff_id, r.service, r.stat_id, r.used) for r in found.collect()) == [
+            (1, "data", 2, 6), (1, "minutes", 4, 4), (2, "data", 5, 15)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(dealt) == 6 and not any("service" in line.split("hashpartitioning")[1] for line in dealt), plan
