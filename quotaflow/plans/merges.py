publish_clean_usage checks usage lines without shuffling or storing them again

Symptom: Delivered lines were shuffled with their raw text to find those of unknown customers, then written and read once more.
Evidence: On 0.07 GB publish_clean_usage shuffled 359 MB, read 24.4 million rows and used 0.44 GB of disk and 787 JVM CPU seconds a GB.
Fix: The ids of unknown customers are stored before they are joined, so Spark knows when they are few and broadcasts them. The rules are applied to the stored lines as they are read, without a second copy.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 841 -> 653 s, shuffle 3.76 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 4.97 -> 4.39 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 470 -> 504 MB; at 6 GB of input CPU 3697 -> 3038 s, shuffle 22.67 -> 9.05 GB, spill 0.00 -> 0.00 GB, read 30.20 -> 26.37 GB, longest task 32 -> 34 s, peak JVM execution memory of a task 1141 -> 1141 MB; with hot keys, at 1 GB of input CPU 792 -> 766 s, shuffle 3.76 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 4.97 -> 4.39 GB, longest task 26 -> 28 s, peak JVM execution memory of a task 470 -> 504 MB.

@@ -30,11 +30,11 @@ def _latest(lines: DataFrame, key: str, columns: list[str]) -> DataFrame:
 def _quarantine(namespace: str, feed: str, accepted: DataFrame, rules: dict) -> DataFrame:
     """The accepted lines that break no rule; the others go to ``quarantined_lines``.
 
-    ``rules`` maps the name of each rule to the condition that breaks it.
+    ``rules`` maps the name of each rule to the condition that breaks it.  The lines are read
+    twice, so they should come from stored ones.
     """
     broken = F.concat_ws(",", *[F.when(cond, F.lit(name)) for name, cond in rules.items()])
-    checked = stored(accepted.withColumn("reason", F.nullif(broken, F.lit(""))),
-                     f"checked-{feed}")
+    checked = accepted.withColumn("reason", F.nullif(broken, F.lit("")))
     keep_rejects(namespace, feed, checked, S.QUARANTINED_LINES)
     return checked.where(F.col("reason").isNull())
 
@@ -61,8 +61,9 @@ def _usable_usage(namespace: str, usage_feed: DataFrame, subscribers: DataFrame)
     keep_rejects(namespace, "usage_feed", parsed)
     accepted = parsed.where(F.col("reason").isNull())
     known = subscribers.select("customer_id").distinct()
-    unknown = (accepted.select("customer_id").distinct()
-               .join(known, "customer_id", "left_anti").withColumn("_unknown", F.lit(True)))
+    # Stored first: so few ids are known to be few, and the lines needn't be shuffled to join them.
+    unknown = stored(accepted.select("customer_id").distinct().join(known, "customer_id", "left_anti")
+                     .withColumn("_unknown", F.lit(True)), "unknown-customers")
     checked = join_summary(accepted, unknown, ["customer_id"], "left")
     return _quarantine(namespace, "usage_feed", checked, {
         "unknown_customer": F.col("_unknown"),
@@ -88,7 +89,7 @@ def delivered_customers(namespace: str, customer_feed: DataFrame, plans: DataFra
     widths = S.TEXT_WIDTHS[S.SUBSCRIBERS]
     parsed = stored(feeds.parse_customer_lines(customer_feed), "parsed-customers")
     keep_rejects(namespace, "customer_feed", parsed)
-    accepted = parsed.where(F.col("reason").isNull()).join(offered, "tariff_id", "left")
+    accepted = stored(parsed.where(F.col("reason").isNull()).join(offered, "tariff_id", "left"), "checked-customers")
     usable = _quarantine(namespace, "customer_feed", accepted, {
         "missing_text": F.col("name").isNull() | F.col("city").isNull(),
         "text_width": ((F.char_length("name") > widths["name"])

@@ -169,6 +169,27 @@ def test_clean_usage_takes_the_latest_usable_line(spark, ns):
     assert spark.table(f"{ns}.usage_records").count() == 1
 
 
+def test_usage_lines_are_checked_without_a_shuffle(spark, ns, monkeypatch):
+    """Made-up lines: customer 7 is known, twice; customer 8 isn't, and one line has no number."""
+    keep, plans = merges.keep_rejects, []
+
+    def noted(namespace, feed, lines, *table):
+        plans.append(lines._jdf.queryExecution().executedPlan().toString())
+        keep(namespace, feed, lines, *table)
+
+    monkeypatch.setattr(merges, "keep_rejects", noted)
+    subscribers = spark.createDataFrame([(7, "A", "B", None, 1)] * 2 + [(9, None, None, None, None)], S.SUBSCRIBERS_SCHEMA)
+    feed = _feed(spark, "a.csv", ["1,7,1.00,1,1,PAID", "2,8,1.00,1,1,PAID", "3,7,-1.00,1,1,PAID", "4,8,1.00,1,1,",
+                                  "x,8,1.00,1,1,PAID", "1,7,2.00,1,1,LATE"])
+    found = merges.publish_clean_usage(spark, ns, feed, subscribers)
+    assert [(r.stat_id, r.payment_status) for r in found.collect()] == [(1, "LATE")]
+    aside = spark.table(f"{ns}.quarantined_lines").select("line_no", "reason").collect()
+    assert sorted(map(tuple, aside)) == [(3, "unknown_customer"), (4, "negative_usage"),
+                                         (5, "unknown_customer,payment_status")]
+    assert spark.table(f"{ns}.rejected_lines").count() == 1
+    assert len(plans) == 2 and "BroadcastHashJoin" in plans[1] and "hashpartitioning" not in plans[1]
+
+
 def test_merge_replaces_known_customers_and_keeps_others(spark, ns):
     day = datetime.date(2025, 2, 1)
     old = [(7, "Ada", "IZMIR", day, 1), (7, "Ada", None, day, 1), (8, None, None, None, None),
