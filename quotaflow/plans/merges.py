month_end_rollover looks a month up by its days instead of reading the whole history

Symptom: To see whether a month was already closed, month_end_rollover read every row of the usage history.
Evidence: In the event log this lookup read 2.3 million rows, out of 42.2 million that the query read with 412 MB shuffled.
Fix: The month is compared as a range of days, which Parquet statistics can answer, so files without it are skipped.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1125 -> 965 s, shuffle 4.27 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 6.91 -> 6.33 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 470 -> 504 MB; at 6 GB of input CPU 5618 -> 4347 s, shuffle 25.72 -> 12.08 GB, spill 0.14 -> 0.14 GB, read 41.72 -> 37.88 GB, longest task 38 -> 36 s, peak JVM execution memory of a task 1141 -> 1141 MB; with hot keys, at 1 GB of input CPU 1070 -> 903 s, shuffle 4.27 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 6.91 -> 6.33 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 470 -> 504 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotaflow import schema as S
@@ -126,11 +126,17 @@ def archive_usage_month(spark: SparkSession, namespace: str, usage: DataFrame,
     return spark.table(f"{namespace}.{S.USAGE_HISTORY}")
 
 
+def _in_month(month: datetime.date) -> Column:
+    """Whether a row was billed in ``month``; as a range of days, so that files of other months are skipped."""
+    first_day = F.lit(month.replace(day=1))
+    return F.col("billing_month").between(first_day, F.last_day(first_day))
+
+
 def _with_month(history: DataFrame, usage: DataFrame, subscribers: DataFrame, month: datetime.date,
                 replace: bool = False) -> DataFrame | None:
     """The history with ``usage`` as its ``month``, or None if there is nothing to add."""
     first_day = F.lit(month.replace(day=1))
-    in_month = F.coalesce(F.trunc("billing_month", "month") == first_day, F.lit(False))
+    in_month = _in_month(month)
     if usage.isEmpty() or (not replace and not history.where(in_month).isEmpty()):
         return None
     plan = F.col("tariff_id")
@@ -139,7 +145,7 @@ def _with_month(history: DataFrame, usage: DataFrame, subscribers: DataFrame, mo
                   .agg(F.when((F.min(plan) == F.max(plan)) & (F.count(plan) == F.count("*")),
                               F.min(plan)).alias("tariff_id")), "plans-held")
     closed = usage.join(held, "customer_id", "left").withColumn("billing_month", first_day)
-    return history.where(~in_month).unionByName(closed.select(*history.columns))
+    return history.where(~F.coalesce(in_month, F.lit(False))).unionByName(closed.select(*history.columns))
 
 
 def month_end_rollover(spark: SparkSession, namespace: str, usage_feed: DataFrame,

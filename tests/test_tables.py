@@ -223,6 +223,15 @@ def test_closed_month_is_archived_once(spark, ns):
                                       replace=True).count() == 1
 
 
+def test_a_closed_month_is_looked_up_without_reading_other_months(spark, tmp_path):
+    days = [datetime.date(2024, 1, 31), datetime.date(2024, 2, 1), datetime.date(2024, 2, 29), datetime.date(2024, 3, 1), None]
+    spark.createDataFrame([(d,) for d in days], "billing_month date").write.parquet(f"{tmp_path}/history")
+    found = spark.read.parquet(f"{tmp_path}/history").where(merges._in_month(datetime.date(2024, 2, 10)))
+    assert sorted(r.billing_month for r in found.collect()) == days[1:3]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert ">= 2024-02-01" in plan and "<= 2024-02-29" in plan and "trunc" not in plan
+
+
 def test_clean_subscribers_settles_and_sets_aside(spark, ns):
     """Made-up customers: 1 differs only in spelling, 2 was changed, 3 disagrees, 4 has no city, 5 no such plan."""
     day, later = datetime.date(2025, 1, 1), datetime.date(2025, 2, 1)
